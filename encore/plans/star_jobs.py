@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
+from encore.schemas import SPECS
 from encore.sources import tables
 
 FACT_SONGPLAY_SQL = star.FACT_SONGPLAY_SQL
@@ -27,29 +28,39 @@ def staging(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
     return events, songs
 
 
+def store(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write a star table with its layout to a new warehouse under the shared
+    root and return the stored rows."""
+    from encore.plans.etl import fresh_warehouse
+
+    wh = fresh_warehouse(spark, f"build_{table}")
+    wh.write(rows, SPECS[table])
+    return wh.read(table)
+
+
 def build_fact_songplay_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events, songs = staging(spark, source_dir)
-    return star.fact_songplay(events, songs)
+    return store(spark, "fact_songplay", star.fact_songplay(events, songs))
 
 
 def build_dim_user_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events, _ = staging(spark, source_dir)
-    return star.dim_user(events)
+    return store(spark, "dim_user", star.dim_user(events))
 
 
 def build_dim_song_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, songs = staging(spark, source_dir)
-    return star.dim_song(songs)
+    return store(spark, "dim_song", star.dim_song(songs))
 
 
 def build_dim_artist_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, songs = staging(spark, source_dir)
-    return star.dim_artist(songs)
+    return store(spark, "dim_artist", star.dim_artist(songs))
 
 
 def build_dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events, _ = staging(spark, source_dir)
-    return star.dim_time(events)
+    return store(spark, "dim_time", star.dim_time(events))
 
 
 def star_tables(events: DataFrame, songs: DataFrame, check: bool = True) -> dict[str, DataFrame]:
