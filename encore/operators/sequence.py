@@ -39,46 +39,46 @@ def with_neighbors(
     lead_col = order[0]
     sort_cols = order + carry
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(lead_col).alias("_lo"), F.max(lead_col).alias("_hi")
+        F.count(F.lit(1)).alias("__nb_n"), F.min(lead_col).alias("__nb_lo"), F.max(lead_col).alias("__nb_hi")
     )
     width = F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(target_rows) / F.col("_n"))
+        F.lit(1), F.ceil((F.col("__nb_hi") - F.col("__nb_lo") + 1).cast("double") * F.lit(target_rows) / F.col("__nb_n"))
     ).cast("bigint")
-    stats = stats.select(*keys, "_lo", width.alias("_w"))
+    stats = stats.select(*keys, "__nb_lo", width.alias("__nb_w"))
     rows = df.join(stats, keys).withColumn(
-        "_bucket", F.floor((F.col(lead_col) - F.col("_lo")) / F.col("_w")).cast("bigint")
-    ).drop("_lo", "_w")
+        "__nb_bucket", F.floor((F.col(lead_col) - F.col("__nb_lo")) / F.col("__nb_w")).cast("bigint")
+    ).drop("__nb_lo", "__nb_w")
 
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
+    inside = Window.partitionBy(*keys, "__nb_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     row_struct = F.struct(*[F.col(c).alias(c) for c in sort_cols])
-    rows = rows.withColumn("_first", F.lag(F.lit(True)).over(inside).isNull())
-    rows = rows.withColumn("_last", F.lead(F.lit(True)).over(inside).isNull())
+    rows = rows.withColumn("__nb_first", F.lag(F.lit(True)).over(inside).isNull())
+    rows = rows.withColumn("__nb_last", F.lead(F.lit(True)).over(inside).isNull())
     out_cols = order + carry
     for c in out_cols:
         if prev:
-            rows = rows.withColumn(f"_p_{c}", F.lag(c).over(inside))
+            rows = rows.withColumn(f"__nb_p_{c}", F.lag(c).over(inside))
         if following:
-            rows = rows.withColumn(f"_n_{c}", F.lead(c).over(inside))
+            rows = rows.withColumn(f"__nb_n_{c}", F.lead(c).over(inside))
 
-    summary = rows.groupBy(*keys, "_bucket").agg(F.min(row_struct).alias("_bfirst"), F.max(row_struct).alias("_blast"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
+    summary = rows.groupBy(*keys, "__nb_bucket").agg(F.min(row_struct).alias("__nb_bfirst"), F.max(row_struct).alias("__nb_blast"))
+    across = Window.partitionBy(*keys).orderBy("__nb_bucket")
     edge_cols = []
     if prev:
-        summary = summary.withColumn("_prev_last", F.lag("_blast").over(across))
-        edge_cols.append("_prev_last")
+        summary = summary.withColumn("__nb_prev_last", F.lag("__nb_blast").over(across))
+        edge_cols.append("__nb_prev_last")
     if following:
-        summary = summary.withColumn("_next_first", F.lead("_bfirst").over(across))
-        edge_cols.append("_next_first")
-    rows = rows.join(summary.select(*keys, "_bucket", *edge_cols), keys + ["_bucket"])
+        summary = summary.withColumn("__nb_next_first", F.lead("__nb_bfirst").over(across))
+        edge_cols.append("__nb_next_first")
+    rows = rows.join(summary.select(*keys, "__nb_bucket", *edge_cols), keys + ["__nb_bucket"])
 
     for c in out_cols:
         if prev:
             rows = rows.withColumn(
-                f"prev_{c}", F.when(F.col("_first"), F.col("_prev_last")[c]).otherwise(F.col(f"_p_{c}"))
+                f"prev_{c}", F.when(F.col("__nb_first"), F.col("__nb_prev_last")[c]).otherwise(F.col(f"__nb_p_{c}"))
             )
         if following:
             rows = rows.withColumn(
-                f"next_{c}", F.when(F.col("_last"), F.col("_next_first")[c]).otherwise(F.col(f"_n_{c}"))
+                f"next_{c}", F.when(F.col("__nb_last"), F.col("__nb_next_first")[c]).otherwise(F.col(f"__nb_n_{c}"))
             )
-    helper = [c for c in rows.columns if c.startswith("_")]
+    helper = [c for c in rows.columns if c.startswith("__nb_")]
     return rows.drop(*helper)

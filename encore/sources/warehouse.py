@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from encore.schemas import ALL_TABLES, SPECS, TableSpec
 
 
+# Table properties that record the declared layout; Spark can declare a sort
+# order only together with buckets, so sort-only tables keep it here.
+LAYOUT_PROPERTY_PREFIX = "layout."
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None):
         self.spark = spark
@@ -59,9 +64,11 @@ class Warehouse:
         """Create the typed, empty table unless it exists."""
         self.create_database()
         cols = ", ".join(f"`{c.name}` {c.spark_type}{' NOT NULL' if c.not_null else ''}" for c in spec.columns)
+        props = {"dist_key": spec.dist_key or "", "sort_key": spec.sort_key or ""}
+        props_sql = ", ".join(f"'{LAYOUT_PROPERTY_PREFIX}{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({cols}) USING parquet"
-            f"{self._layout_clause(spec)} LOCATION '{self._version_folder(spec.name)}'"
+            f"{self._layout_clause(spec)} LOCATION '{self._version_folder(spec.name)}' TBLPROPERTIES ({props_sql})"
         )
 
     def create_tables(self, specs=ALL_TABLES) -> None:
@@ -79,6 +86,10 @@ class Warehouse:
 
     # reads and writes -------------------------------------------------------
 
+    def properties(self, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return {r.key: r.value for r in rows}
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
