@@ -29,10 +29,23 @@ FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "sessi
 SONG_TEXT_WIDTH = 256
 
 
-def require_not_null(c: str, table: str) -> Column:
-    """``c`` unchanged, or a job failure when a row holds NULL in it."""
-    msg = f"NOT NULL violated: {table}.{c}"
-    return F.when(F.col(c).isNull(), F.raise_error(F.lit(msg))).otherwise(F.col(c)).alias(c)
+def require_not_null(df: DataFrame, cols: list[str], table: str, context: list[str] | None = None) -> DataFrame:
+    """``df`` unchanged, or a job failure at the first row holding NULL in one
+    of ``cols``.  The check is a filter, so it stays in the plan even when a
+    later step prunes the checked columns (a ``count()`` still validates).
+
+    ``context`` columns are quoted in the error.  Naming a column that comes
+    from the other side of a join also keeps the optimizer from pushing the
+    check below that join, where it would see rows the join drops.
+    """
+    broken = None
+    for c in cols:
+        label = F.when(F.col(c).isNull(), F.lit(f"NOT NULL violated: {table}.{c}"))
+        broken = label if broken is None else F.coalesce(broken, label)
+    message = broken
+    for c in context or []:
+        message = F.concat(message, F.lit(f" {c}="), F.coalesce(F.col(c).cast("string"), F.lit("NULL")))
+    return df.where(F.when(broken.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def cut_song_strings(songs: DataFrame, width: int = SONG_TEXT_WIDTH) -> DataFrame:
@@ -113,11 +126,10 @@ def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
 
 def fact_songplay(events: DataFrame, songs: DataFrame, start: Column | int = 0, check: bool = True) -> DataFrame:
     """The song-play fact with dense ``songplay_id`` and NOT NULL checks."""
-    fact = number_fact_rows(fact_rows(events, songs), start)
-    if not check:
-        return fact
-    checked = {c: require_not_null(c, "fact_songplay") for c in ("start_time", "user_id", "level", "session_id")}
-    return fact.select(*[checked.get(c, F.col(c)) for c in fact.columns])
+    rows = fact_rows(events, songs)
+    if check:
+        rows = require_not_null(rows, ["start_time", "user_id", "level", "session_id"], "fact_songplay", ["song_id", "artist_id"])
+    return number_fact_rows(rows, start)
 
 
 def dim_user(events: DataFrame, check: bool = True) -> DataFrame:
@@ -133,9 +145,7 @@ def dim_user(events: DataFrame, check: bool = True) -> DataFrame:
         )
         .distinct()
     )
-    if not check:
-        return users
-    return users.select("user_id", "first_name", "last_name", "gender", require_not_null("level", "dim_user"))
+    return require_not_null(users, ["level"], "dim_user") if check else users
 
 
 def dim_song(songs: DataFrame, check: bool = True) -> DataFrame:
@@ -147,11 +157,7 @@ def dim_song(songs: DataFrame, check: bool = True) -> DataFrame:
         .distinct()
         .select("song_id", "title", "artist_id", "year", F.col("duration").cast("decimal(18,0)").alias("duration"))
     )
-    if not check:
-        return rows
-    return rows.select(
-        "song_id", require_not_null("title", "dim_song"), require_not_null("artist_id", "dim_song"), "year", "duration"
-    )
+    return require_not_null(rows, ["title", "artist_id"], "dim_song") if check else rows
 
 
 def dim_artist(songs: DataFrame, check: bool = True) -> DataFrame:
@@ -171,9 +177,7 @@ def dim_artist(songs: DataFrame, check: bool = True) -> DataFrame:
             F.col("artist_longitude").cast("decimal(18,0)").alias("longitude"),
         )
     )
-    if not check:
-        return rows
-    return rows.select("artist_id", require_not_null("name", "dim_artist"), "location", "latitude", "longitude")
+    return require_not_null(rows, ["name"], "dim_artist") if check else rows
 
 
 def time_parts(start_time: Column) -> list[Column]:

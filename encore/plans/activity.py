@@ -425,15 +425,25 @@ FROM (SELECT log_file, count(*) AS n FROM log_events
                page, registration, sessionId, song, status, ts, userAgent, userId) GROUP BY 1"""
 
 
-def _session_window(order_extra=()):
-    return Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", *order_extra)
+# Columns that break ties after (ts, itemInSession), NULLs first, so the
+# order of a session's rows is total even when distinct rows share a time.
+TIE_BREAK = [
+    "page", "length", "level", "song", "artist", "log_file", "location", "userAgent", "auth", "firstName",
+    "lastName", "gender", "method", "registration", "status",
+]
+_TIE_BREAK_SQL = ", ".join(f"{c} NULLS FIRST" for c in TIE_BREAK)
+
+
+def _session_window(df: DataFrame):
+    ties = [F.col(c).asc_nulls_first() for c in TIE_BREAK if c in df.columns]
+    return Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", *ties)
 
 
 def cut_short_plays(events: DataFrame) -> DataFrame:
     """Plays whose next event in the session comes before the song could end
     (one second of slack)."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
-    w = _session_window(("page", "length", "level", "song", "artist"))
+    w = _session_window(rows)
     seq = rows.select("userId", "ts", "page", "length", F.lead("ts").over(w).alias("_next"))
     play = _is_play() & F.col("length").isNotNull()
     cut = play & F.col("_next").isNotNull() & (F.col("_next") < F.col("ts") + F.col("length") * 1000 - 1000)
@@ -443,9 +453,9 @@ def cut_short_plays(events: DataFrame) -> DataFrame:
     )
 
 
-CUT_SHORT_PLAYS_SQL = """
+CUT_SHORT_PLAYS_SQL = f"""
 WITH s AS (SELECT userId, ts, page, length,
-                  lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, page, length, level, song, artist) AS nxt
+                  lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, {_TIE_BREAK_SQL}) AS nxt
            FROM (SELECT DISTINCT * FROM log_events WHERE userId IS NOT NULL AND ts IS NOT NULL))
 SELECT CAST(userId AS BIGINT) AS user_id, count(*) AS plays,
        count(*) FILTER (WHERE nxt IS NOT NULL AND nxt < ts + length * 1000 - 1000) AS cut_short,
@@ -463,9 +473,9 @@ def repeat_plays(events: DataFrame) -> DataFrame:
     """Songs played again right after themselves in a session, with the
     longest run of consecutive plays of the song."""
     plays = _session_plays(events)
-    w = _session_window(("song", "artist"))
+    w = _session_window(plays)
     same = (F.lag("song").over(w) == F.col("song")) & (F.lag("artist").over(w) == F.col("artist"))
-    seq = plays.select("userId", "sessionId", "ts", "itemInSession", "song", "artist", F.coalesce(same, F.lit(False)).alias("_rep"))
+    seq = plays.withColumn("_rep", F.coalesce(same, F.lit(False)))
     seq = seq.withColumn("_run", F.sum(F.when(~F.col("_rep"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = seq.groupBy("userId", "sessionId", "_run", "song", "artist").agg(
         F.count(_one()).alias("_len"), _count_if(F.col("_rep")).alias("_reps")
@@ -477,13 +487,13 @@ def repeat_plays(events: DataFrame) -> DataFrame:
     )
 
 
-REPEAT_PLAYS_SQL = """
+REPEAT_PLAYS_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL AND ts IS NOT NULL
            AND song IS NOT NULL AND artist IS NOT NULL),
-s AS (SELECT userId, sessionId, ts, itemInSession, song, artist,
+s AS (SELECT *,
              coalesce(lag(song) OVER w = song AND lag(artist) OVER w = artist, false) AS rep
-      FROM p WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, song, artist)),
-r AS (SELECT *, sum(CASE WHEN rep THEN 0 ELSE 1 END) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, song, artist
+      FROM p WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, {_TIE_BREAK_SQL})),
+r AS (SELECT *, sum(CASE WHEN rep THEN 0 ELSE 1 END) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, {_TIE_BREAK_SQL}
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
 g AS (SELECT userId, sessionId, run, song, artist, count(*) AS len, count(*) FILTER (WHERE rep) AS reps FROM r GROUP BY ALL)
 SELECT CAST(userId AS BIGINT) AS user_id, song, artist, CAST(sum(reps) AS BIGINT) AS repeats, CAST(max(len) AS INT) AS longest_run
@@ -492,7 +502,7 @@ FROM g WHERE reps > 0 GROUP BY 1, 2, 3"""
 
 def song_transitions(events: DataFrame) -> DataFrame:
     plays = _session_plays(events)
-    w = _session_window(("song", "artist"))
+    w = _session_window(plays)
     seq = plays.select(
         "userId",
         "sessionId",
@@ -506,12 +516,12 @@ def song_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-SONG_TRANSITIONS_SQL = """
+SONG_TRANSITIONS_SQL = f"""
 SELECT from_song, from_artist, to_song, to_artist, count(*) AS transitions, count(DISTINCT (userId, sessionId)) AS sessions
 FROM (SELECT userId, sessionId, song AS from_song, artist AS from_artist, lead(song) OVER w AS to_song, lead(artist) OVER w AS to_artist
       FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL AND ts IS NOT NULL
             AND song IS NOT NULL AND artist IS NOT NULL)
-      WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, song, artist))
+      WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, {_TIE_BREAK_SQL}))
 WHERE to_song IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 
