@@ -57,7 +57,7 @@ def test_incremental_load_ignores_grouping_and_repeats(spark, sf0001):
     single = sorted(map(tuple, etl.offer_log_files(etl.fresh_warehouse(spark, "t_inc1"), lines).collect()))
     wh = etl.fresh_warehouse(spark, "t_inc2")
     etl.offer_log_files(wh, lines.where(F.col("log_file") < "log_data/2018/12"))
-    etl.offer_log_files(wh, lines.where(F.col("log_file") < "log_data/2018/11/15"))
+    etl.offer_log_files(wh, lines.where(F.col("log_file") < "log_data/2018/11/2018-11-15"))
     final = sorted(map(tuple, etl.offer_log_files(wh, lines).collect()))
     assert final == single
     assert wh.read("staging_events").count() == sum(r[1] for r in single)
