@@ -85,8 +85,14 @@ def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Distinct fact rows (the eight fact columns, no surrogate key)."""
-    return match_plays(events, songs).select(*FACT_COLUMNS).distinct()
+    """Distinct fact rows (the eight fact columns, no surrogate key).
+
+    The matched plays are hash-partitioned on ``start_time`` once: equal rows
+    share a start_time, so that partitioning already satisfies the
+    ``distinct``, and the per-second numbering of ``number_fact_rows`` reuses
+    it without another shuffle.
+    """
+    return match_plays(events, songs).select(*FACT_COLUMNS).repartition("start_time").distinct()
 
 
 def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
@@ -98,29 +104,29 @@ def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
     the running count of earlier seconds of its day (a window per day over at
     most 86,400 per-second counts), and each day gets the running count of
     earlier days (one row per calendar day, broadcast).  Every window works on
-    a bounded partition, whatever the data size.
+    a bounded partition, whatever the data size.  Both per-second windows use
+    the ``start_time`` partitioning of ``fact_rows``, and the per-second rows
+    reuse that exchange, so the fact is shuffled once.
     """
     order = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[1:]]
-    in_second = Window.partitionBy("start_time").orderBy(*order)
-    numbered = fact.withColumn("_rn", F.row_number().over(in_second) - 1)
-
-    per_second = (
-        fact.groupBy("start_time")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_day", F.to_date("start_time"))
+    second = Window.partitionBy("start_time")
+    numbered = fact.withColumn("_rn", F.row_number().over(second.orderBy(*order)) - 1).withColumn(
+        "_n", F.count(F.lit(1)).over(second)
     )
+    firsts = numbered.where(F.col("_rn") == 0).select("start_time", "_n", F.to_date("start_time").alias("_day"))
     in_day = Window.partitionBy("_day").orderBy(F.col("start_time").asc_nulls_last())
-    per_second = per_second.withColumn("_sec_off", F.sum("_n").over(in_day) - F.col("_n"))
-    per_day = per_second.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+    per_second = firsts.withColumn("_sec_off", F.sum("_n").over(in_day) - F.col("_n"))
+    per_day = firsts.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
     all_days = Window.orderBy(F.col("_day").asc_nulls_last())
-    per_day = per_day.withColumn("_day_off", F.sum("_day_n").over(all_days) - F.col("_day_n")).drop("_day_n")
-    offsets = per_second.join(F.broadcast(per_day), "_day", "inner").select("start_time", "_sec_off", "_day_off")
-
-    base = start if isinstance(start, Column) else F.lit(start)
-    joined = numbered.join(offsets, numbered["start_time"].eqNullSafe(offsets["start_time"]), "inner").drop(
-        offsets["start_time"]
+    per_day = per_day.withColumn("_day_off", F.sum("_day_n").over(all_days) - F.col("_day_n"))
+    timed = per_day.where(F.col("_day").isNotNull()).agg(F.coalesce(F.sum("_day_n"), F.lit(0)).alias("_timed"))
+    offsets = per_second.where(F.col("start_time").isNotNull()).join(F.broadcast(per_day.drop("_day_n")), "_day").select(
+        "start_time", (F.col("_day_off") + F.col("_sec_off")).alias("_off")
     )
-    songplay_id = (base + F.col("_day_off") + F.col("_sec_off") + F.col("_rn")).cast("bigint")
+    joined = numbered.join(offsets, "start_time", "left").crossJoin(F.broadcast(timed))
+    base = start if isinstance(start, Column) else F.lit(start)
+    # Rows without a start_time sort after every timed row.
+    songplay_id = (base + F.coalesce(F.col("_off"), F.col("_timed")) + F.col("_rn")).cast("bigint")
     return joined.select(songplay_id.alias("songplay_id"), *FACT_COLUMNS)
 
 

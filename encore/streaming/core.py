@@ -54,15 +54,17 @@ def keyed_sink(path: str):
     return write
 
 
-def keyed_result(spark: SparkSession, path: str, schema: T.StructType | str, keys: list[str]) -> DataFrame:
+def keyed_result(spark: SparkSession, path: str, schema: T.StructType | str, keys: list[str], deletes: bool = False) -> DataFrame:
     """The current result of a keyed sink: the row of the latest batch for
-    each key."""
+    each key.  With ``deletes``, rows carry a ``deleted`` flag and a key whose
+    latest row is a deletion (a retraction) is left out."""
     try:
         rows = spark.read.schema(_with_batch(spark, schema)).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")
+    return latest.where(~F.col("deleted")).drop("deleted") if deletes else latest
 
 
 def _with_batch(spark: SparkSession, schema) -> T.StructType:

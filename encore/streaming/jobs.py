@@ -248,3 +248,160 @@ def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
     return loaded.join(rejected, "log_file", "full").select(
         "log_file", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"), F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined")
     )
+
+
+# activity sessions ------------------------------------------------------------
+
+SESSION_GAP_MS = 30 * 60_000
+_SESSION_STATE = "starts array<bigint>, lasts array<bigint>, events array<bigint>, plays array<bigint>"
+_SESSION_OUT = "user_id bigint, start_ms bigint, last_ms bigint, events bigint, plays bigint, deleted boolean"
+
+
+def _merge_sessions(intervals: list[tuple[int, int, int, int]], gap_ms: int) -> list[list[int]]:
+    """Merge (start, last, events, plays) runs whose gap is at most ``gap_ms``."""
+    merged: list[list[int]] = []
+    for start, last, events, plays in sorted(intervals):
+        if merged and start - merged[-1][1] <= gap_ms:
+            cur = merged[-1]
+            cur[1] = max(cur[1], last)
+            cur[2] += events
+            cur[3] += plays
+        else:
+            merged.append([start, last, events, plays])
+    return merged
+
+
+def _session_state_fn(gap_ms: int):
+    """Per listener: open activity sessions.  New events are merged into them
+    (a late event may join or bridge sessions); changed sessions are emitted,
+    sessions that vanished in a merge are retracted, and sessions that no
+    event at or after the watermark can reach any more are dropped from the
+    state."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = int(key[0])
+        old = []
+        if state.exists:
+            starts, lasts, events, plays = state.get
+            old = [list(x) for x in zip(starts, lasts, events, plays)]
+        new_rows = [(int(t), int(t), 1, int(p)) for b in batches for t, p in zip(b["ts"], b["is_play"])]
+        current = _merge_sessions([tuple(s) for s in old] + new_rows, gap_ms) if new_rows else old
+        watermark = state.getCurrentWatermarkMs()
+        kept = [s for s in current if s[1] >= watermark - gap_ms]
+        if state.hasTimedOut and not new_rows:
+            out = pd.DataFrame(columns=["user_id", "start_ms", "last_ms", "events", "plays", "deleted"])
+        else:
+            old_keys = {s[0]: s for s in old}
+            out_rows = [(user, s[0], s[1], s[2], s[3], False) for s in current if old_keys.get(s[0]) != s]
+            new_starts = {s[0] for s in current}
+            out_rows += [(user, s[0], s[1], s[2], s[3], True) for s in old if s[0] not in new_starts]
+            out = pd.DataFrame(out_rows, columns=["user_id", "start_ms", "last_ms", "events", "plays", "deleted"])
+        if kept:
+            state.update(tuple(list(c) for c in zip(*kept)))
+            state.setTimeoutTimestamp(min(s[1] for s in kept) + gap_ms + 1)
+        else:
+            state.remove()
+        yield out
+
+    return fn
+
+
+def activity_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per listener, runs of events each within ``gap_ms`` of the previous
+    (a gap of exactly ``gap_ms`` still joins); sessionId is ignored."""
+    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
+        F.col("userId").cast("bigint").alias("user_id"),
+        "ts",
+        (F.col("page") == "NextSong").cast("int").alias("is_play"),
+        event_time("ts").alias("event_time"),
+    )
+    return rows.withWatermark("event_time", LATE_DATA).groupBy("user_id").applyInPandasWithState(
+        _session_state_fn(gap_ms), _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def run_activity_sessions(spark: SparkSession, landing: str, out: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    stream = activity_sessions(read_event_stream(spark, landing, FILES_PER_TRIGGER), gap_ms)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
+    res = keyed_result(spark, f"{out}/result", _SESSION_OUT, ["user_id", "start_ms"], deletes=True)
+    return res.select(
+        "user_id",
+        epoch_ms_to_timestamp("start_ms").alias("session_start"),
+        epoch_ms_to_timestamp(F.col("last_ms") + gap_ms).alias("session_end"),
+        "events",
+        "plays",
+    )
+
+
+# subscription level changes ---------------------------------------------------
+
+_LEVEL_STATE = (
+    "ts array<bigint>, item array<int>, level array<string>, "
+    "emitted_ts array<bigint>, emitted_from array<string>, emitted_to array<string>"
+)
+_LEVEL_OUT = "user_id bigint, changed_ms bigint, from_level string, to_level string, deleted boolean"
+
+
+def _level_state_fn():
+    """Per listener: the events not yet behind the watermark (plus the last
+    one before it, which fixes the starting level) in event-time order, and
+    the changes already emitted for them.  New or late events are merged in,
+    changes are recomputed, new or different ones emitted and vanished ones
+    retracted."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = int(key[0])
+        events, emitted = {}, {}
+        if state.exists:
+            ts, item, level, e_ts, e_from, e_to = state.get
+            events = {(int(t), int(i)): lv for t, i, lv in zip(ts, item, level)}
+            emitted = {int(t): (f, to) for t, f, to in zip(e_ts, e_from, e_to)}
+        for b in batches:
+            for t, i, lv in zip(b["ts"], b["item"], b["level"]):
+                events[(int(t), int(i))] = lv
+        order = sorted(events)
+        changes = {}
+        for prev, cur in zip(order, order[1:]):
+            if events[prev] != events[cur]:
+                changes[cur[0]] = (events[prev], events[cur])
+        horizon = order[0][0] if order else None
+        rows = [(user, t, f, to, False) for t, (f, to) in changes.items() if emitted.get(t) != (f, to)]
+        rows += [(user, t, f, to, True) for t, (f, to) in emitted.items() if t not in changes and (horizon is None or t > horizon)]
+        watermark = state.getCurrentWatermarkMs()
+        behind = [k for k in order if k[0] < watermark]
+        keep_from = behind[-1] if behind else (order[0] if order else None)
+        kept = [k for k in order if keep_from is None or k >= keep_from]
+        kept_changes = {t: c for t, c in changes.items() if keep_from is None or t > keep_from[0]}
+        if kept:
+            state.update((
+                [k[0] for k in kept], [k[1] for k in kept], [events[k] for k in kept],
+                list(kept_changes), [c[0] for c in kept_changes.values()], [c[1] for c in kept_changes.values()],
+            ))
+            state.setTimeoutTimestamp(max(k[0] for k in kept) + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(rows, columns=["user_id", "changed_ms", "from_level", "to_level", "deleted"])
+
+    return fn
+
+
+def level_changes(events: DataFrame) -> DataFrame:
+    """A row whenever a listener's level differs from their previous event in
+    event-time order (ts, then itemInSession), correcting for late rows."""
+    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
+        F.col("userId").cast("bigint").alias("user_id"),
+        "ts",
+        F.coalesce(F.col("itemInSession").cast("int"), F.lit(-1)).alias("item"),
+        "level",
+        event_time("ts").alias("event_time"),
+    )
+    return rows.withWatermark("event_time", LATE_DATA).groupBy("user_id").applyInPandasWithState(
+        _level_state_fn(), _LEVEL_OUT, _LEVEL_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def run_level_changes(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    stream = level_changes(read_event_stream(spark, landing, FILES_PER_TRIGGER))
+    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
+    res = keyed_result(spark, f"{out}/result", _LEVEL_OUT, ["user_id", "changed_ms"], deletes=True)
+    return res.select("user_id", epoch_ms_to_timestamp("changed_ms").alias("changed_at"), "from_level", "to_level")
