@@ -344,8 +344,9 @@ _LEVEL_OUT = "user_id bigint, changed_ms bigint, from_level string, to_level str
 
 def _level_state_fn():
     """Per listener: the events not yet behind the watermark (plus the last
-    one before it, which fixes the starting level) in event-time order, and
-    the changes already emitted for them.  New or late events are merged in,
+    one before it, which carries the listener's last level, kept for as long
+    as the listener exists) in event-time order, and the changes already
+    emitted for them.  New or late events are merged in,
     changes are recomputed, new or different ones emitted and vanished ones
     retracted."""
 
@@ -377,7 +378,6 @@ def _level_state_fn():
                 [k[0] for k in kept], [k[1] for k in kept], [events[k] for k in kept],
                 list(kept_changes), [c[0] for c in kept_changes.values()], [c[1] for c in kept_changes.values()],
             ))
-            state.setTimeoutTimestamp(max(k[0] for k in kept) + 1)
         else:
             state.remove()
         yield pd.DataFrame(rows, columns=["user_id", "changed_ms", "from_level", "to_level", "deleted"])
@@ -396,7 +396,7 @@ def level_changes(events: DataFrame) -> DataFrame:
         event_time("ts").alias("event_time"),
     )
     return rows.withWatermark("event_time", LATE_DATA).groupBy("user_id").applyInPandasWithState(
-        _level_state_fn(), _LEVEL_OUT, _LEVEL_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        _level_state_fn(), _LEVEL_OUT, _LEVEL_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
