@@ -585,3 +585,27 @@ cut_short_plays_job = _job(cut_short_plays)
 repeat_plays_job = _job(repeat_plays)
 song_transitions_job = _job(song_transitions)
 user_level_history_job = _job(user_level_history)
+
+
+def artist_skip_rates(events: DataFrame) -> DataFrame:
+    """Per logged artist: plays and plays cut short (the next event of the
+    session came before the song could end, with one second of slack), the
+    skip signal behind weak recommendations."""
+    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    w = _session_window(rows)
+    seq = rows.select("artist", "ts", "page", "length", F.lead("ts").over(w).alias("_next"))
+    play = _is_play() & F.col("length").isNotNull() & F.col("artist").isNotNull()
+    cut = F.col("_next").isNotNull() & (F.col("_next") < F.col("ts") + F.col("length") * 1000 - 1000)
+    agg = seq.where(play).groupBy("artist").agg(F.count(_one()).alias("plays"), _count_if(cut).alias("cut_short"))
+    return agg.withColumn("skip_rate", F.col("cut_short") / F.col("plays"))
+
+
+artist_skip_rates_job = _job(artist_skip_rates)
+
+ARTIST_SKIP_RATES_SQL = f"""
+WITH s AS (SELECT artist, ts, page, length,
+                  lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, {_TIE_BREAK_SQL}) AS nxt
+           FROM (SELECT DISTINCT * FROM log_events WHERE userId IS NOT NULL AND ts IS NOT NULL))
+SELECT artist, count(*) AS plays, count(*) FILTER (WHERE nxt IS NOT NULL AND nxt < ts + length * 1000 - 1000) AS cut_short,
+       count(*) FILTER (WHERE nxt IS NOT NULL AND nxt < ts + length * 1000 - 1000) / count(*) AS skip_rate
+FROM s WHERE page = 'NextSong' AND length IS NOT NULL AND artist IS NOT NULL GROUP BY 1"""

@@ -224,3 +224,37 @@ def unmatched_plays_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def play_match_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return play_match_quality(tables.log_events(spark, source_dir), tables.song_catalog(spark, source_dir))
+
+
+def catalog_coverage_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per UTC day of play: plays naming a song and artist, how many match a
+    song record exactly, and the matched share, to watch catalog gaps over
+    time.  Plays are aggregated per (day, song, artist) before the match, so
+    the catalog join sees one row per distinct logged song and day."""
+    from encore.functions.time import utc_date
+
+    plays = _plays(events).where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("ts").isNotNull())
+    per_song = plays.groupBy(utc_date("ts").alias("day"), "song", "artist").agg(F.count(_one()).alias("_n"))
+    keys = _catalog_keys(songs).withColumn("_hit", F.lit(True))
+    cond = (per_song["song"] == keys["title"]) & (per_song["artist"] == keys["artist_name"])
+    matched = per_song.join(keys, cond, "left")
+    daily = matched.groupBy("day").agg(
+        F.sum("_n").alias("plays"), F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).alias("matched_plays")
+    )
+    return daily.select(
+        "day", F.col("plays").cast("bigint").alias("plays"), F.col("matched_plays").cast("bigint").alias("matched_plays"),
+        (F.col("matched_plays") / F.col("plays")).alias("matched_share"),
+    )
+
+
+def catalog_coverage_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog_coverage_by_day(tables.log_events(spark, source_dir), tables.song_catalog(spark, source_dir))
+
+
+CATALOG_COVERAGE_BY_DAY_SQL = f"""
+WITH k AS (SELECT DISTINCT title, artist_name FROM ({SONGS_CUT_SQL}) WHERE title IS NOT NULL AND artist_name IS NOT NULL)
+SELECT day, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched_plays, count(*) FILTER (WHERE hit) / count(*) AS matched_share
+FROM (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day,
+             EXISTS (SELECT 1 FROM k WHERE k.title = e.song AND k.artist_name = e.artist) AS hit
+      FROM log_events e WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND ts IS NOT NULL)
+GROUP BY day"""

@@ -51,7 +51,7 @@ def top_songs(fact: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 5)
 def hour_sum_by_level_gender(fact: DataFrame, users: DataFrame, times: DataFrame, k: int = 5) -> DataFrame:
     """Sum of the hour of day of plays per fact level and listener gender.  A
     listener with two dim_user rows counts twice.  This is a sum of hours of
-    day, kept as the original report computes it, not listening time."""
+    day, not listening time."""
     per_second = fact.groupBy("start_time", "user_id", "level").agg(F.count(F.lit(1)).alias("n"))
     with_hour = per_second.join(times.select("start_time", "hour"), "start_time")
     per_user = with_hour.groupBy("user_id", "level").agg(F.sum(F.col("hour") * F.col("n")).alias("hours"))
