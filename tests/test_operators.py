@@ -109,3 +109,11 @@ def test_heavy_hitters_complete_and_exact(spark, sf001):
     exact = {(r.song, r.artist): r["count"] for r in plays.groupBy("song", "artist").count().collect()}
     assert {k for k, c in exact.items() if c >= 0.001 * n} <= set(got)
     assert all(exact[k] >= 0.0009 * n and abs(got[k] - exact[k]) <= 0.0001 * n for k in got)
+
+
+def test_dense_ids_are_dense_and_unique(spark):
+    from encore.operators.ids import dense_ids
+
+    df = spark.createDataFrame([(f"s{i % 500}",) for i in range(2000)] + [(None,)], "v string")
+    ids = dense_ids(df, "v", buckets=16).collect()
+    assert len(ids) == 500 and sorted(r.id for r in ids) == list(range(500))
