@@ -29,7 +29,9 @@ FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "sessi
 SONG_TEXT_WIDTH = 256
 
 
-def require_not_null(df: DataFrame, cols: list[str], table: str, context: list[str] | None = None) -> DataFrame:
+def require_not_null(
+    df: DataFrame, cols: list[str], table: str, context: list[str] | None = None, kept_when: Column | None = None
+) -> DataFrame:
     """``df`` unchanged, or a job failure at the first row holding NULL in one
     of ``cols``.  The check is a filter, so it stays in the plan even when a
     later step prunes the checked columns (a ``count()`` still validates).
@@ -37,10 +39,13 @@ def require_not_null(df: DataFrame, cols: list[str], table: str, context: list[s
     ``context`` columns are quoted in the error.  Naming a column that comes
     from the other side of a join also keeps the optimizer from pushing the
     check below that join, where it would see rows the join drops.
+    ``kept_when`` restates the condition that keeps a row in the table, so
+    the check holds wherever the optimizer places it.
     """
     broken = None
     for c in cols:
-        label = F.when(F.col(c).isNull(), F.lit(f"NOT NULL violated: {table}.{c}"))
+        bad = F.col(c).isNull() if kept_when is None else (kept_when & F.col(c).isNull())
+        label = F.when(bad, F.lit(f"NOT NULL violated: {table}.{c}"))
         broken = label if broken is None else F.coalesce(broken, label)
     message = broken
     for c in context or []:
@@ -65,11 +70,11 @@ def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     picks broadcast or sort-merge from the measured size of the song side, and
     adaptive execution splits skewed keys (hit songs).
     """
-    song_keys = (
-        cut_song_strings(songs.select("title", "artist_name", "song_id", "artist_id"))
-        .where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
-        .distinct()
-    )
+    song_keys = cut_song_strings(
+        songs.select("title", "artist_name", "song_id", "artist_id").where(
+            F.col("title").isNotNull() & F.col("artist_name").isNotNull()
+        )
+    ).distinct()
     plays = events.select(
         epoch_second_start("ts").alias("start_time"),
         F.col("userId").cast("bigint").alias("user_id"),
@@ -151,19 +156,18 @@ def dim_user(events: DataFrame, check: bool = True) -> DataFrame:
         )
         .distinct()
     )
-    return require_not_null(users, ["level"], "dim_user") if check else users
+    return require_not_null(users, ["level"], "dim_user", kept_when=F.col("user_id").isNotNull()) if check else users
 
 
 def dim_song(songs: DataFrame, check: bool = True) -> DataFrame:
     """Distinct song rows; duration is rounded to decimal(18,0) after the
     de-duplication, so rows that then agree are both kept."""
     rows = (
-        cut_song_strings(songs.select("song_id", "title", "artist_id", "year", "duration"))
-        .where(F.col("song_id").isNotNull())
+        cut_song_strings(songs.select("song_id", "title", "artist_id", "year", "duration").where(F.col("song_id").isNotNull()))
         .distinct()
         .select("song_id", "title", "artist_id", "year", F.col("duration").cast("decimal(18,0)").alias("duration"))
     )
-    return require_not_null(rows, ["title", "artist_id"], "dim_song") if check else rows
+    return require_not_null(rows, ["title", "artist_id"], "dim_song", kept_when=F.col("song_id").isNotNull()) if check else rows
 
 
 def dim_artist(songs: DataFrame, check: bool = True) -> DataFrame:
@@ -171,9 +175,10 @@ def dim_artist(songs: DataFrame, check: bool = True) -> DataFrame:
     of an artist is its own row."""
     rows = (
         cut_song_strings(
-            songs.select("artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude")
+            songs.select("artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude").where(
+                F.col("artist_id").isNotNull()
+            )
         )
-        .where(F.col("artist_id").isNotNull())
         .distinct()
         .select(
             "artist_id",
@@ -183,7 +188,7 @@ def dim_artist(songs: DataFrame, check: bool = True) -> DataFrame:
             F.col("artist_longitude").cast("decimal(18,0)").alias("longitude"),
         )
     )
-    return require_not_null(rows, ["name"], "dim_artist") if check else rows
+    return require_not_null(rows, ["name"], "dim_artist", kept_when=F.col("artist_id").isNotNull()) if check else rows
 
 
 def time_parts(start_time: Column) -> list[Column]:

@@ -121,11 +121,8 @@ LEFT JOIN (SELECT song, count(*) AS plays FROM log_events WHERE page = 'NextSong
 
 
 def _catalog_keys(songs: DataFrame) -> DataFrame:
-    return (
-        cut_song_strings(songs.select("title", "artist_name"))
-        .where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
-        .distinct()
-    )
+    raw = songs.select("title", "artist_name").where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
+    return cut_song_strings(raw).distinct()
 
 
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
