@@ -2,9 +2,10 @@
 latest timestamps and a NULL/empty/distinct profile of every source column.
 
 Longest-value probes run as one scan per table: the probed columns are
-unpivoted into (column_name, value) rows and ranked per column with a rank
-bounded by a literal, which lets Spark insert a partial ``WindowGroupLimit``
-before the shuffle, so a column's rows never meet in a single task.
+unpivoted into (column_name, value) rows, distinct probes are de-duplicated,
+and a per-column ``row_number`` bounded by a literal keeps the top rows.  The
+literal bound lets Spark insert a partial ``WindowGroupLimit`` before the
+shuffle, so a column's rows never meet in a single task.
 """
 
 from __future__ import annotations
@@ -79,36 +80,28 @@ def longest_values(df: DataFrame, probes: tuple[Probe, ...]) -> DataFrame:
 
     Order: value_length descending with NULL first (a NULL ranks highest),
     then value ascending by code point.  Numbers render in plain decimal.
-
-    All probes come from one scan, unpivoted to (column_name, value).  Distinct
-    probes keep the rows with ``dense_rank() <= k`` (equal values share a rank)
-    and only then drop repeats; other probes keep ``row_number() <= k``.  Both
-    bounds are literals, so Spark limits each group per task before the
-    shuffle and no column's values are ever collected in one place.
     """
     types = dict(df.dtypes)
     max_k = max(p.k for p in probes)
-    pairs = F.array(
-        *[F.struct(F.lit(p.column).alias("column_name"), value_text(p.column, types[p.column]).alias("value")) for p in probes]
-    )
-    rows = df.select(F.explode(pairs).alias("_p")).select("_p.column_name", "_p.value")
-    drop = [p.column for p in probes if p.drop_null]
-    if drop:
-        rows = rows.where(~(F.col("column_name").isin(drop) & F.col("value").isNull()))
-    rows = rows.withColumn("value_length", F.length("value"))
-    order = [F.col("value_length").desc_nulls_first(), F.col("value").asc_nulls_first()]
-    w = Window.partitionBy("column_name").orderBy(*order)
-    distinct_cols = [p.column for p in probes if p.distinct]
     parts = []
-    if distinct_cols:
-        d = rows.where(F.col("column_name").isin(distinct_cols))
-        d = d.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= F.lit(max_k)).drop("_dr").distinct()
-        parts.append(d)
-    plain_cols = [p.column for p in probes if not p.distinct]
-    if plain_cols:
-        parts.append(rows.where(F.col("column_name").isin(plain_cols)))
-    kept = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(max_k))
+    for distinct in (True, False):
+        chosen = [p for p in probes if p.distinct == distinct]
+        if not chosen:
+            continue
+        pairs = F.array(
+            *[F.struct(F.lit(p.column).alias("column_name"), value_text(p.column, types[p.column]).alias("value")) for p in chosen]
+        )
+        rows = df.select(F.explode(pairs).alias("_p")).select("_p.column_name", "_p.value")
+        drop = [p.column for p in chosen if p.drop_null]
+        if drop:
+            rows = rows.where(~(F.col("column_name").isin(drop) & F.col("value").isNull()))
+        if distinct:
+            rows = rows.distinct()
+        parts.append(rows)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rows = rows.withColumn("value_length", F.length("value"))
+    w = Window.partitionBy("column_name").orderBy(F.col("value_length").desc_nulls_first(), F.col("value").asc_nulls_first())
+    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(max_k))
     k_of = F.lit(None).cast("int")
     for p in probes:
         k_of = F.when(F.col("column_name") == p.column, F.lit(p.k)).otherwise(k_of)
