@@ -48,3 +48,24 @@ def test_unsorted_rows_are_counted(spark, wh):
 def test_describe_layout_reports_keys(spark, wh):
     rows = {r.column_name: r for r in layout.describe_layout(wh, ["skewed"]).collect()}
     assert rows["k"].distkey and rows["v"].sortkey == 1 and rows["k"].sortkey == 0
+
+
+def test_fact_and_time_join_without_shuffle(spark, sf0001):
+    from encore.operators import star
+    from encore.plans import etl
+    from encore.plans.star_jobs import staging
+    from encore.schemas import SPECS
+
+    events, songs = staging(spark, sf0001)
+    wh = etl.fresh_warehouse(spark, "t_bucketed")
+    wh.write(star.fact_songplay(events, songs), SPECS["fact_songplay"])
+    wh.write(star.dim_time(events), SPECS["dim_time"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = wh.read("fact_songplay").join(wh.read("dim_time"), "start_time")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == wh.read("fact_songplay").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
