@@ -2,8 +2,8 @@
 
 ``run_star_etl`` loads both raw sources into staging, then builds the five
 star tables from the stored staging tables (parsed once, read back) and
-stores them with their layouts.  Every table write is all-or-nothing, and a
-progress table records each finished step under a run id, so a stopped run
+stores them with their layouts.  Every table write is all-or-nothing, and
+each table records the run id that finished its step, so a stopped run
 started again with the same run id skips finished steps and repeats the rest:
 the result equals one uninterrupted run.
 
@@ -27,7 +27,8 @@ from encore.sources import raw_json, tables
 from encore.sources.warehouse import Warehouse
 
 STEPS = ("staging_events", "staging_songs", "fact_songplay", "dim_user", "dim_song", "dim_artist", "dim_time")
-PROGRESS_TABLE = "etl_progress"
+# Table property naming the run that last completed the table's step.
+COMPLETED_RUN_PROPERTY = "etl.completed_run"
 LOG_QUARANTINE_TABLE = "quarantine_log_lines"
 SONG_QUARANTINE_TABLE = "quarantine_song_files"
 LOADED_FILES_TABLE = "loaded_log_files"
@@ -36,15 +37,19 @@ FAIL = "fail"
 
 
 def _completed_steps(wh: Warehouse, run_id: str) -> set[str]:
-    if not wh.exists(PROGRESS_TABLE):
-        return set()
-    rows = wh.read(PROGRESS_TABLE).where(F.col("run_id") == run_id).select("step").distinct().collect()
-    return {r.step for r in rows}
+    """Steps whose table records this run as its last completed one."""
+    done = set()
+    for step in STEPS:
+        if wh.exists(step) and wh.properties(step).get(COMPLETED_RUN_PROPERTY) == run_id:
+            done.add(step)
+    return done
 
 
 def _record_step(wh: Warehouse, run_id: str, step: str) -> None:
-    row = wh.spark.createDataFrame([(run_id, step)], "run_id string, step string")
-    wh.write_plain(row.withColumn("finished_at", F.current_timestamp()), PROGRESS_TABLE, mode="append")
+    """Mark the step's table as completed by this run: a catalog property set
+    after the table's data swap, so no Spark job is needed.  A stop between
+    the swap and the mark only repeats an idempotent overwrite."""
+    wh.spark.sql(f"ALTER TABLE {wh.qualified(step)} SET TBLPROPERTIES ('{COMPLETED_RUN_PROPERTY}' = '{run_id}')")
 
 
 def run_star_etl(
