@@ -82,10 +82,6 @@ def run_star_etl(
     budget = max_steps if max_steps is not None else len(STEPS)
 
     def build(step: str) -> tuple[DataFrame, DataFrame | None]:
-        if step == "staging_events":
-            return raw_json.load_staging_events(log_lines, raw_json.QUARANTINE), None
-        if step == "staging_songs":
-            return raw_json.load_staging_songs(song_files, raw_json.QUARANTINE), None
         events, songs = wh.read("staging_events"), wh.read("staging_songs")
         if step == "fact_songplay":
             rows = star.fact_rows(events, songs)
@@ -108,19 +104,46 @@ def run_star_etl(
             continue
         if budget <= 0:
             return wh.row_counts(ALL_TABLES)
-        rows, rejected = build(step)
-        wh.write(constraints.enforce(rows, SPECS[step], widths=enforce_widths), SPECS[step], mode)
-        if rejected is not None:
-            wh.write_plain(rejected, STAR_QUARANTINE_TABLE, "append")
         if step == "staging_events":
-            wh.write_plain(raw_json.quarantine_log_lines(log_lines), LOG_QUARANTINE_TABLE, mode)
+            _load_once(wh, raw_json.parse_log_lines(log_lines), step, ["log_file", "line_no", "reason"], LOG_QUARANTINE_TABLE, mode)
         elif step == "staging_songs":
-            wh.write_plain(raw_json.quarantine_song_files(song_files), SONG_QUARANTINE_TABLE, mode)
+            _load_once(wh, raw_json.parse_song_files(song_files), step, ["path", "reason"], SONG_QUARANTINE_TABLE, mode)
+        else:
+            rows, rejected = build(step)
+            wh.write(constraints.enforce(rows, SPECS[step], widths=enforce_widths), SPECS[step], mode)
+            if rejected is not None:
+                wh.write_plain(rejected, STAR_QUARANTINE_TABLE, "append")
         _record_step(wh, run_id, step)
         budget -= 1
     return wh.row_counts(ALL_TABLES)
 
 
+def _load_once(wh: Warehouse, parsed: DataFrame, step: str, quarantine_cols: list[str], quarantine_table: str, mode: str) -> None:
+    """Store a load's valid records as the staging table and its rejected ones
+    in quarantine from a single parse of the raw records.
+
+    The parsed records are written once into a new version folder split by
+    validity.  An overwrite points the staging table at the valid half (no
+    copy); an append adds the valid half to the table.  Either way the raw
+    JSON is parsed once, and the written folder cuts the lineage, so a lost
+    executor never re-parses raw input for the second output.
+    """
+    spec = SPECS[step]
+    folder = wh.new_folder(step)
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    parsed.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
+    spark = wh.spark
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parsed.schema.fields) + ", `_status` string"
+    stored = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    valid_folder = f"{folder}/_status=valid"
+    if mode == "overwrite" and stored.where(F.col("_status") == "valid").limit(1).count() == 1:
+        wh.point_at(spec, valid_folder)
+    else:
+        wh.write(stored.where(F.col("_status") == "valid").select(*spec.column_names), spec, mode)
+    rejected = stored.where(F.col("_status") == "rejected").select(*quarantine_cols)
+    wh.write_plain(rejected, quarantine_table, mode)
+
+
 def run_star_etl_from_files(
     spark: SparkSession, log_prefix: str, song_prefix: str, database: str, location: str, mode: str = "overwrite", run_id: str | None = None
 ) -> DataFrame:

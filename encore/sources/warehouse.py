@@ -126,6 +126,19 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
 
+    def new_folder(self, table: str) -> str:
+        """A fresh version folder for ``table``, for writers that lay out
+        their own files before ``point_at``."""
+        return self._version_folder(table)
+
+    def point_at(self, spec: TableSpec | str, folder: str) -> None:
+        """Make ``folder`` (files with at least the table's columns) the
+        table's rows, in one catalog step."""
+        spec = SPECS[spec] if isinstance(spec, str) else spec
+        self.create_table(spec)
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
+
     def write_plain(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Store an auxiliary table (quarantine, progress records) with no
         declared spec or layout."""

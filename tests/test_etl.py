@@ -15,6 +15,11 @@ def test_overwrite_repeats_and_append_doubles(spark, sf0001):
     wh = etl.fresh_warehouse(spark, "t_modes")
     lines, files = tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001)
     first = _counts(etl.run_star_etl(wh, lines, files, null_rows="quarantine"))
+    from encore.sources import raw_json
+
+    quarantined = sorted(map(tuple, wh.read(etl.LOG_QUARANTINE_TABLE).collect()))
+    assert quarantined == sorted(map(tuple, raw_json.quarantine_log_lines(lines).collect()))
+    assert wh.read(etl.SONG_QUARANTINE_TABLE).count() == raw_json.quarantine_song_files(files).count()
     again = _counts(etl.run_star_etl(wh, lines, files, null_rows="quarantine"))
     assert first == again and all(v > 0 for v in first.values())
     doubled = _counts(etl.run_star_etl(wh, lines, files, mode="append", null_rows="quarantine"))
