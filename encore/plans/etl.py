@@ -210,13 +210,19 @@ def offer_log_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
     wh.create_table(SPECS["staging_events"])
     if wh.exists(LOADED_FILES_TABLE):
         lines = lines.join(wh.read(LOADED_FILES_TABLE).select("log_file"), "log_file", "left_anti")
+    # Parse once: the split write feeds staging, quarantine and the record.
     parsed = raw_json.parse_log_lines(lines)
-    counts = parsed.groupBy("log_file").agg(
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("rows_loaded"),
-        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rows_rejected"),
+    folder = wh.new_folder("incoming_log_lines")
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    parsed.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parsed.schema.fields) + ", `_status` string"
+    stored = wh.spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    counts = stored.groupBy("log_file").agg(
+        F.count(F.when(F.col("_status") == "valid", F.lit(1))).alias("rows_loaded"),
+        F.count(F.when(F.col("_status") == "rejected", F.lit(1))).alias("rows_rejected"),
     )
-    wh.write(parsed.where(F.col("reason").isNull()).drop("reason"), SPECS["staging_events"], mode="append")
-    wh.write_plain(parsed.where(F.col("reason").isNotNull()).select("log_file", "line_no", "reason"), LOG_QUARANTINE_TABLE, "append")
+    wh.write(stored.where(F.col("_status") == "valid").select(*SPECS["staging_events"].column_names), SPECS["staging_events"], mode="append")
+    wh.write_plain(stored.where(F.col("_status") == "rejected").select("log_file", "line_no", "reason"), LOG_QUARANTINE_TABLE, "append")
     wh.write_plain(counts, LOADED_FILES_TABLE, mode="append")
     return wh.read(LOADED_FILES_TABLE)
 
