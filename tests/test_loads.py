@@ -116,3 +116,16 @@ def test_bad_song_files_are_quarantined(spark, song_folder):
     files = raw_json.read_song_files(spark, f"{song_folder}/song_data")
     reasons = {r.path.rsplit("/", 1)[-1]: r.reason for r in raw_json.quarantine_song_files(files).collect()}
     assert reasons == {"TR6.json": "malformed", "TR7.json": "bad_value"}
+
+
+def test_strict_song_load_fails_on_a_bad_file(spark, song_folder):
+    files = raw_json.read_song_files(spark, f"{song_folder}/song_data")
+    with pytest.raises(Exception, match="invalid song file"):
+        raw_json.load_staging_songs(files, raw_json.STRICT).count()
+
+
+def test_command_line_lists_every_report():
+    from encore.__main__ import report_jobs
+
+    jobs = report_jobs()
+    assert "" not in jobs and {"top_artists", "run_star_etl", "daily_active_users", "describe_layout"} <= set(jobs)
