@@ -73,10 +73,13 @@ def text_chunks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.
         row = stop
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text its first word's number."""
+def words(data: np.ndarray, bounds: np.ndarray, of: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text its first word's number.
+
+    ``of`` tells for each byte value whether it belongs to a word; by default all
+    but ``SPACES`` do."""
     n = len(data)
-    inside = _IS_WORD[data]
+    inside = of[data]
     before, after = np.zeros(n, bool), np.zeros(n, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[bounds[bounds < n]] = False
