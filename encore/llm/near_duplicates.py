@@ -8,7 +8,7 @@ full shingle sets confirm the rest.  Documents with equal sets are one node.
 No bucket of a band is ever expanded into all its pairs.  First every member is
 compared with the bucket's smallest node, which joins a group of copies in one
 step.  Only members that are then still in different components are compared with
-each other, in blocks of bounded size.  Alternating large-star and small-star
+each other, in blocks of bounded size that send on one link for two components.  Alternating large-star and small-star
 steps turn links into components.
 
 With 28 bands of 4 minima a pair at exactly 0.75 similarity shares a bucket with
@@ -113,22 +113,58 @@ def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.select(["x", "y"]).take(pa.array(keep, pa.int64()))
 
 
-def _compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs within blocks of a bucket's members (component, node, size,
-    side, signature), between different components."""
+def _outside(component: np.ndarray) -> np.ndarray:
+    """All members but those of the largest component: any pair of members from
+    two components has one of them."""
+    names, numbers, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    return np.flatnonzero(numbers != np.argmax(sizes))
+
+
+def _undecided(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From blocks (bucket, a, b, members) the members that have a likely partner
+    in another component: (bucket, a, b, node, component)."""
     for part in parts:
-        pairs = []
-        for members, within in zip(part.column(0), part.column(1).to_pylist(), strict=True):
+        rows, nodes, components = [], [], []
+        for row, members in enumerate(part.column(3)):
             members = members.values
-            component, node, size, side = (members.field(i).to_numpy() for i in range(4))
-            signature = _signatures(members.field(4))
-            for i in range(len(node) - 1):
-                same = (signature[i + 1 :] == signature[i]).mean(axis=1)
-                fits = 100 * np.minimum(size[i + 1 :], size[i]) >= SIMILAR * np.maximum(size[i + 1 :], size[i])
-                apart = (component[i + 1 :] != component[i]) & (within | (side[i + 1 :] != side[i]))
-                for j in np.flatnonzero((same >= LIKELY) & fits & apart):
-                    pairs.append(sorted((int(node[i]), int(node[i + 1 + j]))))
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["x", "y"])
+            component, node, size = (members.field(i).to_numpy() for i in range(3))
+            signature, chosen = _signatures(members.field(3)), np.zeros(len(node), bool)
+            for i in _outside(component):
+                fits = (component != component[i]) & (100 * np.minimum(size, size[i]) >= SIMILAR * np.maximum(size, size[i]))
+                at = np.flatnonzero(fits)
+                at = at[(signature[at] == signature[i]).mean(axis=1) >= LIKELY]
+                chosen[at] = True
+                chosen[i] |= len(at) > 0
+            rows.append(np.full(chosen.sum(), row))
+            nodes.append(node[chosen])
+            components.append(component[chosen])
+        if rows:
+            at = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(at) for c in range(3)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(components))], ["bucket", "a", "b", "node", "component"]
+            )
+
+
+def _joined(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Confirmed links between different components of a block's members
+    (component, node, text); one link for two components is enough."""
+    for part in parts:
+        links = []
+        for members in part.column(0):
+            members = members.values
+            component, node = (members.field(i).to_numpy().copy() for i in range(2))
+            sets = [s for _, sets in _shingle_sets(members.field(2)) for s in sets]
+            sizes = np.array([len(s) for s in sets])
+            hashes, cuts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            for i in _outside(component):
+                if (component == component[i]).all():
+                    break
+                both = np.add.reduceat(np.isin(hashes, sets[i]).astype(np.int64), cuts)
+                for j in np.flatnonzero(100 * both >= SIMILAR * (sizes + sizes[i] - both)):
+                    if component[j] != component[i]:
+                        links.append((int(node[i]), int(node[j])))
+                        component[component == component[j]] = component[i]
+        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["x", "y"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -204,10 +240,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").join(nodes, "node")
     rest = rest.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    member = F.struct("component", "node", "size", "side", "signature")
-    rest = rest.groupBy("bucket", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b")).agg(F.collect_list(member).alias("members"))
-    pairs = rest.select("members", (F.col("a") == F.col("b")).alias("within")).mapInArrow(_compared, "x bigint, y bigint")
-    more = confirm(pairs.distinct())
+    block = ["bucket", "a", "b"]
+    rest = rest.groupBy("bucket", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
+    rest = rest.agg(F.collect_list(F.struct("component", "node", "size", "signature")).alias("members"))
+    rest = rest.mapInArrow(_undecided, "bucket bigint, a int, b int, node bigint, component bigint").join(texts, "node")
+    rest = rest.groupBy(*block).agg(F.collect_list(F.struct("component", "node", "text")).alias("members"))
+    more = stored(rest.select("members").mapInArrow(_joined, "x bigint, y bigint"))
     if not more.isEmpty():
         groups = components(links.union(more))
     found = sketches.join(groups, "node", "left")
