@@ -83,12 +83,14 @@ def pagerank(
         x = x.select("id", "x")
         if change is None or change < tol * (mass or 1.0):
             break
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iter} rounds; raise max_iter or tol")
     full = ids.join(x, "id", "left").select("id", F.coalesce(F.col("x"), F.lit(teleport)).alias("x"))
     total = full.agg(F.sum("x")).first()[0]
     return full.select("id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(memberships: DataFrame, max_iter: int = 10_000, rounds_per_job: int = 5) -> DataFrame:
+def connected_components(memberships: DataFrame, rounds_per_job: int = 5) -> DataFrame:
     """Components of members linked through shared groups.
 
     ``memberships(member, grp)`` lists which groups each member belongs to.
@@ -111,13 +113,11 @@ def connected_components(memberships: DataFrame, max_iter: int = 10_000, rounds_
         return by_group.join(group_label, "grp").groupBy("member").agg(F.min("_gl").alias("label"))
 
     labels = by_member.select("member").distinct().select("member", F.col("member").alias("label")).checkpoint()
-    rounds = 0
-    while rounds < max_iter:
+    while True:
         prev = labels
         for _ in range(rounds_per_job - 1):
             prev = step(prev)
         last = step(prev)
-        rounds += rounds_per_job
         labels = (
             last.join(prev.withColumnRenamed("label", "_prev"), "member")
             .select("member", "label", (F.col("label") != F.col("_prev")).alias("_changed"))

@@ -237,10 +237,11 @@ def incremental_log_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_fact_by_day(fact: DataFrame, path: str) -> None:
     """Write the fact with one folder per play_date; only the dates present
-    in ``fact`` are replaced (dynamic partition overwrite)."""
+    in ``fact`` are replaced (dynamic partition overwrite).  A date with very many
+    plays is written by several tasks."""
     (
         fact.withColumn("play_date", F.to_date("start_time"))
-        .repartition("play_date")
+        .hint("rebalance", "play_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date")
@@ -276,7 +277,7 @@ def latest_profiles(events: DataFrame) -> DataFrame:
     concentrates in one task."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     key = F.struct(
-        (-F.col("ts")).alias("k1"), (-F.coalesce(F.col("itemInSession").cast("int"), F.lit(-(2**31)))).alias("k2"),
+        (-F.col("ts")).alias("k1"), (-F.coalesce(F.col("itemInSession").cast("bigint"), F.lit(-(2**31)))).alias("k2"),
         F.col("level").isNull().alias("k3"), F.col("level").alias("level"),
         F.col("firstName").isNull().alias("k4"), F.col("firstName").alias("first_name"),
         F.col("lastName").isNull().alias("k5"), F.col("lastName").alias("last_name"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +61,10 @@ def keyed_result(spark: SparkSession, path: str, schema: T.StructType | str, key
     latest row is a deletion (a retraction) is left out."""
     try:
         rows = spark.read.schema(_with_batch(spark, schema)).parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        # No batch has written yet; any other failure is the caller's to see.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -228,14 +229,22 @@ def ingest_log_lines(spark: SparkSession, landing: str, out: str, files_per_trig
     ``max_batches`` the run stops after that many micro-batches (a partial
     run); a later call resumes from the checkpoint."""
     parsed = raw_json.parse_log_lines(read_stream(spark, landing, LOG_LINES_DDL, files_per_trigger))
-    writer = parsed.writeStream.foreachBatch(ingest_writer(out)).option("checkpointLocation", f"{out}/checkpoint")
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return
-    for _ in range(max_batches):
-        query = writer.trigger(once=True).start()
+    write, written = ingest_writer(out), 0
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        nonlocal written
+        if written == max_batches:
+            raise InterruptedError("stopped after the requested number of micro-batches")
+        write(batch, batch_id)
+        written += 1
+
+    writer = parsed.writeStream.foreachBatch(counted).option("checkpointLocation", f"{out}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    try:
         query.awaitTermination()
+    except StreamingQueryException as e:
+        if max_batches is None or "InterruptedError" not in str(e):
+            raise
 
 
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:

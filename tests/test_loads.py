@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from encore.sources import raw_json
+from encore.sources import discovery, raw_json
 
 
 def _write(root, rel, text):
@@ -129,3 +129,17 @@ def test_command_line_lists_every_report():
 
     jobs = report_jobs()
     assert "" not in jobs and {"top_artists", "run_star_etl", "daily_active_users", "describe_layout"} <= set(jobs)
+
+
+def test_only_whole_objects_and_json_numbers_are_valid(spark):
+    # Deliberately broken records, made up for this test.
+    good = '{"page": "Home", "length": 12.5, "ts": 1541106106796}'
+    texts = [good, good + " " + good, good + " x}", good.replace("12.5", '"12d"'), good.replace("12.5", '"NaN"'), good.replace("12.5", '"Infinity"'), "[1]", None, "\n" + good + "\n"]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "log_file string, line_no int, line string")
+    found = {r.line_no: (r.reason, r.length) for r in raw_json.parse_log_lines(lines).collect()}
+    assert found[0] == found[8] == (None, 12.5)
+    assert [found[i][0] for i in (1, 2, 6, 7)] == ["malformed"] * 4
+    assert [found[i] for i in (3, 4, 5)] == [("bad_value", None)] * 3
+    files = spark.createDataFrame([], "path string, body string")
+    keys = {r.key: r.records for r in discovery.json_key_frequency(files, lines).collect()}
+    assert keys == {"page": 5, "length": 5, "ts": 5}

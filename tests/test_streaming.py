@@ -52,6 +52,8 @@ def test_ingest_resumes_exactly_once(spark, sf0001):
     landing = _land(spark, lines)
     out = fresh_location(spark, "t_ingest")
     jobs.ingest_log_lines(spark, landing, out, files_per_trigger=2, max_batches=2)
+    stopped = sum(r[1] + r[2] for r in jobs.ingest_counts(spark, out).collect())
+    assert 0 < stopped < lines.count()
     jobs.ingest_log_lines(spark, landing, out, files_per_trigger=2)
     resumed = sorted(map(tuple, jobs.ingest_counts(spark, out).collect()))
     out2 = fresh_location(spark, "t_ingest_whole")
