@@ -2,11 +2,11 @@
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` puts every row of a key in
 one task.  With a listener who produces a tenth of all events, that task
-holds a tenth of the data.  ``with_neighbors`` instead splits each key's time
-line into buckets of about ``target_rows`` rows (the bucket width adapts to the
-key's own row count and time span), takes neighbours inside each bucket with a
-window, and stitches bucket edges together from one summary row per bucket.
-Only the per-bucket summaries of one key meet in one window partition.
+holds a tenth of the data.  ``with_neighbors`` instead cuts the order into
+buckets of fixed width (a day, by default) and partitions by key and bucket, so
+a busy key is spread over as many tasks as it has buckets.  Neighbours inside a
+bucket come from a window; bucket edges are stitched together from one summary
+row per bucket.  Only the summaries of one key meet in one window partition.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_TARGET_ROWS = 1_000_000
+DAY_MS = 86_400_000
 
 
 def with_neighbors(
@@ -26,35 +26,25 @@ def with_neighbors(
     carry: Sequence[str],
     prev: bool = True,
     following: bool = False,
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    width: int = DAY_MS,
 ) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for each ``c`` in ``carry``.
 
     Rows are ordered within ``keys`` by ``order`` ascending (the first order
     column must be a non-NULL number, such as epoch milliseconds), then by the
     carried columns as tie-breakers so the order is total.  The first row of a
-    key has NULL ``prev_*``; the last has NULL ``next_*``.
+    key has NULL ``prev_*``; the last has NULL ``next_*``.  ``width`` is the
+    extent of a bucket in units of the first order column.
     """
     keys, order, carry = list(keys), list(order), [c for c in carry if c not in order]
-    lead_col = order[0]
     sort_cols = order + carry
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__nb_n"), F.min(lead_col).alias("__nb_lo"), F.max(lead_col).alias("__nb_hi")
-    )
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("__nb_hi") - F.col("__nb_lo") + 1).cast("double") * F.lit(target_rows) / F.col("__nb_n"))
-    ).cast("bigint")
-    stats = stats.select(*keys, "__nb_lo", width.alias("__nb_w"))
-    rows = df.join(stats, keys).withColumn(
-        "__nb_bucket", F.floor((F.col(lead_col) - F.col("__nb_lo")) / F.col("__nb_w")).cast("bigint")
-    ).drop("__nb_lo", "__nb_w")
+    rows = df.withColumn("__nb_bucket", F.floor(F.col(order[0]) / width).cast("bigint"))
 
     inside = Window.partitionBy(*keys, "__nb_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     row_struct = F.struct(*[F.col(c).alias(c) for c in sort_cols])
     rows = rows.withColumn("__nb_first", F.lag(F.lit(True)).over(inside).isNull())
     rows = rows.withColumn("__nb_last", F.lead(F.lit(True)).over(inside).isNull())
-    out_cols = order + carry
-    for c in out_cols:
+    for c in sort_cols:
         if prev:
             rows = rows.withColumn(f"__nb_p_{c}", F.lag(c).over(inside))
         if following:
@@ -71,7 +61,7 @@ def with_neighbors(
         edge_cols.append("__nb_next_first")
     rows = rows.join(summary.select(*keys, "__nb_bucket", *edge_cols), keys + ["__nb_bucket"])
 
-    for c in out_cols:
+    for c in sort_cols:
         if prev:
             rows = rows.withColumn(
                 f"prev_{c}", F.when(F.col("__nb_first"), F.col("__nb_prev_last")[c]).otherwise(F.col(f"__nb_p_{c}"))
@@ -82,3 +72,19 @@ def with_neighbors(
             )
     helper = [c for c in rows.columns if c.startswith("__nb_")]
     return rows.drop(*helper)
+
+
+def count_before(events: DataFrame, moments: DataFrame, name: str) -> DataFrame:
+    """``userId, <name>``: the ``events(userId, ts)`` of each listener before
+    their moment in ``moments(userId, at)``; listeners without any are left out.
+
+    Events are counted by listener and day before they meet the moments.  Only
+    those of the moment's own day are compared one by one, so a busy listener's
+    events never gather in one task.
+    """
+    day = lambda c: F.floor(F.col(c) / DAY_MS)
+    rows = events.select("userId", "ts", day("ts").alias("day"))
+    moments = moments.select("userId", "at", day("at").alias("last_day"))
+    earlier = rows.groupBy("userId", "day").agg(F.count(F.lit(1)).alias("n")).join(moments, "userId").where("day < last_day").select("userId", "n")
+    same = rows.join(moments.withColumnRenamed("last_day", "day"), ["userId", "day"]).where("ts < at").select("userId", F.lit(1).cast("bigint").alias("n"))
+    return earlier.union(same).groupBy("userId").agg(F.sum("n").alias(name))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import strip_outer_quotes
 from encore.functions.time import epoch_ms_to_timestamp, iso_year, utc_date, week_monday, weekday_number
-from encore.operators.sequence import with_neighbors
+from encore.operators.sequence import count_before, with_neighbors
 from encore.operators.topk import top_k_per_group
 from encore.sources import tables
 
@@ -190,12 +190,7 @@ def paid_conversions(events: DataFrame) -> DataFrame:
     )
     firsts = rows.groupBy("userId").agg(F.min("ts").alias("_first"))
     plays = rows.where(_is_play()).select("userId", "ts")
-    before = (
-        plays.join(conv, "userId")
-        .where(F.col("ts") < F.col("_conv"))
-        .groupBy("userId")
-        .agg(F.count(_one()).alias("free_plays"))
-    )
+    before = count_before(plays, conv.select("userId", F.col("_conv").alias("at")), "free_plays")
     out = conv.join(firsts, "userId").join(before, "userId", "left")
     return out.select(
         F.col("userId").cast("bigint").alias("user_id"),
@@ -221,12 +216,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     first_cancel = cancels.groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("_c"))
     reg = rows.groupBy("userId").agg(F.min("registration").alias("_reg"))
     plays = rows.where(_is_play() & F.col("ts").isNotNull()).distinct().select("userId", "ts")
-    before = (
-        plays.join(first_cancel, "userId")
-        .where(F.col("ts") < F.col("_c.ts"))
-        .groupBy("userId")
-        .agg(F.count(_one()).alias("plays"))
-    )
+    before = count_before(plays, first_cancel.select("userId", F.col("_c.ts").alias("at")), "plays")
     out = first_cancel.join(reg, "userId", "left").join(before, "userId", "left")
     reg_ms = F.col("_reg")
     cancel_ms = F.col("_c.ts")

@@ -111,7 +111,7 @@ def file_stats(wh: Warehouse, table: str) -> DataFrame:
         F.max("_first").cast("string").alias("max_value"),
     )
     if lay.sort_cols:
-        seq = with_neighbors(scan.select("file", "_row", "_sort"), ["file"], ["_row"], ["_sort"])
+        seq = with_neighbors(scan.select("file", "_row", "_sort"), ["file"], ["_row"], ["_sort"], width=1_000_000)
         descent = seq.where(F.col("prev__sort").isNotNull() & (F.col("_sort") < F.col("prev__sort")))
         first_descent = descent.groupBy("file").agg(F.min("_row").alias("_fd"))
         stats = stats.join(first_descent, "file", "left").withColumn(

@@ -1,13 +1,15 @@
 """Operators checked against brute-force versions on small inputs."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components, pagerank
-from encore.operators.sequence import with_neighbors
-from encore.plans import approximate
+from encore.operators.sequence import count_before, with_neighbors
+from encore.plans import activity, approximate
 from encore.sources import tables
 
 
@@ -16,13 +18,33 @@ def test_with_neighbors_matches_plain_lag_and_lead(spark):
     rows = [("hot", int(t), i % 3, f"v{i}") for i, t in enumerate(np.cumsum(np.random.default_rng(1).integers(1, 50, 3000)))]
     rows += [(f"k{j}", j * 7 + i, 0, f"w{i}") for j in range(20) for i in range(5)]
     df = spark.createDataFrame(rows, "key string, ts long, item int, val string")
-    got = with_neighbors(df, ["key"], ["ts", "item"], ["val"], prev=True, following=True, target_rows=37)
+    got = with_neighbors(df, ["key"], ["ts", "item"], ["val"], prev=True, following=True, width=900)
     w = Window.partitionBy("key").orderBy("ts", "item", "val")
     want = df.select("key", "ts", "item", "val", F.lag("val").over(w).alias("prev_val"), F.lead("val").over(w).alias("next_val"))
     cols = ["key", "ts", "item", "val", "prev_val", "next_val"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
+def test_a_busy_listener_is_spread_over_tasks(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = tables.log_events(spark, sf0001)
+        for report in (activity.user_level_history, activity.paid_conversions):
+            plan = report(events)._jdf.queryExecution().executedPlan().toString()
+            assert re.search(r"hashpartitioning\(userId#\d+, __nb_bucket#\d+L?, ", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_count_before_a_moment(spark):
+    day = 86_400_000
+    events = [(1, 5), (1, day - 1), (1, day), (1, day + 7), (1, day + 8), (2, 3), (3, 1), (4, -day)]
+    moments = [(1, day + 8), (2, 3), (4, 0), (5, 9)]
+    found = count_before(spark.createDataFrame(events, "userId int, ts long"), spark.createDataFrame(moments, "userId int, at long"), "n")
+    assert sorted(map(tuple, found.collect())) == [(1, 4), (4, 1)]
+
+
 def _dense_pagerank(ids, edges, d=0.85):
     idx = {k: i for i, k in enumerate(ids)}
     n = len(ids)
