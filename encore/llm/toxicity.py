@@ -35,6 +35,8 @@ VOCABULARY = 2048
 NEIGHBOURS = 15
 REJECT = 0.7
 _BLOCK = 128
+#: Texts compared with a block at a time.
+_TEXTS = 256
 _BEGINNINGS = (4, 5, 6)
 
 #: Letters and digits; everything else (ASCII punctuation, spaces) separates words.
@@ -83,31 +85,52 @@ class ExampleIndex:
     slope: float = 1.0
     offset: float = 0.0
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def vectors(self, n: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights of each (row, term), of length 1 for each of ``n`` rows."""
         weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt((weights**2).sum())
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine above 0, and the cosines.
-        Of equal ones the first examples count."""
-        bounds = weights @ self.maxima[terms]
-        best, scores, n = np.empty(0, int), np.empty(0), len(self.idf)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) >= k and bounds[block] < scores[-1] - 1e-9:
-                break
-            sums = np.zeros(_BLOCK)
-            lows = self.offsets[block * n + terms]
-            highs = self.offsets[block * n + terms + 1]
-            for low, high, weight in zip(lows.tolist(), highs.tolist(), weights.tolist(), strict=True):
-                if high > low:
-                    sums[self.members[low:high]] += weight * self.weights[low:high]
-            if leave_out // _BLOCK == block:
-                sums[leave_out % _BLOCK] = 0
-            hits = np.flatnonzero(sums > 0)
-            best, scores = np.concatenate([best, hits + block * _BLOCK]), np.concatenate([scores, sums[hits]])
-            order = np.lexsort((best, -np.round(scores, 9)))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+        return weights / np.sqrt(np.bincount(rows, weights**2, n))[rows]
+
+    def nearest(self, n: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int, leave_out: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``n`` texts the ``k`` examples (at most ``_BLOCK``) with the
+        highest cosine above 0, and the cosines.  Of equal ones the first examples
+        count.  ``leave_out`` names an example for each text that does not count."""
+        weights = self.vectors(n, rows, terms, counts)
+        for low in range(0, n, _TEXTS):
+            first, last = np.searchsorted(rows, (low, low + _TEXTS))
+            texts = np.zeros((min(_TEXTS, n - low), len(self.idf)))
+            texts[rows[first:last] - low, terms[first:last]] = weights[first:last]
+            yield from self._nearest(texts, k, None if leave_out is None else leave_out[low : low + _TEXTS])
+
+    def _nearest(self, texts: np.ndarray, k: int, leave_out: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bounds, n = texts @ self.maxima, len(self.idf)
+        sums = np.zeros((len(texts), bounds.shape[1] * _BLOCK))
+        least = np.zeros(len(texts))  # each text has k examples at least this near
+
+        def visit(block: int, rows: np.ndarray) -> None:
+            cuts = self.offsets[block * n : (block + 1) * n + 1]
+            sizes = np.diff(cuts)
+            used = np.flatnonzero(sizes)
+            postings = np.zeros((len(used), _BLOCK))
+            postings[np.repeat(np.arange(len(used)), sizes[used]), self.members[cuts[0] : cuts[-1]]] = self.weights[cuts[0] : cuts[-1]]
+            found = texts[np.ix_(rows, used)] @ postings
+            if leave_out is not None:
+                own = np.flatnonzero(leave_out[rows] // _BLOCK == block)
+                found[own, leave_out[rows[own]] % _BLOCK] = 0
+            sums[rows, block * _BLOCK : (block + 1) * _BLOCK] = found
+            least[rows] = np.maximum(least[rows], np.partition(found, -k, axis=1)[:, -k])
+
+        # The most promising block of each text, then all that can still hold a neighbour.
+        best = bounds.argmax(axis=1) if bounds.size else np.zeros(len(texts), int)
+        for block in np.unique(best) if bounds.size else ():
+            visit(block, np.flatnonzero(best == block))
+        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
+            rows = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= least - 1e-9) & (best != block))
+            if len(rows):
+                visit(block, rows)
+        for near, low in zip(sums, least, strict=True):
+            hits = np.flatnonzero((near > 0) & (near >= low - 1e-9))
+            hits = hits[np.lexsort((hits, -np.round(near[hits], 9)))[:k]]
+            yield hits, near[hits]
 
     def vote(self, best: np.ndarray, scores: np.ndarray) -> float:
         return float((scores * self.toxic[best]).sum() / scores.sum()) if len(best) else self.silent
@@ -129,7 +152,7 @@ def build_index(vocabulary: np.ndarray, idf: np.ndarray, examples: list[tuple[in
         return index
     at = np.repeat(np.arange(len(with_terms)), [len(e[2]) for e in with_terms])
     terms = np.concatenate([e[2] for e in with_terms])
-    weights = np.concatenate([index.vector(e[2], e[3]) for e in with_terms])
+    weights = index.vectors(len(with_terms), at, terms, np.concatenate([e[3] for e in with_terms]))
     place = at // _BLOCK * n + terms
     order = np.argsort(place, kind="stable")
     index.members, index.weights = at[order] % _BLOCK, weights[order]
@@ -230,12 +253,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     def left_out(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for part in parts:
-            votes = []
-            for r in part.to_pylist():
-                terms, vote = np.array(r["terms"], int), index.silent
-                if len(terms):
-                    vote = index.vote(*index.nearest(terms, index.vector(terms, np.array(r["counts"])), NEIGHBOURS, r["at"]))
-                votes.append(vote)
+            lists = part.column(2)
+            rows = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            near = index.nearest(len(part), rows, lists.flatten().to_numpy(), part.column(3).flatten().to_numpy(), NEIGHBOURS, part.column(0).to_numpy())
+            votes = [index.vote(*found) for found in near]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), part.column(1)], ["vote", "toxic"])
 
     fitted = own.repartition(16).mapInArrow(left_out, "vote double, toxic int").toPandas()
@@ -264,16 +285,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         for part in parts:
             votes, cuts, ids, near = [], [0], [], []
             for n, rows, terms, counts in _counted(index.vocabulary, part.column(at)):
-                edges = np.searchsorted(rows, np.arange(n + 1)).tolist()
-                for low, high in zip(edges[:-1], edges[1:], strict=True):
-                    vote = index.silent
-                    if high > low:
-                        best, scores = index.nearest(terms[low:high], index.vector(terms[low:high], counts[low:high]), NEIGHBOURS)
-                        vote = index.vote(best, scores)
-                        ids.append(index.ids[best])
-                        near.append(scores)
-                    votes.append(vote)
-                    cuts.append(cuts[-1] + (len(best) if high > low else 0))
+                for best, scores in index.nearest(n, rows, terms, counts, NEIGHBOURS):
+                    votes.append(index.vote(best, scores))
+                    ids.append(index.ids[best])
+                    near.append(scores)
+                    cuts.append(cuts[-1] + len(best))
             evidence = pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *ids])), pa.array(np.concatenate([np.empty(0), *near]))], ["doc_id", "similarity"])
             probability = pa.array(index.probability(np.array(votes, float)))
             yield pa.RecordBatch.from_arrays([*part.columns, probability, pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), evidence)], [*part.schema.names, "toxicity", "evidence"])
