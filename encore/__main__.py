@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--location", required=True)
     run.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
     run.add_argument("--run-id")
+    run.add_argument("--strict", action="store_true", help="store nothing and fail if any record or row is rejected")
     rep = sub.add_parser("report", help="run one report over a data folder")
     rep.add_argument("name", choices=sorted(report_jobs()))
     rep.add_argument("--data", required=True)
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.command == "etl":
         etl.run_star_etl_from_files(
-            spark, args.log_prefix, args.song_prefix, args.database, args.location, args.mode, args.run_id
+            spark, args.log_prefix, args.song_prefix, args.database, args.location, args.mode, args.run_id, args.strict
         ).show(truncate=False)
         return
     df = report_jobs()[args.name](spark, args.data)

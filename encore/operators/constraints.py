@@ -8,6 +8,8 @@ a filter, so it is kept even when later steps prune columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +60,6 @@ def enforce(df: DataFrame, spec: TableSpec, widths: bool = True) -> DataFrame:
     return df.where(F.when(broken.isNotNull(), F.raise_error(F.concat(msg, broken))).otherwise(F.lit(True)))
 
 
-def split_not_null(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(rows that keep every NOT NULL rule, the others as (table_name, row)
-    with the row as JSON text)."""
-    required = [c for c in spec.not_null_columns if c in df.columns]
-    ok = F.lit(True)
-    for c in required:
-        ok = ok & F.col(c).isNotNull()
-    bad = df.where(~ok).select(F.lit(spec.name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
-    return df.where(ok), bad
+def keeps_rules(df: DataFrame, spec: TableSpec) -> Column:
+    """Whether a row of ``df`` keeps every NOT NULL rule and text width."""
+    return reduce(lambda kept, rule: kept & ~rule[2], _rules(spec, df, widths=True), F.lit(True))

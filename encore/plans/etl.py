@@ -1,11 +1,10 @@
 """The load-and-build job and the table-maintenance jobs around it.
 
-``run_star_etl`` loads both raw sources into staging, then builds the five
-star tables from the stored staging tables (parsed once, read back) and
-stores them with their layouts.  Every table write is all-or-nothing, and
-each table records the run id that finished its step, so a stopped run
-started again with the same run id skips finished steps and repeats the rest:
-the result equals one uninterrupted run.
+``run_star_etl`` loads both raw sources, builds the five star tables from them,
+and publishes all seven tables at the end, so a failed run changes none.  Each
+table records the run that built its new rows, so a stopped run started again
+with the same run id skips finished steps: the result equals one uninterrupted
+run.
 
 Other jobs: resetting the seven tables, loading log files incrementally
 (each file once, however often it is offered), exporting the fact partitioned
@@ -15,12 +14,17 @@ by play date, and merging the latest listener profile into a user table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from encore.functions.time import epoch_ms_to_timestamp
 from encore.operators import constraints, star
+from encore.plans import loads
 from encore.schemas import ALL_TABLES, SPECS
 from encore.session import fresh_location
 from encore.sources import raw_json, tables
@@ -29,27 +33,77 @@ from encore.sources.warehouse import Warehouse
 STEPS = ("staging_events", "staging_songs", "fact_songplay", "dim_user", "dim_song", "dim_artist", "dim_time")
 # Table property naming the run that last completed the table's step.
 COMPLETED_RUN_PROPERTY = "etl.completed_run"
+# Table property naming the run that last built new rows, and their folders.
+BUILT_PROPERTY = "etl.built"
 LOG_QUARANTINE_TABLE = "quarantine_log_lines"
 SONG_QUARANTINE_TABLE = "quarantine_song_files"
 LOADED_FILES_TABLE = "loaded_log_files"
 STAR_QUARANTINE_TABLE = "quarantine_star_rows"
-FAIL = "fail"
 
 
-def _completed_steps(wh: Warehouse, run_id: str) -> set[str]:
-    """Steps whose table records this run as its last completed one."""
-    done = set()
-    for step in STEPS:
-        if wh.exists(step) and wh.properties(step).get(COMPLETED_RUN_PROPERTY) == run_id:
-            done.add(step)
-    return done
+class RejectedRows(ValueError):
+    """A strict run met rows that may not be stored; ``counts`` has them by table."""
+
+    def __init__(self, counts: dict[str, int]):
+        super().__init__("nothing stored; rejected rows: " + ", ".join(f"{t} {n}" for t, n in counts.items() if n))
+        self.counts = counts
+
+
+def _mark(wh: Warehouse, step: str, name: str, value: str) -> None:
+    wh.spark.sql(f"ALTER TABLE {wh.qualified(step)} SET TBLPROPERTIES ('{name}' = '{value}')")
 
 
-def _record_step(wh: Warehouse, run_id: str, step: str) -> None:
-    """Mark the step's table as completed by this run: a catalog property set
-    after the table's data swap, so no Spark job is needed.  A stop between
-    the swap and the mark only repeats an idempotent overwrite."""
-    wh.spark.sql(f"ALTER TABLE {wh.qualified(step)} SET TBLPROPERTIES ('{COMPLETED_RUN_PROPERTY}' = '{run_id}')")
+def _split_write(wh: Warehouse, step: str, rows: DataFrame, accepted: Column, quarantine: Callable[[DataFrame], DataFrame]) -> tuple[str, str]:
+    """Write ``rows`` once, split by ``accepted``, and the rejected ones again as
+    quarantine rows.  Returns the folders of both.
+
+    The written folder cuts the lineage, so neither the raw JSON is parsed nor
+    the fact joined a second time.
+    """
+    folder = wh.new_folder(step)
+    rows.withColumn("_status", F.when(accepted, "valid").otherwise("rejected")).write.partitionBy("_status").parquet(folder)
+    quarantine(_read_split(wh, folder, rows.schema, "rejected")).write.parquet(f"{folder}-rejected")
+    return folder, f"{folder}-rejected"
+
+
+def _read_split(wh: Warehouse, folder: str, schema: StructType, status: str) -> DataFrame:
+    stored = wh.spark.read.schema(StructType([*schema.fields]).add("_status", "string")).parquet(folder)
+    return stored.where(F.col("_status") == status).drop("_status")
+
+
+def _build(wh: Warehouse, step: str, log_lines: DataFrame, song_files: DataFrame, built: dict[str, list[str]], mode: str) -> list[str]:
+    """Build one table's new rows in a folder of their own.  Returns the folders
+    of the rows and of the rejected ones; no stored table changes."""
+    if step == "staging_events":
+        parsed, columns = raw_json.parse_log_lines(log_lines), ["log_file", "line_no", "reason"]
+    elif step == "staging_songs":
+        parsed, columns = raw_json.parse_song_files(song_files), ["path", "reason"]
+    else:
+        parsed = None
+    if parsed is not None:
+        folder, rejected = _split_write(wh, step, parsed, F.col("reason").isNull(), lambda bad: bad.select(*columns))
+        return [f"{folder}/_status=valid", rejected]
+
+    def staged(name: str) -> DataFrame:
+        schema = T._parse_datatype_string(SPECS[name].ddl())
+        new = _read_split(wh, built[name][0].removesuffix("/_status=valid"), schema, "valid")
+        return wh.read(name).unionByName(new) if mode == "append" else new
+
+    if step in ("dim_song", "dim_artist"):
+        rows = getattr(star, step)(staged("staging_songs"), check=False)
+    elif step == "dim_user":
+        rows = star.dim_user(staged("staging_events"), check=False)
+    elif step == "dim_time":
+        rows = star.dim_time(staged("staging_events"))
+    else:
+        rows = star.fact_rows(staged("staging_events"), staged("staging_songs"))
+    as_text = lambda bad: bad.select(F.lit(step).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
+    folder, rejected = _split_write(wh, step, rows, constraints.keeps_rules(rows, SPECS[step]), as_text)
+    valid = _read_split(wh, folder, rows.schema, "valid")
+    if step == "fact_songplay":
+        last = wh.read(step).agg(F.max("songplay_id")).first()[0] if mode == "append" else None
+        valid = star.number_fact_rows(valid, 0 if last is None else last + 1)
+    return [wh.stage(valid, SPECS[step]), rejected]
 
 
 def run_star_etl(
@@ -59,98 +113,77 @@ def run_star_etl(
     mode: str = "overwrite",
     run_id: str | None = None,
     max_steps: int | None = None,
-    enforce_widths: bool = False,
-    null_rows: str = FAIL,
+    strict: bool = False,
 ) -> DataFrame:
     """Load, build and store all seven tables; return their row counts.
 
     ``log_lines`` has (log_file, line_no, line); ``song_files`` has (path,
-    body).  Invalid records go to quarantine tables.  ``mode`` is
-    ``overwrite`` (repeatable) or ``append`` (a rerun adds the rows again,
-    and songplay_id continues from the stored maximum).  ``run_id`` names the
-    run for restarts; ``max_steps`` runs at most that many unfinished steps and
-    returns, leaving the rest for a later call with the same ``run_id``.
-    NOT NULL rules gate the star writes: with ``null_rows="fail"`` a
-    violating row fails the step (and leaves the stored table unchanged); with
-    ``null_rows="quarantine"`` violating rows are set aside in a quarantine
-    table (as JSON text) before songplay_id numbering, and the rest are
-    stored.  ``enforce_widths`` also gates text widths.
+    body).  All tables are built and validated in new folders first, and only
+    then published, so a run that fails leaves every table as it was.
+
+    Raw records that cannot be loaded, and star rows that break a NOT NULL or
+    width rule, go to quarantine tables; with ``strict`` they raise
+    ``RejectedRows`` instead and nothing is stored.  ``mode`` is ``overwrite``
+    (repeatable) or ``append`` (a rerun adds the rows again, and songplay_id
+    continues from the stored maximum).  ``run_id`` names the run for restarts:
+    a later call with the same one goes on where the first stopped.
+    ``max_steps`` builds at most that many further tables and returns.
     """
     run_id = run_id or uuid.uuid4().hex
     wh.create_tables(ALL_TABLES)
-    done = _completed_steps(wh, run_id)
-    budget = max_steps if max_steps is not None else len(STEPS)
-
-    def build(step: str) -> tuple[DataFrame, DataFrame | None]:
-        events, songs = wh.read("staging_events"), wh.read("staging_songs")
-        if step == "fact_songplay":
-            rows = star.fact_rows(events, songs)
-        else:
-            rows = {"dim_user": lambda: star.dim_user(events, check=False), "dim_song": lambda: star.dim_song(songs, check=False),
-                    "dim_artist": lambda: star.dim_artist(songs, check=False), "dim_time": lambda: star.dim_time(events)}[step]()
-        rejected = None
-        if null_rows != FAIL:
-            rows, rejected = constraints.split_not_null(rows, SPECS[step])
-        if step == "fact_songplay":
-            start = 0
-            if mode == "append":
-                start = wh.read("fact_songplay").agg(F.max("songplay_id")).first()[0]
-                start = 0 if start is None else start + 1
-            rows = star.number_fact_rows(rows, start)
-        return rows, rejected
-
+    properties = {step: wh.properties(step) for step in STEPS}
+    waiting = [step for step in STEPS if properties[step].get(COMPLETED_RUN_PROPERTY) != run_id]
+    built = {}
     for step in STEPS:
-        if step in done:
-            continue
-        if budget <= 0:
-            return wh.row_counts(ALL_TABLES)
-        if step == "staging_events":
-            _load_once(wh, raw_json.parse_log_lines(log_lines), step, ["log_file", "line_no", "reason"], LOG_QUARANTINE_TABLE, mode)
-        elif step == "staging_songs":
-            _load_once(wh, raw_json.parse_song_files(song_files), step, ["path", "reason"], SONG_QUARANTINE_TABLE, mode)
+        owner, *folders = properties[step].get(BUILT_PROPERTY, "").split("|")
+        if owner == run_id:
+            built[step] = folders
+    missing = [step for step in waiting if step not in built]
+    for step in missing[:max_steps]:
+        built[step] = _build(wh, step, log_lines, song_files, built, mode)
+        _mark(wh, step, BUILT_PROPERTY, "|".join([run_id, *built[step]]))
+    if max_steps is not None and len(missing) > max_steps:
+        return wh.row_counts(ALL_TABLES)
+    rejected = {step: wh.spark.read.parquet(built[step][1]) for step in STEPS}
+    if strict:
+        counts = {step: rows.count() for step, rows in rejected.items()}
+        if any(counts.values()):
+            raise RejectedRows(counts)
+    if len(waiting) == len(STEPS):
+        wh.write_plain(rejected["staging_events"], LOG_QUARANTINE_TABLE, mode)
+        wh.write_plain(rejected["staging_songs"], SONG_QUARANTINE_TABLE, mode)
+        wh.write_plain(reduce(DataFrame.unionByName, [rejected[step] for step in STEPS[2:]]), STAR_QUARANTINE_TABLE, mode)
+    for step in waiting:
+        if mode == "append":
+            spec = SPECS[step]
+            root, _, split = built[step][0].partition("/_status=")
+            schema = T._parse_datatype_string(spec.ddl())
+            wh.write(_read_split(wh, root, schema, split) if split else wh.spark.read.schema(schema).parquet(root), spec, "append")
         else:
-            rows, rejected = build(step)
-            wh.write(constraints.enforce(rows, SPECS[step], widths=enforce_widths), SPECS[step], mode)
-            if rejected is not None:
-                wh.write_plain(rejected, STAR_QUARANTINE_TABLE, "append")
-        _record_step(wh, run_id, step)
-        budget -= 1
+            wh.point_at(step, built[step][0])
+        _mark(wh, step, COMPLETED_RUN_PROPERTY, run_id)
     return wh.row_counts(ALL_TABLES)
 
 
-def _load_once(wh: Warehouse, parsed: DataFrame, step: str, quarantine_cols: list[str], quarantine_table: str, mode: str) -> None:
-    """Store a load's valid records as the staging table and its rejected ones
-    in quarantine from a single parse of the raw records.
-
-    The parsed records are written once into a new version folder split by
-    validity.  An overwrite points the staging table at the valid half (no
-    copy); an append adds the valid half to the table.  Either way the raw
-    JSON is parsed once, and the written folder cuts the lineage, so a lost
-    executor never re-parses raw input for the second output.
-    """
-    spec = SPECS[step]
-    folder = wh.new_folder(step)
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    parsed.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
-    spark = wh.spark
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parsed.schema.fields) + ", `_status` string"
-    stored = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    valid_folder = f"{folder}/_status=valid"
-    if mode == "overwrite" and stored.where(F.col("_status") == "valid").limit(1).count() == 1:
-        wh.point_at(spec, valid_folder)
-    else:
-        wh.write(stored.where(F.col("_status") == "valid").select(*spec.column_names), spec, mode)
-    rejected = stored.where(F.col("_status") == "rejected").select(*quarantine_cols)
-    wh.write_plain(rejected, quarantine_table, mode)
+def strict_star_etl(wh: Warehouse, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Run the job so that one rejected record or row stops it from storing
+    anything: ``table_name, rejected, stored`` for each of the seven tables."""
+    try:
+        run_star_etl(wh, log_lines, song_files, strict=True)
+        counts = dict.fromkeys(STEPS, 0)
+    except RejectedRows as e:
+        counts = e.counts
+    stored = not any(counts.values())
+    return wh.spark.createDataFrame([(t, n, stored) for t, n in counts.items()], "table_name string, rejected bigint, stored boolean")
 
 
 def run_star_etl_from_files(
-    spark: SparkSession, log_prefix: str, song_prefix: str, database: str, location: str, mode: str = "overwrite", run_id: str | None = None
+    spark: SparkSession, log_prefix: str, song_prefix: str, database: str, location: str, mode: str = "overwrite", run_id: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The job's command-line form: raw files under two path prefixes, loaded
     into a target database stored under ``location``."""
     wh = Warehouse(spark, database, location)
-    return run_star_etl(wh, raw_json.read_log_lines(spark, log_prefix), raw_json.read_song_files(spark, song_prefix), mode, run_id)
+    return run_star_etl(wh, raw_json.read_log_lines(spark, log_prefix), raw_json.read_song_files(spark, song_prefix), mode, run_id, strict=strict)
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -160,10 +193,13 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def run_star_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole job over a data folder's raw tables; star rows that break a
-    NOT NULL rule are quarantined so the run completes."""
+    """The whole job over a data folder's raw tables."""
     wh = fresh_warehouse(spark, "star_etl")
-    return run_star_etl(wh, tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir), null_rows="quarantine")
+    return run_star_etl(wh, tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir))
+
+
+def strict_star_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strict_star_etl(fresh_warehouse(spark, "star_strict"), tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir))
 
 
 def resume_etl_after_stop_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,8 +207,8 @@ def resume_etl_after_stop_job(spark: SparkSession, source_dir: str) -> DataFrame
     second call under the same run id."""
     wh = fresh_warehouse(spark, "star_resume")
     lines, files = tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir)
-    run_star_etl(wh, lines, files, run_id="resume", max_steps=3, null_rows="quarantine")
-    return run_star_etl(wh, lines, files, run_id="resume", null_rows="quarantine")
+    run_star_etl(wh, lines, files, run_id="resume", max_steps=3)
+    return run_star_etl(wh, lines, files, run_id="resume")
 
 
 def reset_star_tables(wh: Warehouse) -> DataFrame:
@@ -382,22 +418,34 @@ ENFORCE_STAR_CONSTRAINTS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
 ) + ") WHERE violations > 0"
 
 
-def _loaded_star_counts_sql() -> str:
-    from encore.plans import loads
+def _broken(required: str, texts: str) -> str:
+    """SQL condition: a required column is NULL or a text has over 256 bytes."""
+    return " OR ".join([f"{c} IS NULL" for c in required.split()] + [f"coalesce(strlen({c}) > 256, false)" for c in texts.split()])
+
 
-    staged = f"WITH log_events AS ({loads.LOAD_STAGING_EVENTS_SQL}), song_catalog AS ({loads.LOAD_STAGING_SONGS_SQL})"
-    return f"""{staged}
-SELECT 'staging_events' AS table_name, count(*) AS row_count FROM log_events
-UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog
-UNION ALL SELECT 'fact_songplay', count(*) FROM ({star.FACT_ROWS_SQL})
-          WHERE start_time IS NOT NULL AND user_id IS NOT NULL AND level IS NOT NULL AND session_id IS NOT NULL
-UNION ALL SELECT 'dim_user', count(*) FROM ({star.DIM_USER_SQL}) WHERE level IS NOT NULL
-UNION ALL SELECT 'dim_song', count(*) FROM ({star.DIM_SONG_SQL}) WHERE title IS NOT NULL AND artist_id IS NOT NULL
-UNION ALL SELECT 'dim_artist', count(*) FROM ({star.DIM_ARTIST_SQL}) WHERE name IS NOT NULL
-UNION ALL SELECT 'dim_time', count(*) FROM ({star.DIM_TIME_SQL})"""
+_STAR_RULES = (
+    ("fact_songplay", star.FACT_ROWS_SQL, _broken("start_time user_id level session_id", "level song_id artist_id session_id location user_agent")),
+    ("dim_user", star.DIM_USER_SQL, _broken("user_id level", "first_name last_name level") + " OR coalesce(strlen(gender) > 1, false)"),
+    ("dim_song", star.DIM_SONG_SQL, _broken("song_id title artist_id", "song_id title artist_id")),
+    ("dim_artist", star.DIM_ARTIST_SQL, _broken("artist_id name", "artist_id name location")),
+    ("dim_time", star.DIM_TIME_SQL, _broken("start_time", "weekday")),
+)
 
 
-RUN_STAR_ETL_SQL = _loaded_star_counts_sql()
+def _staged_sql(select: str) -> str:
+    return f"WITH log_events AS ({loads.LOAD_STAGING_EVENTS_SQL}), song_catalog AS ({loads.LOAD_STAGING_SONGS_SQL})\n{select}"
+
+
+RUN_STAR_ETL_SQL = _staged_sql(
+    "SELECT 'staging_events' AS table_name, count(*) AS row_count FROM log_events UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog"
+    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE NOT ({bad})" for t, q, bad in _STAR_RULES)
+)
+STRICT_STAR_ETL_SQL = _staged_sql(
+    f"SELECT *, sum(rejected) OVER () = 0 AS stored FROM (SELECT 'staging_events' AS table_name, count(*) AS rejected FROM ({loads.QUARANTINE_BAD_LOG_LINES_SQL})"
+    + f"\nUNION ALL SELECT 'staging_songs', count(*) FROM ({loads.QUARANTINE_BAD_SONG_FILES_SQL})"
+    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE {bad}" for t, q, bad in _STAR_RULES)
+    + ")"
+)
 RESUME_ETL_AFTER_STOP_SQL = RUN_STAR_ETL_SQL
 
 RESET_STAR_TABLES_SQL = """
@@ -406,8 +454,6 @@ SELECT * FROM (VALUES ('staging_events', 18, CAST(0 AS BIGINT)), ('staging_songs
 
 
 def _incremental_sql() -> str:
-    from encore.plans import loads
-
     return f"""
 SELECT log_file, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded, count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected
 FROM (SELECT l.log_file, q.reason FROM log_lines l LEFT JOIN ({loads.QUARANTINE_BAD_LOG_LINES_SQL}) q

@@ -119,12 +119,16 @@ class Warehouse:
             return
         if mode != "overwrite":
             raise ValueError(f"unknown mode {mode!r}")
+        self.point_at(spec, self.stage(df, spec))
+
+    def stage(self, df: DataFrame, spec: TableSpec) -> str:
+        """Write rows with the table's layout into a new folder, for ``point_at``;
+        the table itself does not change."""
         folder = self._version_folder(spec.name)
         staged = f"{spec.name}__staged_{uuid.uuid4().hex[:8]}"
         self._writer(df, spec).option("path", folder).saveAsTable(self.qualified(staged))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staged)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
+        return folder
 
     def new_folder(self, table: str) -> str:
         """A fresh version folder for ``table``, for writers that lay out

@@ -14,15 +14,15 @@ def _counts(df):
 def test_overwrite_repeats_and_append_doubles(spark, sf0001):
     wh = etl.fresh_warehouse(spark, "t_modes")
     lines, files = tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001)
-    first = _counts(etl.run_star_etl(wh, lines, files, null_rows="quarantine"))
+    first = _counts(etl.run_star_etl(wh, lines, files))
     from encore.sources import raw_json
 
     quarantined = sorted(map(tuple, wh.read(etl.LOG_QUARANTINE_TABLE).collect()))
     assert quarantined == sorted(map(tuple, raw_json.quarantine_log_lines(lines).collect()))
     assert wh.read(etl.SONG_QUARANTINE_TABLE).count() == raw_json.quarantine_song_files(files).count()
-    again = _counts(etl.run_star_etl(wh, lines, files, null_rows="quarantine"))
+    again = _counts(etl.run_star_etl(wh, lines, files))
     assert first == again and all(v > 0 for v in first.values())
-    doubled = _counts(etl.run_star_etl(wh, lines, files, mode="append", null_rows="quarantine"))
+    doubled = _counts(etl.run_star_etl(wh, lines, files, mode="append"))
     assert doubled == {k: 2 * v for k, v in first.items()}
     ids = [r.songplay_id for r in wh.read("fact_songplay").orderBy("songplay_id").collect()]
     assert ids == list(range(len(ids)))
@@ -30,11 +30,25 @@ def test_overwrite_repeats_and_append_doubles(spark, sf0001):
 
 def test_restart_equals_one_run(spark, sf0001):
     lines, files = tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001)
-    whole = _counts(etl.run_star_etl(etl.fresh_warehouse(spark, "t_whole"), lines, files, null_rows="quarantine"))
+    whole = _counts(etl.run_star_etl(etl.fresh_warehouse(spark, "t_whole"), lines, files))
     wh = etl.fresh_warehouse(spark, "t_resume")
     for stop in (1, 2, 1):
-        etl.run_star_etl(wh, lines, files, run_id="r", max_steps=stop, null_rows="quarantine")
-    assert _counts(etl.run_star_etl(wh, lines, files, run_id="r", null_rows="quarantine")) == whole
+        etl.run_star_etl(wh, lines, files, run_id="r", max_steps=stop)
+    assert _counts(etl.run_star_etl(wh, lines, files, run_id="r")) == whole
+
+
+def test_rejected_or_failed_runs_change_no_table(spark, sf0001):
+    wh = etl.fresh_warehouse(spark, "t_atomic")
+    lines, files = tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001)
+    before = _counts(etl.run_star_etl(wh, lines, files))
+    quarantined = wh.read(etl.STAR_QUARANTINE_TABLE).count()
+    with pytest.raises(etl.RejectedRows):
+        etl.run_star_etl(wh, lines.limit(500), files, strict=True)
+    with pytest.raises(Exception, match="stop"):
+        etl.run_star_etl(wh, lines.limit(50), files.withColumn("body", F.raise_error(F.lit("stop")).cast("string")))
+    assert _counts(wh.row_counts()) == before
+    assert _counts(etl.run_star_etl(wh, lines, files)) == before
+    assert wh.read(etl.STAR_QUARANTINE_TABLE).count() == quarantined
 
 
 def test_failed_overwrite_keeps_previous_rows(spark, sf0001):
@@ -51,7 +65,7 @@ def test_failed_overwrite_keeps_previous_rows(spark, sf0001):
 
 def test_reset_is_idempotent(spark, sf0001):
     wh = etl.fresh_warehouse(spark, "t_reset")
-    etl.run_star_etl(wh, tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001), max_steps=3, null_rows="quarantine")
+    etl.run_star_etl(wh, tables.log_lines(spark, sf0001), tables.song_files(spark, sf0001), max_steps=3)
     once = sorted(map(tuple, etl.reset_star_tables(wh).collect()))
     twice = sorted(map(tuple, etl.reset_star_tables(wh).collect()))
     assert once == twice and all(r[2] == 0 for r in once) and len(once) == 7
