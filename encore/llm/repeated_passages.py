@@ -6,11 +6,13 @@ at minimisers stay: in every run of ``_REACH`` word positions the one whose next
 that share a passage of ``MIN_WORDS`` words keep the same suffix in it, with at
 least ``_PREFIX`` shared words ahead.
 
-The suffixes are range-partitioned, which spreads a very frequent beginning over
-several tasks, and sorted twice: by the words that follow, and by those before.  So
+The suffixes stand in two orders: by the words that follow, and by those before.  So
 each one lies next to the suffixes that agree with it furthest to the right and to
-the left.  Neighbours from different texts are compared word by word along the whole
-alignment, and every common run of at least ``MIN_WORDS`` words is reported.
+the left.  Both orders are range-partitioned by their whole sort key, which spreads a
+very frequent beginning over several tasks and keeps neighbours together; those on two
+sides of a partition's edge are brought together afterwards.  Neighbours from different
+texts are compared word by word along the whole alignment, and every common run of at
+least ``MIN_WORDS`` words is reported.
 """
 
 from __future__ import annotations
@@ -66,6 +68,7 @@ def _context(hashes: np.ndarray, places: np.ndarray, step: int, low: np.ndarray,
 
 
 def _suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each kept suffix once for either order; the last bit of ``prefix`` tells which."""
     for part in parts:
         for row, hashes, first in _word_hashes(part.column(0)):
             at = _minimisers(hashes, first)
@@ -73,42 +76,66 @@ def _suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             owner = np.searchsorted(first, at, "right") - 1
             low, high = first[owner], first[owner + 1]
-            columns = (window_hashes(hashes, _PREFIX)[at], _context(hashes, at + _PREFIX, 3, low, high), _context(hashes, at - 3, -3, low, high))
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c.view(np.int64)) for c in columns), part.column(1).take(pa.array(owner + row)), pa.array((at - low).astype(np.int32))],
-                ["prefix", "after", "before", "text_id", "at"],
-            )
+            prefix = window_hashes(hashes, _PREFIX)[at] | np.uint64(1)
+            text_id, place = part.column(1).take(pa.array(owner + row)), pa.array((at - low).astype(np.int32))
+            for order, context in enumerate((_context(hashes, at + _PREFIX, 3, low, high), _context(hashes, at - 3, -3, low, high))):
+                keys = (pa.array(c.view(np.int64)) for c in (prefix ^ np.uint64(order), context))
+                yield pa.RecordBatch.from_arrays([*keys, text_id, place], ["prefix", "context", "text_id", "at"])
+
+
+_NEAR = pa.schema([("x", pa.int64()), ("y", pa.int64()), ("shift", pa.int32()), ("context", pa.int64()), ("at", pa.int32())])
+
+
+def _edge(rows: list[np.ndarray]) -> pa.RecordBatch:
+    prefix, context, text, at = rows
+    return pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(text), pa.nulls(len(at), pa.int32()), pa.array(context), pa.array(at)], schema=_NEAR)
 
 
 def _neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each sorted suffix with the nearest one before it from another text, if
-    they begin alike: (x, y, shift).  A row with a NULL shift is an edge of the
-    partition: x is the prefix, y the text and ``at`` the place."""
-    held: tuple[np.ndarray, ...] | None = None
-    edge = lambda rows, i, last: ([int(rows[0][i])], [int(rows[1][i])], [None], [int(rows[2][i])], [last])
-    schema = pa.schema([("x", pa.int64()), ("y", pa.int64()), ("shift", pa.int32()), ("at", pa.int32()), ("last", pa.bool_())])
+    they begin alike: (x, y, shift), the larger text first.
+
+    Rows with a NULL shift are suffixes whose neighbours may lie beyond the
+    partition's edges: x is the prefix, y the text.  They are those of the first and
+    of the last text, each with the next suffix further inside.
+    """
+    held: list[np.ndarray] | None = None
+    inside = False
     for part in parts:
         if not len(part):
             continue
-        rows = tuple(part.column(c).to_numpy() for c in ("prefix", "text_id", "at"))
-        if held is None:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(edge(rows, 0, False), schema, strict=True)], schema=schema)
-        else:
-            rows = tuple(np.concatenate([h, r]) for h, r in zip(held, rows, strict=True))
-        prefix, text, at = rows
-        new = np.ones(len(prefix), bool)
+        rows = [c.to_numpy() for c in part.columns]
+        if held is not None:
+            rows = [np.concatenate(c) for c in zip(held, rows, strict=True)]
+        prefix, _, text, at = rows
+        new = np.ones(len(at), bool)
         new[1:] = (prefix[1:] != prefix[:-1]) | (text[1:] != text[:-1])
-        before = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)) - 1
-        own = np.flatnonzero((before >= 0) & (prefix[before] == prefix))
-        other = before[own]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(text[own]), pa.array(text[other]), pa.array((at[own] - at[other]).astype(np.int32)), pa.nulls(len(own), pa.int32()), pa.nulls(len(own), pa.bool_())], schema=schema
-        )
-        # The next batch may go on with the same text; then its neighbour is needed too.
-        keep = [i for i in (int(before[-1]), len(text) - 1) if i >= 0]
-        held = tuple(c[keep] for c in rows)
+        # Equal texts lie together; one of them is enough.
+        fresh = new.copy()
+        fresh[1:] |= at[1:] != at[:-1]
+        new = new[fresh]
+        prefix, _, text, at = rows = [c[fresh] for c in rows]
+        starts, run = np.flatnonzero(new), np.cumsum(new) - 1
+        own, other = np.arange(len(at)), starts[run] - 1
+        alike = (other >= 0) & (prefix[own] == prefix[other])
+        own, other = own[alike], other[alike]
+        turned = text[own] < text[other]
+        x, y = np.where(turned, other, own), np.where(turned, own, other)
+        yield pa.RecordBatch.from_arrays([pa.array(text[x]), pa.array(text[y]), pa.array(at[x] - at[y]), pa.nulls(len(x), pa.int64()), pa.nulls(len(x), pa.int32())], schema=_NEAR)
+        if not inside and len(starts) > 1:
+            inside = True
+            yield _edge([c[: starts[1] + 1] for c in rows])
+        # The next batch may go on with the same text.
+        held = [c[max(starts[-1] - 1, 0) :] for c in rows]
     if held is not None:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(edge(held, -1, True), schema, strict=True)], schema=schema)
+        yield _edge(held)
+
+
+def _across(edges: pa.Table) -> pa.Table:
+    """The pairs among the suffixes at the edges of all partitions."""
+    rows = edges.select(["x", "context", "y", "at"]).sort_by([(c, "ascending") for c in ("x", "context", "y", "at")])
+    found = pa.Table.from_batches(_neighbours(iter(rows.combine_chunks().to_batches())), _NEAR)
+    return found.filter(found["shift"].is_valid()).select(["x", "y", "shift"])
 
 
 def _extended(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,22 +191,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     others = [c for c in docs.columns if c.lower() not in ("text", "passages")]
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_id"), "text")
-    suffixes = texts.select("text", "text_id").mapInArrow(_suffixes, "prefix bigint, after bigint, before bigint, text_id bigint, at int")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = suffixes.repartitionByRange(parts, "prefix", "text_id")
-    neighbours = []
-    for context in ("after", "before"):
-        ordered = spread.sortWithinPartitions("prefix", context, "text_id", "at").select("prefix", "text_id", "at")
-        near = ordered.mapInArrow(_neighbours, "x bigint, y bigint, shift int, at int, last boolean")
-        neighbours.append(near.withColumn("part", F.when(F.col("shift").isNull(), F.spark_partition_id())))
-    # The edges of the partitions differ little between the orders; one set is enough.
-    found = stored(neighbours[0].union(neighbours[1].where("shift is not null")).distinct())
-    # Neighbours across the edges of partitions; two rows for each partition.
-    edges = found.where("shift is null").orderBy("part", "last").collect()
-    across = [(b.y, a.y, b.at - a.at) for a, b in zip(edges, edges[1:], strict=False) if a.last and not b.last and a.x == b.x and a.y != b.y]
+    suffixes = texts.select("text", "text_id").mapInArrow(_suffixes, "prefix bigint, context bigint, text_id bigint, at int")
+    order = ("prefix", "context", "text_id")
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order, "at")
+    found = stored(ordered.mapInArrow(_neighbours, "x bigint, y bigint, shift int, context bigint, at int").distinct())
+    # A few rows for each partition.
+    across = _across(found.where("shift is null").toArrow())
     pairs = found.where("shift is not null").select("x", "y", "shift").union(spark.createDataFrame(across, "x bigint, y bigint, shift int"))
-    turned = F.col("x") < F.col("y")
-    pairs = pairs.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"), F.when(turned, -F.col("shift")).otherwise(F.col("shift")).alias("shift"))
     pairs = stored(pairs.groupBy("x", "y").agg(F.collect_set("shift").alias("shifts")))
     involved = pairs.select(F.explode(F.array("x", "y")).alias("text_id")).distinct()
     known = stored(texts.join(involved, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text")))

@@ -67,6 +67,21 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_around_a_frequent_phrase(spark):
+    """Pairs of texts share six words on both sides of a phrase that all texts hold."""
+    phrase, texts = _words(7, 42), []
+    for i in range(600):
+        left, right = _words(10_000 + i // 2, 6), _words(20_000 + i // 2, 6)
+        texts.append((i, " ".join(_words(30_000 + i, 12) + left + phrase + right + _words(40_000 + i, 12))))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        found = repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {i: [(12, 66)] for i in range(600)}
+
+
 def test_line_dedup_drops_common_lines_everywhere(spark, nothing):
     rows = [(i, f"Unique {i}\n  Shared LINE\t\n\nlast {i % 2}", "k", 1) for i in range(4)] + [(9, None, "k", 1), (10, "", "k", 1), (11, "shared line", "k", 1)]
     found = {r.doc_id: r for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS), min_docs=4).collect()}
