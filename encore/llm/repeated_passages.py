@@ -92,8 +92,8 @@ def _edge(rows: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sorted suffix with the nearest one before it from another text, if
-    they begin alike: (x, y, shift), the larger text first.
+    """Each sorted suffix with the nearest ones from another text before and after
+    it, if they begin alike: (x, y, shift), the larger text first.
 
     Rows with a NULL shift are suffixes whose neighbours may lie beyond the
     partition's edges: x is the prefix, y the text.  They are those of the first and
@@ -116,7 +116,7 @@ def _neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = new[fresh]
         prefix, _, text, at = rows = [c[fresh] for c in rows]
         starts, run = np.flatnonzero(new), np.cumsum(new) - 1
-        own, other = np.arange(len(at)), starts[run] - 1
+        own, other = np.tile(np.arange(len(at)), 2), np.concatenate([starts[run] - 1, np.append(starts[1:], -1)[run]])
         alike = (other >= 0) & (prefix[own] == prefix[other])
         own, other = own[alike], other[alike]
         turned = text[own] < text[other]

@@ -82,6 +82,21 @@ def test_repeated_passages_around_a_frequent_phrase(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {i: [(12, 66)] for i in range(600)}
 
 
+def test_repeated_passages_finds_every_occurrence(spark):
+    """A passage stands ten times in one text and once in another, for 20 such pairs."""
+    texts, expected = [], {}
+    for i in range(20):
+        passage, often, low = _words(i, 60), [], []
+        for j in range(10):
+            often += _words(1000 + 10 * i + j, 9)
+            low.append(len(often))
+            often += passage
+        texts += [(2 * i, " ".join(often)), (2 * i + 1, " ".join(_words(5000 + i, 30) + passage + _words(6000 + i, 30)))]
+        expected |= {2 * i: [(n, n + 60) for n in low], 2 * i + 1: [(30, 90)]}
+    found = repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == expected
+
+
 def test_line_dedup_drops_common_lines_everywhere(spark, nothing):
     rows = [(i, f"Unique {i}\n  Shared LINE\t\n\nlast {i % 2}", "k", 1) for i in range(4)] + [(9, None, "k", 1), (10, "", "k", 1), (11, "shared line", "k", 1)]
     found = {r.doc_id: r for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS), min_docs=4).collect()}
