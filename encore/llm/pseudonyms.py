@@ -127,10 +127,9 @@ def _account(value: str, key: bytes) -> str | None:
     """International bank account numbers: the digits after the check digits change."""
     flat = value.replace(" ", "")
     if not 15 <= len(flat) <= 34 or _mod97(flat[4:] + flat[:4]) != 1:
-        # The last part may be the next word of the text.
-        value, space, word = value.rpartition(" ")
-        shorter = _account(value, key) if space else None
-        return None if shorter is None else f"{shorter} {word}"
+        # The last part may be the next word of the text; then the result is shorter.
+        value, space, _ = value.rpartition(" ")
+        return _account(value, key) if space else None
     digits = re.sub(r"\D", "", flat[4:])
     n = len(digits)
     body = _refill(flat[4:], f"{permute(int(digits), 10**n, key, f'account{n}'):0{n}d}") if n else flat[4:]
@@ -176,21 +175,27 @@ def _finder() -> re.Pattern:
 
 
 _FIND = _finder()
-#: What any value contains: a digit run or a mail address.  Most texts lack both.
-_HINT = re.compile(r"\d\d|@")
+#: What any value contains: a digit run, digits around a dot, or an ``@``.  Most texts lack all.
+_HINT = re.compile(r"\d\d|\d\.\d|@", re.ASCII)
 
 
 def pseudonymize(text: str, key: bytes) -> tuple[str, int]:
     """The text with all valid values replaced, and their number."""
-    changed = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal changed
+    out, done, changed = [], 0, 0
+    match = _FIND.search(text)
+    while match:
+        start, end = match.span()
         value = KINDS[match.lastgroup][1](match[0], key)
-        changed += value is not None
-        return match[0] if value is None else value
-
-    return _FIND.sub(new, text), changed
+        if value is None:
+            # Another value may start inside.
+            end = start + 1
+        else:
+            if match.lastgroup == "account":  # keeps its length; what follows is searched too
+                end = start + len(value)
+            out += [text[done:start], value]
+            done, changed = end, changed + 1
+        match = _FIND.search(text, end)
+    return "".join([*out, text[done:]]), changed
 
 
 def pseudonymize_documents(docs: DataFrame, key: bytes) -> DataFrame:

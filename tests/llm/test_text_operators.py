@@ -145,6 +145,20 @@ def test_pseudonyms_stay_valid_and_linked(spark):
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymize_documents(docs, key).collect()} == {1: None, 2: "", 3: new}
 
 
+def test_pseudonyms_miss_no_value(spark):
+    """Values of one-digit parts, and values inside or behind what looks like another
+    kind.  All numbers are made up or public examples."""
+    key, card = b"test", "4111 1111 1111 1111"
+    new_card, new_account = (pseudonyms.pseudonymize(v, key)[0] for v in (card, "AT61 1904 3002 3457 3201"))
+    assert new_card != card
+    texts = ["ask 8.8.8.8 first", "ask 8.8.8.8 first, 10 times", f"NR12 {card}", f"1234 {card}", f"AT61 1904 3002 3457 3201 {card}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymize_documents(docs, key).collect()}
+    assert found[0][1] == 1 and found[0][0] != texts[0] and found[1] == (found[0][0] + ", 10 times", 1)
+    assert found[2] == (f"NR12 {new_card}", 1) and found[3] == (f"1234 {new_card}", 1)
+    assert found[4] == (f"{new_account} {new_card}", 2)
+
+
 def test_tokenization_equals_the_library_and_decodes(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
