@@ -12,7 +12,8 @@ each other, in blocks of bounded size that send on one link for two components.
 steps turn links into components.
 
 With 28 bands of 4 minima a pair at exactly 0.75 similarity shares a bucket with
-probability 0.99998, a pair at 0.9 with one short of it by 1e-13.
+probability 0.99998, a pair at 0.9 with one short of it by 1e-13.  The signatures
+discard two in a million pairs at 0.75, so the whole search finds at least 0.99997.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ SHINGLE = 5
 #: In hundredths, so that the comparison is exact.
 SIMILAR = 75
 BANDS, ROWS = 28, 4
-#: Share of equal minima below which a pair is discarded: 3.6 standard deviations
+#: Share of equal minima below which a pair is discarded: 4.9 standard deviations
 #: under the expected share of a pair at the limit.
-LIKELY = 0.60
+LIKELY = 0.55
 _BLOCK = 512
 
 _random = np.random.default_rng(7)

@@ -52,6 +52,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_with_unusually_few_equal_minima(spark):
+    """Pairs at exactly 0.75 similarity, with 56 to 60 % of their minima equal."""
+    rows = []
+    for seed in (171, 9634, 15269):
+        text = _words(seed, 39)
+        rows += [(2 * seed, " ".join(text)), (2 * seed + 1, " ".join([*text[:19], "changed", *text[20:]]))]
+    found = near_duplicates.with_smallest_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "x long, y long")
     found = {r.node: r.component for r in near_duplicates.components(links).collect()}
