@@ -7,9 +7,10 @@ that are one word longer.  The parts of an interval are the same phrase with one
 word behind.  Counts of all indexes are added up, which gives each phrase's extensions
 and parts their totals, too.
 
-Only runs of words that may be part of a frequent phrase are indexed: all neighbouring
-pairs in them must be frequent.  Pairs are looked up in a bitmap of fixed size.  A
-wrong mark costs some work and never changes a result, so the bitmap need not grow.
+Only words that may be part of a frequent phrase are indexed: a frequent phrase has
+frequent words, pairs and triples only.  These are counted first, each level among
+those whose parts are frequent, and looked up in bitmaps of fixed size.  A wrong mark
+costs some work and never changes a result, so the bitmaps need not grow.
 """
 
 from __future__ import annotations
@@ -102,19 +103,27 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """The hash of every word with the one before it; the first has none."""
-    found = np.zeros(len(hashes), np.uint64)
-    found[1:] = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
-    return found
+def _windows(hashes: np.ndarray, follows: np.ndarray, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the hash of the words up to each place, and whether they
+    stand in one piece and all shorter parts are marked.  Yields one more than there
+    are ``bitmaps``."""
+    window, possible = hashes, np.ones(len(hashes), bool)
+    for bitmap in bitmaps:
+        yield window, possible
+        marked = possible & _marked(bitmap, window)
+        possible = follows & marked
+        possible[1:] &= marked[:-1]
+        window = np.append(np.zeros(1, np.uint64), mix(window[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]))
+    yield window, possible
 
 
 class PhraseIndex:
     """An FM-index over runs of words: the last column of the sorted suffixes, and the
     step from each row to the row of the suffix that starts one word earlier."""
 
-    def __init__(self, numbers: np.ndarray, begins: np.ndarray):
-        """``numbers`` are word numbers from 0; ``begins`` marks each run's first word.
+    def __init__(self, numbers: np.ndarray, begins: np.ndarray, deep: np.ndarray):
+        """``numbers`` are word numbers from 0; ``begins`` marks each run's first word,
+        ``deep`` the words that may start a frequent phrase of three words or more.
 
         Every run ends in a mark of its own that sorts before all words, so no phrase
         reaches over an end."""
@@ -130,6 +139,7 @@ class PhraseIndex:
         self.later = np.argsort(before, kind="stable")
         self.first = before[self.later] - n_runs
         self.starts = np.cumsum(text >= n_runs)[self.suffixes] - 1
+        self.deep = deep[self.starts]
 
     @staticmethod
     def _sort(text: np.ndarray) -> np.ndarray:
@@ -155,6 +165,8 @@ class PhraseIndex:
         for length in range(2, longest + 1):
             rest = interval[self.later]
             inside = (self.first >= 0) & (rest >= 0)
+            if length > 2:
+                inside &= self.deep
             new = np.ones(len(inside), bool)
             new[1:] = (self.first[1:] != self.first[:-1]) | (rest[1:] != rest[:-1]) | (inside[1:] != inside[:-1])
             starts = np.flatnonzero(new)
@@ -164,26 +176,28 @@ class PhraseIndex:
             yield length, self.starts[starts[real]], counts[real]
 
 
-def _count_phrases(bitmap: np.ndarray, longest: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(bitmaps: list[np.ndarray], longest: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, n) of every index of a task."""
     held, n_held, names = [], 0, {}
 
     def index() -> Iterator[pa.RecordBatch]:
-        hashes, begins = (np.concatenate(column) for column in zip(*held, strict=True))
+        hashes, begins, deep = (np.concatenate(column) for column in zip(*held, strict=True))
         known, numbers = np.unique(hashes, return_inverse=True)
         known = [names[h] for h in known.tolist()]
-        for length, at, counts in PhraseIndex(numbers, begins).phrases(longest):
+        for length, at, counts in PhraseIndex(numbers, begins, deep).phrases(longest):
             found = [[known[i] for i in numbers[at + k].tolist()] for k in range(length)]
             phrases = [" ".join(w[1] for w in phrase) for phrase in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array([w[0] for w in found[0]], pa.string()), pa.array(phrases, pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
 
     for part in parts:
         for data, starts, ends, hashes, rows, follows in _tokens(part):
-            linked = follows & _marked(bitmap, _pairs(hashes))
+            _, (pairs, linked), (triples, deep) = _windows(hashes, follows, bitmaps[:2])
+            linked &= _marked(bitmaps[1], pairs)
+            deep = np.append((deep & _marked(bitmaps[2], triples))[2:], [False, False])[: len(hashes)]
             used = np.flatnonzero(linked | np.append(linked[1:], False))
             if not len(used):
                 continue
-            held.append((hashes[used], ~linked[used]))
+            held.append((hashes[used], ~linked[used], deep[used]))
             n_held += len(used)
             some, at = np.unique(hashes[used], return_index=True)
             at = used[at]
@@ -203,20 +217,20 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     counts = texts.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     vocabulary = stored(counts.where((F.col("n") >= min_count) | F.col("word").isNull()))
-    frequent = _bitmap(vocabulary.where("word is not null").select("word", "lang").mapInArrow(_word_marks, "hash bigint"))
-    shared_words = docs.sparkSession.sparkContext.broadcast(frequent)
+    context = docs.sparkSession.sparkContext
+    shared = [context.broadcast(_bitmap(vocabulary.where("word is not null").select("word", "lang").mapInArrow(_word_marks, "hash bigint")))]
 
-    def count_pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for _, _, _, hashes, _, follows in _tokens(part):
-                known = _marked(shared_words.value, hashes)
-                follows[1:] &= known[1:] & known[:-1]
-                pairs, n = np.unique(_pairs(hashes)[follows], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["hash", "n"])
-
-    pairs = texts.mapInArrow(count_pairs, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    shared_pairs = docs.sparkSession.sparkContext.broadcast(_bitmap(pairs.select("hash")))
-    found = texts.mapInArrow(lambda parts: _count_phrases(shared_pairs.value, longest, parts), "lang string, phrase string, n bigint")
+                *_, (window, possible) = _windows(hashes, follows, [b.value for b in shared])
+                found, n = np.unique(window[possible], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    for _ in ("pairs", "triples"):
+        counts = texts.mapInArrow(count_windows, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+        shared.append(context.broadcast(_bitmap(counts.where(F.col("n") >= min_count).select("hash"))))
+    found = texts.mapInArrow(lambda parts: _count_phrases([b.value for b in shared], longest, parts), "lang string, phrase string, n bigint")
     return stored(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)), vocabulary
 
 
