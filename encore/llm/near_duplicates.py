@@ -37,7 +37,8 @@ BANDS, ROWS = 28, 4
 #: Share of equal minima below which a pair is discarded: 4.9 standard deviations
 #: under the expected share of a pair at the limit.
 LIKELY = 0.55
-_BLOCK = 512
+#: Members of a block that is compared in one go, and their shingles.
+_BLOCK, _BLOCK_SHINGLES = 512, 1 << 19
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,17 +102,21 @@ def _likely(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (x, y, text_x, text_y) whose full sets are similar enough."""
+    """Pairs (x, y) whose full sets are similar enough, from rows (x, y, text of y) in
+    which each x comes first, as a row of its own."""
+    center, own = None, np.empty(0, np.uint64)
     for part in parts:
-        for low in range(0, len(part), 256):
-            rows = part.slice(low, 256)
-            left, right = ([s for _, sets in _shingle_sets(rows.column(c)) for s in sets] for c in (2, 3))
-            keep = []
-            for i, (a, b) in enumerate(zip(left, right, strict=True)):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                if 100 * both >= SIMILAR * (len(a) + len(b) - both):
+        x, y, keep = part.column(0).to_pylist(), part.column(1).to_pylist(), []
+        for row, sets in _shingle_sets(part.column(2)):
+            for i, found in enumerate(sets, row):
+                if x[i] == y[i]:
+                    center, own = x[i], found
+                    continue
+                assert x[i] == center
+                both = len(np.intersect1d(own, found, assume_unique=True))
+                if 100 * both >= SIMILAR * (len(own) + len(found) - both):
                     keep.append(i)
-            yield rows.select(["x", "y"]).take(pa.array(keep, pa.int64()))
+        yield part.select(["x", "y"]).take(pa.array(keep, pa.int64()))
 
 
 def _outside(component: np.ndarray) -> np.ndarray:
@@ -146,26 +151,22 @@ def _undecided(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _joined(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Confirmed links between different components of a block's members
+def _joined(members: pa.Table) -> pa.Table:
+    """Confirmed links (x, y) between different components of one block's members
     (component, node, text); one link for two components is enough."""
-    for part in parts:
-        links = []
-        for members in part.column(0):
-            members = members.values
-            component, node = (members.field(i).to_numpy().copy() for i in range(2))
-            sets = [s for _, sets in _shingle_sets(members.field(2)) for s in sets]
-            sizes = np.array([len(s) for s in sets])
-            hashes, cuts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            for i in _outside(component):
-                if (component == component[i]).all():
-                    break
-                both = np.add.reduceat(np.isin(hashes, sets[i]).astype(np.int64), cuts)
-                for j in np.flatnonzero(100 * both >= SIMILAR * (sizes + sizes[i] - both)):
-                    if component[j] != component[i]:
-                        links.append((int(node[i]), int(node[j])))
-                        component[component == component[j]] = component[i]
-        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["x", "y"])
+    component, node = (members.column(c).to_numpy().copy() for c in ("component", "node"))
+    sets, links = [s for _, sets in _shingle_sets(members.column("text")) for s in sets], []
+    sizes = np.array([len(s) for s in sets])
+    hashes, cuts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    for i in _outside(component):
+        if (component == component[i]).all():
+            break
+        both = np.add.reduceat(np.isin(hashes, sets[i]).astype(np.int64), cuts)
+        for j in np.flatnonzero(100 * both >= SIMILAR * (sizes + sizes[i] - both)):
+            if component[j] != component[i]:
+                links.append((int(node[i]), int(node[j])))
+                component[component == component[j]] = component[i]
+    return pa.table([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["x", "y"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -228,7 +229,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pairs.select("x", "y", *(f"{c}_{side}" for c in columns for side in ("x", "y")))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        return stored(with_both(pairs, texts, "text").mapInArrow(_confirmed, "x bigint, y bigint"))
+        """Each center's text goes along once for every ``_BLOCK`` of its members."""
+        pairs = stored(pairs)
+        centers = pairs.groupBy("x").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("parts"))
+        members = pairs.join(centers, "x").select("x", F.pmod(F.xxhash64("y"), F.col("parts")).cast("int").alias("part"), "y")
+        own = centers.select("x", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("x").alias("y"))
+        rows = members.union(own).join(texts.withColumnRenamed("node", "y"), "y")
+        rows = rows.repartition("x", "part").sortWithinPartitions("x", "part", F.col("x") != F.col("y"))
+        return stored(rows.select("x", "y", "text").mapInArrow(_confirmed, "x bigint, y bigint"))
 
     stars = members.where("node != center").select(F.col("center").alias("x"), F.col("node").alias("y")).distinct()
     links = confirm(with_both(stars, nodes, "size", "signature").mapInArrow(_likely, "x bigint, y bigint"))
@@ -236,17 +244,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Buckets that still hold several components, the center aside: it has been
     # compared with all other members.
-    joined = members.where("node != center").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").join(nodes, "node")
+    joined = members.where("node != center").join(nodes.select("node", "size"), "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_ = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).where("low < high")
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
+    rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").drop("size").join(nodes, "node")
     rest = rest.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = ["bucket", "a", "b"]
     rest = rest.groupBy("bucket", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
     rest = rest.agg(F.collect_list(F.struct("component", "node", "size", "signature")).alias("members"))
     rest = rest.mapInArrow(_undecided, "bucket bigint, a int, b int, node bigint, component bigint").join(texts, "node")
-    rest = rest.groupBy(*block).agg(F.collect_list(F.struct("component", "node", "text")).alias("members"))
-    more = stored(rest.select("members").mapInArrow(_joined, "x bigint, y bigint"))
+    more = stored(rest.groupBy(*block).applyInArrow(_joined, "x bigint, y bigint"))
     if not more.isEmpty():
         groups = components(links.union(more))
     found = sketches.join(groups, "node", "left")

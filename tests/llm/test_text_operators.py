@@ -248,15 +248,17 @@ def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     examples = [(i, i % 2, np.sort(rng.choice(40, 6, replace=False)), rng.integers(1, 4, 6)) for i in range(500)]
     index = toxicity.build_index(np.arange(40, dtype=np.uint64), rng.uniform(0.5, 3, 40), examples)
-    vectors = {}
-    for i, _, terms, counts in examples:
-        vectors[i] = np.zeros(40)
-        vectors[i][terms] = index.vector(terms, counts)
-    for _, _, terms, counts in examples[:50]:
-        query = np.zeros(40)
-        query[terms] = index.vector(terms, counts)
-        _, scores = index.nearest(terms, query[terms], 10)
-        assert np.allclose(scores, sorted((float(v @ query) for v in vectors.values()), reverse=True)[:10])
+    rows = np.repeat(np.arange(500), 6)
+    terms, counts = (np.concatenate([e[k] for e in examples]) for k in (2, 3))
+    vectors = np.zeros((500, 40))
+    vectors[rows, terms] = index.vectors(500, rows, terms, counts)
+    cosines = vectors @ vectors.T
+    place = {int(i): at for at, i in enumerate(index.ids)}
+    for own in (None, np.array([place[i] for i in range(500)])):
+        if own is not None:
+            np.fill_diagonal(cosines, 0)
+        for row, (best, scores) in zip(cosines, index.nearest(500, rows, terms, counts, 10, own), strict=True):
+            assert np.allclose(scores, np.sort(row)[::-1][:10]) and np.allclose(row[index.ids[best]], scores)
 
 
 def test_text_key_follows_the_content(spark):
