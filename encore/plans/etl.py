@@ -1,10 +1,10 @@
 """The load-and-build job and the table-maintenance jobs around it.
 
 ``run_star_etl`` loads both raw sources, builds the five star tables from them,
-and publishes all seven tables at the end, so a failed run changes none.  Each
-table records the run that built its new rows, so a stopped run started again
-with the same run id skips finished steps: the result equals one uninterrupted
-run.
+and publishes all seven tables and the quarantine by one small write at the end, so a
+failed or stopped run changes none.  Finished steps are recorded next to the tables: a
+run started again with the same run id, also by a new process, skips them, and the
+result equals one uninterrupted run.
 
 Other jobs: resetting the seven tables, loading log files incrementally
 (each file once, however often it is offered), exporting the fact partitioned
@@ -14,13 +14,9 @@ by play date, and merging the latest listener profile into a user table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.types import StructType
 
 from encore.functions.time import epoch_ms_to_timestamp
 from encore.operators import constraints, star
@@ -28,16 +24,14 @@ from encore.plans import loads
 from encore.schemas import ALL_TABLES, SPECS
 from encore.session import fresh_location
 from encore.sources import raw_json, tables
+from encore.sources.publications import Publications
 from encore.sources.warehouse import Warehouse
 
 STEPS = ("staging_events", "staging_songs", "fact_songplay", "dim_user", "dim_song", "dim_artist", "dim_time")
-# Table property naming the run that last completed the table's step.
-COMPLETED_RUN_PROPERTY = "etl.completed_run"
-# Table property naming the run that last built new rows, and their folders.
-BUILT_PROPERTY = "etl.built"
 LOG_QUARANTINE_TABLE = "quarantine_log_lines"
 SONG_QUARANTINE_TABLE = "quarantine_song_files"
 LOADED_FILES_TABLE = "loaded_log_files"
+LOADED_SONGS_TABLE = "loaded_song_files"
 STAR_QUARANTINE_TABLE = "quarantine_star_rows"
 
 
@@ -49,45 +43,43 @@ class RejectedRows(ValueError):
         self.counts = counts
 
 
-def _mark(wh: Warehouse, step: str, name: str, value: str) -> None:
-    wh.spark.sql(f"ALTER TABLE {wh.qualified(step)} SET TBLPROPERTIES ('{name}' = '{value}')")
-
-
-def _split_write(wh: Warehouse, step: str, rows: DataFrame, accepted: Column, quarantine: Callable[[DataFrame], DataFrame]) -> tuple[str, str]:
-    """Write ``rows`` once, split by ``accepted``, and the rejected ones again as
-    quarantine rows.  Returns the folders of both.
-
-    The written folder cuts the lineage, so neither the raw JSON is parsed nor
-    the fact joined a second time.
-    """
-    folder = wh.new_folder(step)
-    rows.withColumn("_status", F.when(accepted, "valid").otherwise("rejected")).write.partitionBy("_status").parquet(folder)
-    quarantine(_read_split(wh, folder, rows.schema, "rejected")).write.parquet(f"{folder}-rejected")
-    return folder, f"{folder}-rejected"
+def load_files(stored: Publications, lines: DataFrame | None = None, files: DataFrame | None = None) -> list[str]:
+    """Parse log lines or song files once and write them to new folders: the staging
+    rows, the rejected records, and a record of all files with their rows."""
+    if lines is not None:
+        step, parsed, key, place = "staging_events", raw_json.parse_log_lines(lines), "log_file", ["log_file", "line_no"]
+    else:
+        step, parsed, key, place = "staging_songs", raw_json.parse_song_files(files), "path", ["path"]
+    valid, rejected = stored.write_split(step, parsed, F.col("reason").isNull())
+    schema = parsed.select(*place, "reason").schema
+    bad = stored.spark.read.schema(schema).parquet(rejected)
+    good = stored.spark.read.schema(parsed.select(key).schema).parquet(valid)
+    ones = good.select(key, F.lit(1).alias("ok")).unionByName(bad.select(key, F.lit(0).alias("ok")))
+    counts = ones.groupBy(key).agg(F.sum("ok").cast("bigint").alias("rows_loaded"), F.sum(1 - F.col("ok")).cast("bigint").alias("rows_rejected"))
+    return [valid, stored.write(f"{step}_rejected", bad), stored.write(f"{step}_files", counts)]
 
 
-def _read_split(wh: Warehouse, folder: str, schema: StructType, status: str) -> DataFrame:
-    stored = wh.spark.read.schema(StructType([*schema.fields]).add("_status", "string")).parquet(folder)
-    return stored.where(F.col("_status") == status).drop("_status")
+def split_star_rows(stored: Publications, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of a star table that keep its NOT NULL rules and widths, and the others as
+    quarantine rows (table_name, row).  Written once, so the rows are not built twice."""
+    valid, rejected = stored.write_split(table, rows, constraints.keeps_rules(rows, SPECS[table]))
+    bad = stored.spark.read.schema(rows.schema).parquet(rejected)
+    as_text = bad.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
+    return stored.spark.read.schema(rows.schema).parquet(valid), as_text
 
 
 def _build(wh: Warehouse, step: str, log_lines: DataFrame, song_files: DataFrame, built: dict[str, list[str]], mode: str) -> list[str]:
     """Build one table's new rows in a folder of their own.  Returns the folders
     of the rows and of the rejected ones; no stored table changes."""
-    if step == "staging_events":
-        parsed, columns = raw_json.parse_log_lines(log_lines), ["log_file", "line_no", "reason"]
-    elif step == "staging_songs":
-        parsed, columns = raw_json.parse_song_files(song_files), ["path", "reason"]
-    else:
-        parsed = None
-    if parsed is not None:
-        folder, rejected = _split_write(wh, step, parsed, F.col("reason").isNull(), lambda bad: bad.select(*columns))
-        return [f"{folder}/_status=valid", rejected]
+    stored = wh.publications
+    if step in ("staging_events", "staging_songs"):
+        folder, *others = load_files(stored, log_lines) if step == "staging_events" else load_files(stored, files=song_files)
+        if mode == "append":
+            folder = wh.stage(wh.read(step).unionByName(wh.spark.read.schema(SPECS[step].ddl()).parquet(folder)), SPECS[step])
+        return [folder, *others]
 
     def staged(name: str) -> DataFrame:
-        schema = T._parse_datatype_string(SPECS[name].ddl())
-        new = _read_split(wh, built[name][0].removesuffix("/_status=valid"), schema, "valid")
-        return wh.read(name).unionByName(new) if mode == "append" else new
+        return wh.spark.read.schema(SPECS[name].ddl()).parquet(built[name][0])
 
     if step in ("dim_song", "dim_artist"):
         rows = getattr(star, step)(staged("staging_songs"), check=False)
@@ -97,13 +89,12 @@ def _build(wh: Warehouse, step: str, log_lines: DataFrame, song_files: DataFrame
         rows = star.dim_time(staged("staging_events"))
     else:
         rows = star.fact_rows(staged("staging_events"), staged("staging_songs"))
-    as_text = lambda bad: bad.select(F.lit(step).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
-    folder, rejected = _split_write(wh, step, rows, constraints.keeps_rules(rows, SPECS[step]), as_text)
-    valid = _read_split(wh, folder, rows.schema, "valid")
+    valid, bad = split_star_rows(stored, step, rows)
+    rejected = stored.write(STAR_QUARANTINE_TABLE, bad)
     if step == "fact_songplay":
         last = wh.read(step).agg(F.max("songplay_id")).first()[0] if mode == "append" else None
         valid = star.number_fact_rows(valid, 0 if last is None else last + 1)
-    return [wh.stage(valid, SPECS[step]), rejected]
+    return [wh.stage(wh.read(step).unionByName(valid) if mode == "append" else valid, SPECS[step]), rejected]
 
 
 def run_star_etl(
@@ -125,43 +116,36 @@ def run_star_etl(
     width rule, go to quarantine tables; with ``strict`` they raise
     ``RejectedRows`` instead and nothing is stored.  ``mode`` is ``overwrite``
     (repeatable) or ``append`` (a rerun adds the rows again, and songplay_id
-    continues from the stored maximum).  ``run_id`` names the run for restarts:
+    continues from the stored maximum; this writes the old rows again, so that all
+    tables still change at once).  ``run_id`` names the run for restarts:
     a later call with the same one goes on where the first stopped.
     ``max_steps`` builds at most that many further tables and returns.
     """
     run_id = run_id or uuid.uuid4().hex
     wh.create_tables(ALL_TABLES)
-    properties = {step: wh.properties(step) for step in STEPS}
-    waiting = [step for step in STEPS if properties[step].get(COMPLETED_RUN_PROPERTY) != run_id]
-    built = {}
-    for step in STEPS:
-        owner, *folders = properties[step].get(BUILT_PROPERTY, "").split("|")
-        if owner == run_id:
-            built[step] = folders
-    missing = [step for step in waiting if step not in built]
+    wh.follow()
+    stored = wh.publications
+    if stored.current().run == run_id:
+        return wh.row_counts(ALL_TABLES)
+    built = stored.steps(run_id)
+    missing = [step for step in STEPS if step not in built]
     for step in missing[:max_steps]:
         built[step] = _build(wh, step, log_lines, song_files, built, mode)
-        _mark(wh, step, BUILT_PROPERTY, "|".join([run_id, *built[step]]))
+        stored.note_step(run_id, step, built[step])
     if max_steps is not None and len(missing) > max_steps:
         return wh.row_counts(ALL_TABLES)
-    rejected = {step: wh.spark.read.parquet(built[step][1]) for step in STEPS}
     if strict:
-        counts = {step: rows.count() for step, rows in rejected.items()}
+        counts = {step: wh.spark.read.parquet(built[step][1]).count() for step in STEPS}
         if any(counts.values()):
             raise RejectedRows(counts)
-    if len(waiting) == len(STEPS):
-        wh.write_plain(rejected["staging_events"], LOG_QUARANTINE_TABLE, mode)
-        wh.write_plain(rejected["staging_songs"], SONG_QUARANTINE_TABLE, mode)
-        wh.write_plain(reduce(DataFrame.unionByName, [rejected[step] for step in STEPS[2:]]), STAR_QUARANTINE_TABLE, mode)
-    for step in waiting:
-        if mode == "append":
-            spec = SPECS[step]
-            root, _, split = built[step][0].partition("/_status=")
-            schema = T._parse_datatype_string(spec.ddl())
-            wh.write(_read_split(wh, root, schema, split) if split else wh.spark.read.schema(schema).parquet(root), spec, "append")
-        else:
-            wh.point_at(step, built[step][0])
-        _mark(wh, step, COMPLETED_RUN_PROPERTY, run_id)
+    folders = {step: [built[step][0]] for step in STEPS}
+    beside = {LOG_QUARANTINE_TABLE: built[STEPS[0]][1:2], SONG_QUARANTINE_TABLE: built[STEPS[1]][1:2], STAR_QUARANTINE_TABLE: [built[step][1] for step in STEPS[2:]]}
+    beside |= {LOADED_FILES_TABLE: built[STEPS[0]][2:], LOADED_SONGS_TABLE: built[STEPS[1]][2:]}
+    for table, parts in beside.items():
+        before = stored.current().folders.get(table, []) if mode == "append" else []
+        folders[table] = [*stored.paths(before), *parts]
+    stored.publish(folders, run_id, wh.buckets)
+    wh.follow()
     return wh.row_counts(ALL_TABLES)
 
 
@@ -239,28 +223,17 @@ def offer_log_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the complete log files in ``lines`` that were not loaded before.
 
     Files already in the loaded-files record are skipped (an anti-join on
-    ``log_file``), so offering a file again adds nothing.  Valid lines are
-    appended to staging_events, invalid ones to the quarantine table, and the
-    per-file counts to the record.  Returns the record.
+    ``log_file``), so offering a file again adds nothing.  One publication adds the
+    valid lines to staging_events, invalid ones to the quarantine table, and the
+    per-file counts to the record, which is returned.
     """
-    wh.create_table(SPECS["staging_events"])
-    if wh.exists(LOADED_FILES_TABLE):
-        lines = lines.join(wh.read(LOADED_FILES_TABLE).select("log_file"), "log_file", "left_anti")
-    # Parse once: the split write feeds staging, quarantine and the record.
-    parsed = raw_json.parse_log_lines(lines)
-    folder = wh.new_folder("incoming_log_lines")
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    parsed.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parsed.schema.fields) + ", `_status` string"
-    stored = wh.spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    counts = stored.groupBy("log_file").agg(
-        F.count(F.when(F.col("_status") == "valid", F.lit(1))).alias("rows_loaded"),
-        F.count(F.when(F.col("_status") == "rejected", F.lit(1))).alias("rows_rejected"),
-    )
-    wh.write(stored.where(F.col("_status") == "valid").select(*SPECS["staging_events"].column_names), SPECS["staging_events"], mode="append")
-    wh.write_plain(stored.where(F.col("_status") == "rejected").select("log_file", "line_no", "reason"), LOG_QUARANTINE_TABLE, "append")
-    wh.write_plain(counts, LOADED_FILES_TABLE, mode="append")
-    return wh.read(LOADED_FILES_TABLE)
+    stored = wh.publications
+    now = stored.current(look_again=True).folders
+    if now.get(LOADED_FILES_TABLE):
+        lines = lines.join(stored.read(LOADED_FILES_TABLE).select("log_file"), "log_file", "left_anti")
+    added = zip(("staging_events", LOG_QUARANTINE_TABLE, LOADED_FILES_TABLE), load_files(stored, lines), strict=True)
+    stored.publish({table: [*stored.paths(now.get(table, [])), folder] for table, folder in added})
+    return stored.read(LOADED_FILES_TABLE)
 
 
 def incremental_log_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,7 +396,7 @@ def _broken(required: str, texts: str) -> str:
     return " OR ".join([f"{c} IS NULL" for c in required.split()] + [f"coalesce(strlen({c}) > 256, false)" for c in texts.split()])
 
 
-_STAR_RULES = (
+STAR_RULES = (
     ("fact_songplay", star.FACT_ROWS_SQL, _broken("start_time user_id level session_id", "level song_id artist_id session_id location user_agent")),
     ("dim_user", star.DIM_USER_SQL, _broken("user_id level", "first_name last_name level") + " OR coalesce(strlen(gender) > 1, false)"),
     ("dim_song", star.DIM_SONG_SQL, _broken("song_id title artist_id", "song_id title artist_id")),
@@ -438,12 +411,12 @@ def _staged_sql(select: str) -> str:
 
 RUN_STAR_ETL_SQL = _staged_sql(
     "SELECT 'staging_events' AS table_name, count(*) AS row_count FROM log_events UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog"
-    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE NOT ({bad})" for t, q, bad in _STAR_RULES)
+    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE NOT ({bad})" for t, q, bad in STAR_RULES)
 )
 STRICT_STAR_ETL_SQL = _staged_sql(
     f"SELECT *, sum(rejected) OVER () = 0 AS stored FROM (SELECT 'staging_events' AS table_name, count(*) AS rejected FROM ({loads.QUARANTINE_BAD_LOG_LINES_SQL})"
     + f"\nUNION ALL SELECT 'staging_songs', count(*) FROM ({loads.QUARANTINE_BAD_SONG_FILES_SQL})"
-    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE {bad}" for t, q, bad in _STAR_RULES)
+    + "".join(f"\nUNION ALL SELECT '{t}', count(*) FROM ({q}) WHERE {bad}" for t, q, bad in STAR_RULES)
     + ")"
 )
 RESUME_ETL_AFTER_STOP_SQL = RUN_STAR_ETL_SQL

@@ -23,7 +23,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators import constraints
 from encore.schemas import ALL_TABLES, SPECS, TableSpec
+from encore.sources.publications import Publications
 
 
 # Table properties that record the declared layout; Spark can declare a sort
@@ -36,7 +38,10 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.publications = Publications(spark, self.location)
+        self.followed = 0  # the publication that the catalog shows
+        # Stored buckets must be read as they were written, also by a later session.
+        self.buckets = buckets or self.publications.current().buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # names and folders ------------------------------------------------------
 
@@ -83,6 +88,8 @@ class Warehouse:
         """Drop and recreate the tables empty; running it twice equals once."""
         self.drop_tables(specs)
         self.create_tables(specs)
+        for spec in specs:
+            self._republish(spec.name, None)
 
     # reads and writes -------------------------------------------------------
 
@@ -91,6 +98,9 @@ class Warehouse:
         return {r.key: r.value for r in rows}
 
     def read(self, table: str) -> DataFrame:
+        now = self.publications.current()
+        if now.folders.get(table) and now.version != self.followed:
+            return self.publications.read(table)
         return self.spark.table(self.qualified(table))
 
     def _arrange(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,17 +119,30 @@ class Warehouse:
                 w = w.sortBy(spec.sort_key)
         return w
 
-    def write(self, df: DataFrame, spec: TableSpec | str, mode: str = "overwrite") -> None:
+    def _republish(self, table: str, folder: str | None) -> None:
+        """Keep what later processes find in step with a write to one table."""
+        now = self.publications.current()
+        if table in now.folders:
+            self.publications.publish({table: [folder] if folder else []})
+            self.followed += self.followed == now.version
+
+    def write(self, df: DataFrame, spec: TableSpec | str, mode: str = "overwrite", widths: bool = False) -> None:
         """Store ``df`` as the table's rows (``overwrite``) or add them
-        (``append``), with the table's layout."""
+        (``append``), with the table's layout.
+
+        A NULL in a NOT NULL column, or with ``widths`` a text beyond its column's
+        width, fails the write, and the table keeps its rows."""
         spec = SPECS[spec] if isinstance(spec, str) else spec
         self.create_table(spec)
+        df = constraints.enforce(df, spec, widths)
         if mode == "append":
             self._writer(df, spec).mode("append").saveAsTable(self.qualified(spec.name))
             return
         if mode != "overwrite":
             raise ValueError(f"unknown mode {mode!r}")
-        self.point_at(spec, self.stage(df, spec))
+        folder = self.stage(df, spec)
+        self._republish(spec.name, folder)
+        self.point_at(spec, folder)
 
     def stage(self, df: DataFrame, spec: TableSpec) -> str:
         """Write rows with the table's layout into a new folder, for ``point_at``;
@@ -143,6 +166,29 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(spec.name)}")
 
+    def follow(self) -> None:
+        """Point the catalog at the published folders of all tables; tables that grew by
+        several folders are first written as one, with their layout.  Repeating it
+        changes nothing, so a stop in between is mended by the next call."""
+        self.create_tables()
+        for table, folders in self.publications.current().folders.items():
+            if not folders:
+                continue
+            if len(folders) > 1:
+                rows = self.publications.read(table)
+                folders = [self.stage(rows, SPECS[table]) if table in SPECS else self.publications.write(table, rows)]
+                self.publications.publish({table: folders})
+                folders = self.publications.current().folders[table]
+            (folder,) = self.publications.paths(folders)
+            if table in SPECS:
+                self.point_at(table, folder)
+            elif self.exists(table):
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{folder}'")
+                self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+            else:
+                self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{folder}'")
+        self.followed = self.publications.current().version
+
     def write_plain(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Store an auxiliary table (quarantine, progress records) with no
         declared spec or layout."""

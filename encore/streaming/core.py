@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.sets import rows_without
 from encore.schemas import STAGING_EVENTS
 
 LATE_DATA = "3 days"
@@ -55,6 +56,32 @@ def keyed_sink(path: str):
     return write
 
 
+def stored_batches(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """The rows that all micro-batches (or those ``before`` one) have written."""
+    try:
+        rows = spark.read.schema(_with_batch(spark, schema)).parquet(path)
+    except AnalysisException as e:
+        # No batch has written yet; any other failure is the caller's to see.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return (rows if before is None else rows.where(F.col("_batch") < before)).drop("_batch")
+
+
+def new_rows_sink(path: str, part: str):
+    """A ``foreachBatch`` writer that adds each distinct row once, however late a repeat
+    comes.  Equal rows share ``part``, so only earlier rows with the batch's values of it
+    are compared.  A batch replayed after a restart replaces what it had written."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.distinct()
+        known = stored_batches(batch.sparkSession, path, batch.schema, before=batch_id)
+        known = known.join(batch.select(part).distinct(), part, "left_semi").select(*batch.columns)
+        rows_without(batch, known).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+
+    return write
+
+
 def keyed_result(spark: SparkSession, path: str, schema: T.StructType | str, keys: list[str], deletes: bool = False) -> DataFrame:
     """The current result of a keyed sink: the row of the latest batch for
     each key.  With ``deletes``, rows carry a ``deleted`` flag and a key whose

@@ -1,10 +1,10 @@
 """The streaming jobs.  Each has a transformation of a stream and a runner
 that processes a landing folder to completion and returns the final result.
 
-Exact distinct counts per window are not a built-in streaming aggregate, so
-the per-window listener sets live in ``applyInPandasWithState`` state keyed by
-window; state expires when the watermark passes the window's end (late rows
-beyond the watermark can no longer change it).
+Counts per window are kept as partial results: every micro-batch stores its own counts,
+and reading adds them up.  So a row counts however late it comes, and no state grows
+with the listeners of a window.  Only sessions and level changes, which depend on the
+order of one listener's events, keep state and a watermark.
 """
 
 from __future__ import annotations
@@ -17,21 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from encore.functions.time import epoch_ms_to_timestamp, epoch_second_start
-from encore.operators.star import FACT_COLUMNS, cut_song_strings
+from encore.functions.time import epoch_ms_to_timestamp
+from encore.operators.star import FACT_COLUMNS, match_plays
 from encore.operators.topk import top_k_per_group
 from encore.schemas import STAGING_EVENTS
 from encore.sources import raw_json
 from encore.streaming.core import (
     LATE_DATA,
+    LOG_EVENTS_DDL,
     LOG_LINES_DDL,
     event_time,
     keyed_result,
     keyed_sink,
-    ntz_from_instant,
+    new_rows_sink,
     read_event_stream,
     read_stream,
     run_available,
+    stored_batches,
 )
 
 MINUTE_MS, HOUR_MS = 60_000, 3_600_000
@@ -39,86 +41,50 @@ MINUTE_MS, HOUR_MS = 60_000, 3_600_000
 FILES_PER_TRIGGER = 4
 
 
-def _windowed_users(events: DataFrame, width_ms: int, paid: bool) -> DataFrame:
-    """Rows tagged with their window start (epoch ms) and event time."""
-    return events.select(
-        (F.floor(F.col("ts") / width_ms) * width_ms).cast("bigint").alias("window_ms"),
-        F.col("userId").cast("bigint").alias("user_id"),
-        (F.col("level") == "paid").alias("paid") if paid else F.lit(False).alias("paid"),
-        event_time("ts").alias("event_time"),
-    )
+_LISTENER_DDL = "window_ms bigint, user_id bigint, plays bigint, paid boolean"
 
 
-def _window_state_fn(width_ms: int):
-    """Per window: play count and the sets of listeners and paying listeners,
-    emitted on every update; the state is dropped once the watermark passes
-    the window end."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_ms = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
-        plays, users, paid = (state.get if state.exists else (0, [], []))
-        users, paid = set(users or []), set(paid or [])
-        for b in batches:
-            plays += len(b)
-            users.update(int(u) for u in b["user_id"].dropna())
-            paid.update(int(u) for u in b.loc[b["paid"].astype(bool), "user_id"].dropna())
-        state.update((plays, sorted(users), sorted(paid)))
-        state.setTimeoutTimestamp(window_ms + width_ms)
-        yield pd.DataFrame({"window_ms": [window_ms], "plays": [plays], "listeners": [len(users)], "paid_users": [len(paid)]})
-
-    return fn
+def _count_listeners(width_ms: int, path: str):
+    """Stores a micro-batch's rows per window and listener."""
+    write = keyed_sink(path)
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        window = (F.floor(F.col("ts") / width_ms) * width_ms).cast("bigint").alias("window_ms")
+        counts = batch.groupBy(window, F.col("userId").cast("bigint").alias("user_id"))
+        write(counts.agg(F.count(F.lit(1)).alias("plays"), F.coalesce(F.bool_or(F.col("level") == "paid"), F.lit(False)).alias("paid")), batch_id)
 
-_STATE_DDL = "plays long, users array<bigint>, paid array<bigint>"
-_OUT_DDL = "window_ms long, plays long, listeners long, paid_users long"
+    return count
 
 
-def windowed_listeners(events: DataFrame, width_ms: int, paid: bool = False) -> DataFrame:
-    rows = _windowed_users(events, width_ms, paid).withWatermark("event_time", LATE_DATA)
-    return rows.groupBy("window_ms").applyInPandasWithState(
-        _window_state_fn(width_ms), _OUT_DDL, _STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout
+def windowed_listeners(spark: SparkSession, path: str) -> DataFrame:
+    """``window_ms, plays, listeners, paid_users`` of all micro-batches so far."""
+    per_user = stored_batches(spark, path, _LISTENER_DDL).groupBy("window_ms", "user_id").agg(F.sum("plays").alias("plays"), F.bool_or("paid").alias("paid"))
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("window_ms").agg(
+        F.sum("plays").alias("plays"), F.count_if(known).alias("listeners"), F.count_if(known & F.col("paid")).alias("paid_users")
     )
 
 
 # plays per minute -------------------------------------------------------------
 
 
-def plays_per_minute(events: DataFrame) -> DataFrame:
-    plays = events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
-    return windowed_listeners(plays, MINUTE_MS)
-
-
 def run_plays_per_minute(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    stream = plays_per_minute(read_event_stream(spark, landing, FILES_PER_TRIGGER))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
-    res = keyed_result(spark, f"{out}/result", _OUT_DDL, ["window_ms"])
-    return res.select(
-        epoch_ms_to_timestamp("window_ms").alias("window_start"),
-        epoch_ms_to_timestamp(F.col("window_ms") + MINUTE_MS).alias("window_end"),
-        "plays",
-        "listeners",
+    plays = read_event_stream(spark, landing, FILES_PER_TRIGGER).where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
+    run_available(plays.writeStream.foreachBatch(_count_listeners(MINUTE_MS, f"{out}/result")), f"{out}/checkpoint")
+    start = F.col("window_ms")
+    return windowed_listeners(spark, f"{out}/result").select(
+        epoch_ms_to_timestamp(start).alias("window_start"), epoch_ms_to_timestamp(start + MINUTE_MS).alias("window_end"), "plays", "listeners"
     )
 
 
 # active users per hour ----------------------------------------------------------
 
 
-def active_users_hourly(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    return windowed_listeners(rows, HOUR_MS, paid=True)
-
-
 def run_active_users_hourly(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    stream = active_users_hourly(read_event_stream(spark, landing, FILES_PER_TRIGGER))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
-    res = keyed_result(spark, f"{out}/result", _OUT_DDL, ["window_ms"])
-    return res.select(
-        epoch_ms_to_timestamp("window_ms").alias("hour_start"),
-        F.col("listeners").alias("active_users"),
-        "paid_users",
+    rows = read_event_stream(spark, landing, FILES_PER_TRIGGER).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    run_available(rows.writeStream.foreachBatch(_count_listeners(HOUR_MS, f"{out}/result")), f"{out}/checkpoint")
+    return windowed_listeners(spark, f"{out}/result").select(
+        epoch_ms_to_timestamp("window_ms").alias("hour_start"), F.col("listeners").alias("active_users"), "paid_users"
     )
 
 
@@ -127,18 +93,18 @@ def run_active_users_hourly(spark: SparkSession, landing: str, out: str) -> Data
 _SONG_HOUR_DDL = "hour_start timestamp_ntz, song string, artist string, plays long"
 
 
-def song_plays_hourly(events: DataFrame) -> DataFrame:
-    rows = events.where(
+def run_top_songs_hourly(spark: SparkSession, landing: str, out: str, k: int = 5) -> DataFrame:
+    plays = read_event_stream(spark, landing, FILES_PER_TRIGGER).where(
         (F.col("page") == "NextSong") & F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
-    ).withColumn("event_time", event_time("ts"))
-    counts = rows.withWatermark("event_time", LATE_DATA).groupBy(F.window("event_time", "1 hour"), "song", "artist").count()
-    return counts.select(ntz_from_instant(F.col("window.start")).alias("hour_start"), "song", "artist", F.col("count").alias("plays"))
+    )
+    write, keys = keyed_sink(f"{out}/result"), ["hour_start", "song", "artist"]
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = epoch_ms_to_timestamp(F.floor(F.col("ts") / HOUR_MS) * HOUR_MS).alias("hour_start")
+        write(batch.groupBy(hour, "song", "artist").agg(F.count(F.lit(1)).alias("plays")), batch_id)
 
-def run_top_songs_hourly(spark: SparkSession, landing: str, out: str, k: int = 5) -> DataFrame:
-    stream = song_plays_hourly(read_event_stream(spark, landing, FILES_PER_TRIGGER))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
-    counts = keyed_result(spark, f"{out}/result", _SONG_HOUR_DDL, ["hour_start", "song", "artist"])
+    run_available(plays.writeStream.foreachBatch(count), f"{out}/checkpoint")
+    counts = stored_batches(spark, f"{out}/result", _SONG_HOUR_DDL).groupBy(*keys).agg(F.sum("plays").alias("plays"))
     ranked = top_k_per_group(counts, ["hour_start"], [F.col("plays").desc(), F.col("song"), F.col("artist")], k)
     return ranked.select("hour_start", "rank", "song", "artist", "plays")
 
@@ -148,61 +114,22 @@ def run_top_songs_hourly(spark: SparkSession, landing: str, out: str, k: int = 5
 LOG_EVENT_COLUMNS = STAGING_EVENTS.column_names + ["log_file"]
 
 
-def _delivery_ms() -> F.Column:
-    """Start of the delivery date in the log file name, in epoch ms."""
-    day = F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})", 1))
-    return F.unix_date(day).cast("bigint") * F.lit(86_400_000)
-
-
-def dedup_events(events: DataFrame) -> DataFrame:
-    """Each distinct record once.  Repeats are recognised while their event
-    time is within the three-day watermark delay.  A row without ``ts`` takes
-    its delivery date as event time: it is never behind the watermark, and
-    its repeats (identical rows, same file) share it."""
-    rows = events.select(*LOG_EVENT_COLUMNS, event_time(F.coalesce(F.col("ts"), _delivery_ms(), F.lit(0))).alias("event_time"))
-    return rows.withWatermark("event_time", LATE_DATA).dropDuplicatesWithinWatermark(LOG_EVENT_COLUMNS).drop("event_time")
-
-
 def run_dedup_events(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    stream = dedup_events(read_event_stream(spark, landing, FILES_PER_TRIGGER))
-    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/result"), f"{out}/checkpoint")
-    from encore.streaming.core import LOG_EVENTS_DDL
-
-    return spark.read.schema(LOG_EVENTS_DDL).parquet(f"{out}/result").select(*LOG_EVENT_COLUMNS)
+    """Each distinct record once; repeats of a record come with the same log file."""
+    stream = read_event_stream(spark, landing, FILES_PER_TRIGGER).select(*LOG_EVENT_COLUMNS)
+    run_available(stream.writeStream.foreachBatch(new_rows_sink(f"{out}/result", "log_file")), f"{out}/checkpoint")
+    return stored_batches(spark, f"{out}/result", LOG_EVENTS_DDL).select(*LOG_EVENT_COLUMNS)
 
 
 # facts from the stream ----------------------------------------------------------
 
 
-def stream_facts(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Stream-static join of plays to song records, then facts de-duplicated
-    over the eight fact columns while within the watermark delay."""
-    keys = (
-        cut_song_strings(songs.select("title", "artist_name", "song_id", "artist_id"))
-        .where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
-        .distinct()
-    )
-    plays = events.where(F.col("ts").isNotNull()).select(
-        epoch_second_start("ts").alias("start_time"),
-        F.col("userId").cast("bigint").alias("user_id"),
-        "level",
-        F.col("sessionId").alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-        "song",
-        "artist",
-        event_time("ts").alias("event_time"),
-    )
-    joined = plays.join(keys, (plays["song"] == keys["title"]) & (plays["artist"] == keys["artist_name"]))
-    facts = joined.select(*FACT_COLUMNS, "event_time")
-    return facts.withWatermark("event_time", LATE_DATA).dropDuplicatesWithinWatermark(FACT_COLUMNS).drop("event_time")
-
-
 def run_stream_facts(spark: SparkSession, landing: str, songs: DataFrame, out: str) -> DataFrame:
-    stream = stream_facts(read_event_stream(spark, landing, FILES_PER_TRIGGER), songs)
-    run_available(stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/result"), f"{out}/checkpoint")
+    """Facts of the plays as they arrive, each once; the song records are fixed."""
+    facts = match_plays(read_event_stream(spark, landing, FILES_PER_TRIGGER), songs).select(*FACT_COLUMNS)
+    run_available(facts.writeStream.foreachBatch(new_rows_sink(f"{out}/result", "start_time")), f"{out}/checkpoint")
     ddl = "start_time timestamp_ntz, user_id bigint, level string, song_id string, artist_id string, session_id string, location string, user_agent string"
-    return spark.read.schema(ddl).parquet(f"{out}/result")
+    return stored_batches(spark, f"{out}/result", ddl)
 
 
 # log ingestion with restart -----------------------------------------------------
@@ -248,8 +175,6 @@ def ingest_log_lines(spark: SparkSession, landing: str, out: str, files_per_trig
 
 
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
-    from encore.streaming.core import LOG_EVENTS_DDL
-
     staging = spark.read.schema(LOG_EVENTS_DDL + ", line_no int, _batch long").parquet(f"{out}/staging_events")
     quarantine = spark.read.schema("log_file string, line_no int, reason string, _batch long").parquet(f"{out}/quarantine")
     loaded = staging.groupBy("log_file").agg(F.count(F.lit(1)).alias("rows_loaded"))

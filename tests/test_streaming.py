@@ -60,3 +60,27 @@ def test_ingest_resumes_exactly_once(spark, sf0001):
     jobs.ingest_log_lines(spark, landing, out2)
     assert resumed == sorted(map(tuple, jobs.ingest_counts(spark, out2).collect()))
     assert sum(r[1] + r[2] for r in resumed) == lines.count()
+
+
+def test_rows_four_days_late_count_in_every_result(spark):
+    """One listener's play, then five days of other plays, then a play of the first hour
+    and a repeat of the first row.  The rows are made up for the test."""
+    day, columns = 86_400_000, "log_file string, artist string, level string, page string, sessionId string, song string, ts bigint, userId int"
+    first = ("d0", "Ana", "free", "NextSong", "1", "Blue", 1000, 1)
+    late = ("d6", "Ana", "paid", "NextSong", "2", "Blue", 2000, 2)
+    rows = [first, *[(f"d{i}", "Eve", "free", "NextSong", "3", "Red", i * day, 3) for i in range(1, 6)], late]
+    events = spark.createDataFrame(rows, columns)
+    missing = [f for f in jobs.LOG_EVENT_COLUMNS if f not in events.columns]
+    events = events.select("*", *[F.lit(None).cast(t).alias(c) for c, t in spark.createDataFrame([], jobs.LOG_EVENTS_DDL).dtypes if c in missing])
+    landing = fresh_location(spark, "t_late")
+    for i, rows in enumerate([events.where("ts = 1000"), *[events.where(f"log_file = 'd{i}'") for i in range(1, 7)], events.where("ts = 1000")]):
+        rows.coalesce(1).write.parquet(f"{landing}/{i}")
+    songs = spark.createDataFrame([("Blue", "Ana", "SO1", "AR1")], "title string, artist_name string, song_id string, artist_id string")
+    out = lambda: fresh_location(spark, "t_late_out")
+    minute = jobs.run_plays_per_minute(spark, landing, out()).orderBy("window_start").first()
+    assert (minute.plays, minute.listeners) == (3, 2)
+    hour = jobs.run_active_users_hourly(spark, landing, out()).orderBy("hour_start").first()
+    assert (hour.active_users, hour.paid_users) == (2, 1)
+    assert jobs.run_top_songs_hourly(spark, landing, out()).orderBy("hour_start").first().plays == 3
+    assert jobs.run_dedup_events(spark, landing, out()).count() == 7
+    assert sorted(r.user_id for r in jobs.run_stream_facts(spark, landing, songs, out()).collect()) == [1, 2]
