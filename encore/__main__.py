@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import argparse
 
-from encore.plans import activity, approximate, catalog, etl, exploration, graphs, layout, loads, ml, profiling, star_jobs, star_queries
+from encore.plans import activity, approximate, catalog, etl, exploration, graphs, layout, listening, loads, ml, profiling, similarity, star_jobs, star_queries, stored_star
 from encore.session import build_session
 
-_MODULES = (star_jobs, star_queries, activity, catalog, profiling, loads, etl, exploration, layout, approximate, graphs, ml)
+_MODULES = (star_jobs, star_queries, activity, catalog, profiling, loads, etl, exploration, layout, approximate, graphs, ml, listening, similarity, stored_star)
 
 
 def report_jobs() -> dict:
@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(report_jobs()))
     rep.add_argument("--data", required=True)
     rep.add_argument("--output", help="write the rows as Parquet here instead of showing them")
+    stored = sub.add_parser("stored-report", help="answer the four star reports from the tables that etl stored")
+    stored.add_argument("--location", required=True, help="the location given to etl")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -45,6 +47,10 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.log_prefix, args.song_prefix, args.database, args.location, args.mode, args.run_id, args.strict
         ).show(truncate=False)
         return
+    if args.command == "stored-report":
+        root, _, database = args.location.rstrip("/").rpartition("/")
+        stored_star.report_from_stored_star(spark, database, root or "/").show(truncate=False)
+        return
     df = report_jobs()[args.name](spark, args.data)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)

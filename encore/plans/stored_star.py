@@ -130,16 +130,6 @@ def report_from_stored_star_job(spark: SparkSession, source_dir: str) -> DataFra
     return report_from_stored_star(spark, "music", root)
 
 
-def refresh_star_from_new_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliver the raw files in three parts, the second one twice; return the fact."""
-    stored = Publications(spark, fresh_location(spark, "refreshed_star"))
-    lines, files = tables.log_lines(spark, source_dir), tables.song_files(spark, source_dir)
-    late = {key: F.pmod(F.xxhash64(key), F.lit(3)) for key in ("log_file", "path")}
-    for log_part, song_part in ((1, 0), (0, 2), (0, 2), (2, 1)):
-        refresh_star(stored, lines.where(late["log_file"] == log_part), files.where(late["path"] == song_part))
-    return stored.read("fact_songplay")
-
-
 def _report_sql() -> str:
     """The four reports over the rows that the star rules keep."""
     with_tables, rules = [], {t: (q, bad) for t, q, bad in etl.STAR_RULES}

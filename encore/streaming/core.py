@@ -22,14 +22,6 @@ def event_time(ms: str | Column = "ts") -> Column:
     return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
 
 
-def ntz_from_instant(c: Column) -> Column:
-    """The UTC wall time of an instant as ``TIMESTAMP_NTZ``, independent of
-    the session time zone."""
-    from encore.functions.time import epoch_ms_to_timestamp
-
-    return epoch_ms_to_timestamp(F.unix_millis(c))
-
-
 def read_stream(spark: SparkSession, landing: str, ddl: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream of Parquet files under ``landing`` with a declared schema,
     oldest files first, ``files_per_trigger`` files per micro-batch."""
@@ -76,7 +68,8 @@ def new_rows_sink(path: str, part: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.distinct()
         known = stored_batches(batch.sparkSession, path, batch.schema, before=batch_id)
-        known = known.join(batch.select(part).distinct(), part, "left_semi").select(*batch.columns)
+        parts = batch.select(F.col(part).alias("_part")).distinct()
+        known = known.join(parts, known[part].eqNullSafe(parts["_part"]), "left_semi")
         rows_without(batch, known).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
 
     return write
