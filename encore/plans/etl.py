@@ -61,11 +61,14 @@ def load_files(stored: Publications, lines: DataFrame | None = None, files: Data
 
 def split_star_rows(stored: Publications, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of a star table that keep its NOT NULL rules and widths, and the others as
-    quarantine rows (table_name, row).  Written once, so the rows are not built twice."""
-    valid, rejected = stored.write_split(table, rows, constraints.keeps_rules(rows, SPECS[table]))
-    bad = stored.spark.read.schema(rows.schema).parquet(rejected)
-    as_text = bad.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row"))
-    return stored.spark.read.schema(rows.schema).parquet(valid), as_text
+    quarantine rows (table_name, row).  The fact is written first, so that its join runs
+    once; dimensions are cheaper to build twice than to write twice."""
+    keeps = constraints.keeps_rules(rows, SPECS[table])
+    if table == "fact_songplay":
+        good, bad = (stored.spark.read.schema(rows.schema).parquet(part) for part in stored.write_split(table, rows, keeps))
+    else:
+        good, bad = rows.where(keeps), rows.where(~keeps)
+    return good, bad.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row"))
 
 
 def _build(wh: Warehouse, step: str, log_lines: DataFrame, song_files: DataFrame, built: dict[str, list[str]], mode: str) -> list[str]:
@@ -121,7 +124,7 @@ def run_star_etl(
     a later call with the same one goes on where the first stopped.
     ``max_steps`` builds at most that many further tables and returns.
     """
-    run_id = run_id or uuid.uuid4().hex
+    restartable, run_id = run_id is not None, run_id or uuid.uuid4().hex
     wh.create_tables(ALL_TABLES)
     wh.follow()
     stored = wh.publications
@@ -131,7 +134,8 @@ def run_star_etl(
     missing = [step for step in STEPS if step not in built]
     for step in missing[:max_steps]:
         built[step] = _build(wh, step, log_lines, song_files, built, mode)
-        stored.note_step(run_id, step, built[step])
+        if restartable:
+            stored.note_step(run_id, step, built[step])
     if max_steps is not None and len(missing) > max_steps:
         return wh.row_counts(ALL_TABLES)
     if strict:
@@ -144,6 +148,8 @@ def run_star_etl(
     for table, parts in beside.items():
         before = stored.current().folders.get(table, []) if mode == "append" else []
         folders[table] = [*stored.paths(before), *parts]
+        if len(folders[table]) > 1:  # the catalog knows one folder for each table
+            folders[table] = [stored.write(table, wh.spark.read.parquet(*folders[table]).coalesce(1 + len(before)))]
     stored.publish(folders, run_id, wh.buckets)
     wh.follow()
     return wh.row_counts(ALL_TABLES)

@@ -91,8 +91,14 @@ class Publications:
         folder = self.new_folder(table)
         rows.withColumn("_status", F.when(accepted, "valid").otherwise("rejected")).write.partitionBy("_status").parquet(folder)
         both = f"{folder}/_status=valid", f"{folder}/_status=rejected"
-        for part in both:  # a folder without rows must still be readable
-            self.spark.createDataFrame([], rows.schema).coalesce(1).write.mode("append").parquet(part)
+        for part in both:
+            try:
+                self.spark.read.schema(rows.schema).parquet(part)
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                # A folder without rows must still be readable.
+                self.spark.createDataFrame([], rows.schema).coalesce(1).write.parquet(part)
         return both
 
     def read(self, table: str) -> DataFrame:
