@@ -101,6 +101,8 @@ def _date(value: str, key: bytes) -> str | None:
     """Days of 1900 to 2099 as y-m-d, or d-m-y and m-d-y, with ``-``, ``/`` or ``.``.
 
     Where both day first and month first would be valid, the day counts as first.
+    Days of the month above 12 change among themselves, and so do the others: a date
+    has one pseudonym in all notations, and each can be read as the original could.
     """
     parts = re.split(r"\D", value)
     order = ("ymd",) if len(parts[0]) == 4 else ("dmy", "mdy")
@@ -112,11 +114,10 @@ def _date(value: str, key: bytes) -> str | None:
             continue
         if not 0 <= day < _DAYS:
             return None
-        # A date written month first stays one that can only be read so.
         while True:
             day = permute(day, _DAYS, key, "date")
             new = _FIRST_DAY + timedelta(day)
-            if names != "mdy" or new.day > 12:
+            if (new.day > 12) == (at["d"] > 12):
                 break
         text = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
         return re.search(r"\D", value)[0].join(text[n] for n in names)

@@ -4,6 +4,7 @@ texts, names and numbers are made up for the tests."""
 
 import os
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,17 @@ def test_pseudonyms_stay_valid_and_linked(spark):
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymize_documents(docs, key).collect()} == {1: None, 2: "", 3: new}
 
 
+def test_a_date_has_one_pseudonym_in_all_notations():
+    key, seen = b"k" * 32, set()
+    for i in range(0, 73_000, 37):
+        day = date(1900, 1, 1) + timedelta(i)
+        new = date.fromisoformat(pseudonyms.pseudonymize(day.isoformat(), key)[0])
+        seen.add(new)
+        for notation in ["%d.%m.%Y", "%d/%m/%Y"] + ["%m/%d/%Y"] * (day.day > 12):
+            assert pseudonyms.pseudonymize(day.strftime(notation), key)[0] == new.strftime(notation)
+    assert len(seen) == len(range(0, 73_000, 37))
+
+
 def test_pseudonyms_miss_no_value(spark):
     """Values of one-digit parts, and values inside or behind what looks like another
     kind.  All numbers are made up or public examples."""
