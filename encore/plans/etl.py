@@ -33,6 +33,7 @@ SONG_QUARANTINE_TABLE = "quarantine_song_files"
 LOADED_FILES_TABLE = "loaded_log_files"
 LOADED_SONGS_TABLE = "loaded_song_files"
 STAR_QUARANTINE_TABLE = "quarantine_star_rows"
+LATEST_USERS_TABLE = "dim_user_latest"
 
 
 class RejectedRows(ValueError):
@@ -322,7 +323,7 @@ def merge_latest_users(current: DataFrame | None, batch_events: DataFrame) -> Da
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_dim_user_latest(wh: Warehouse, batch_events: DataFrame, table: str = "dim_user_latest") -> DataFrame:
+def upsert_dim_user_latest(wh: Warehouse, batch_events: DataFrame, table: str = LATEST_USERS_TABLE) -> DataFrame:
     current = wh.read(table) if wh.exists(table) else None
     merged = merge_latest_users(current, batch_events)
     wh.write_plain(merged, table, mode="overwrite")

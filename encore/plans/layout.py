@@ -28,6 +28,9 @@ from encore.sources import tables
 from encore.sources.warehouse import LAYOUT_PROPERTY_PREFIX, Warehouse
 
 
+UNCOMPRESSED = "uncompressed"
+
+
 @dataclass(frozen=True)
 class Layout:
     table: str
@@ -35,22 +38,47 @@ class Layout:
     bucket_cols: list[str]
     num_buckets: int | None
     sort_cols: list[str]
-    codec: str
+    codecs: dict[str, str]
+
+    @property
+    def compressed(self) -> list[str]:
+        return [column for column, codec in self.codecs.items() if codec != UNCOMPRESSED]
 
 
 def _parse_cols(text: str) -> list[str]:
     return [c.strip().strip("`") for c in text.strip("[]").split(",") if c.strip()]
 
 
+def column_codecs(rows: DataFrame) -> dict[str, str]:
+    """How the columns of stored Parquet files are compressed, from file footers.
+
+    File names end in the codec, so one footer is read for each kind of ending and no rows
+    are.  Several codecs of one column are joined by ``+``; a table without rows has none.
+    """
+    context = rows.sparkSession.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    kinds = {file.rsplit("/", 1)[-1].partition(".")[2]: file for file in rows.inputFiles()}
+    found: dict[str, set[str]] = {}
+    for file in kinds.values():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            for block in reader.getFooter().getBlocks():
+                for chunk in block.getColumns():
+                    found.setdefault(chunk.getPath().toArray()[0], set()).add(chunk.getCodec().name().lower())
+        finally:
+            reader.close()
+    return {column: "+".join(sorted(codecs)) for column, codecs in found.items()}
+
+
 def table_layout(wh: Warehouse, table: str) -> Layout:
-    """Columns, buckets, sort columns and compression of a stored table, from
-    the catalog (a few metadata rows)."""
+    """Columns, buckets and sort columns of a stored table from the catalog, and
+    the compression of its files."""
     spark = wh.spark
     name = wh.qualified(table)
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     cols = [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]
     buckets = info.get("Num Buckets")
-    codec = spark.conf.get("spark.sql.parquet.compression.codec")
     sort_cols = _parse_cols(info.get("Sort Columns", ""))
     declared_sort = wh.properties(table).get(LAYOUT_PROPERTY_PREFIX + "sort_key", "")
     if not sort_cols and declared_sort:
@@ -61,19 +89,19 @@ def table_layout(wh: Warehouse, table: str) -> Layout:
         bucket_cols=_parse_cols(info.get("Bucket Columns", "")),
         num_buckets=int(buckets) if buckets else None,
         sort_cols=sort_cols,
-        codec=codec,
+        codecs=column_codecs(wh.read(table)),
     )
 
 
 def describe_layout(wh: Warehouse, tables_: list[str]) -> DataFrame:
-    """Per column: type, encoding (the compression codec), distribution-key
-    flag and sort-key position (0 when not a sort key)."""
+    """Per column: type, encoding (the codec of its stored values, NULL without
+    any), distribution-key flag and sort-key position (0 when not a sort key)."""
     rows = []
     for t in tables_:
         lay = table_layout(wh, t)
         for name, dtype in lay.columns:
             pos = lay.sort_cols.index(name) + 1 if name in lay.sort_cols else 0
-            rows.append((t, name, dtype, lay.codec, name in lay.bucket_cols, pos))
+            rows.append((t, name, dtype, lay.codecs.get(name), name in lay.bucket_cols, pos))
     return wh.spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, encoding string, distkey boolean, sortkey int"
     )
@@ -179,7 +207,7 @@ def table_skew_report(wh: Warehouse, tables_: list[str], measure: str = "rows")
                 F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
                 F.lit(1 if lay.bucket_cols else 0).alias("has_dist_key"),
                 F.lit(1 if lay.sort_cols else 0).alias("has_sort_key"),
-                F.lit(0 if lay.codec in ("none", "uncompressed") else 1).alias("has_col_encoding"),
+                F.lit(1 if lay.compressed else 0).alias("has_col_encoding"),
                 ((F.col("_max") - F.col("_min")).cast("double") / F.greatest(F.coalesce(F.col("_min"), F.lit(0)), F.lit(1))).alias("ratio_skew_across_slices"),
                 (F.lit(100.0) * F.col("_n") / all_slices).alias("pct_slices_populated"),
             )
@@ -214,7 +242,7 @@ def table_storage_report(wh: Warehouse, tables_: list[str], capacity: int | None
                 F.lit(lay.sort_cols[0] if lay.sort_cols else None).cast("string").alias("sortkey"),
                 F.lit(len(lay.sort_cols)).alias("n_sortkeys"),
                 F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
-                F.lit("n" if lay.codec in ("none", "uncompressed") else "y").alias("enc"),
+                F.expr(f"decode({len(lay.compressed)}, 0, 'n', 'y')").alias("enc"),
                 F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                 unsorted.cast("bigint").alias("unsorted_rows"),
                 pct_unsorted.alias("pct_unsorted"),

@@ -37,6 +37,7 @@ class Publications:
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location.rstrip("/")
         self._seen: Publication | None = None
+        self.made: list[str] = []  # all folders that this object named, and nobody else can have
 
     def _rows(self, kind: str) -> DataFrame:
         try:
@@ -78,7 +79,8 @@ class Publications:
         return [f"{self.location}/{f}" for f in folders]
 
     def new_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        self.made.append(f"{self.location}/{table}/v-{uuid.uuid4().hex}")
+        return self.made[-1]
 
     def write(self, table: str, rows: DataFrame) -> str:
         """A new folder with ``rows``, sorted by the table's sort key within its files."""

@@ -12,8 +12,8 @@ two tables bucketed on ``start_time`` need no shuffle; a sort key becomes
 ``sortBy`` within buckets, or a range partitioning plus in-partition sort for
 tables with a sort key only, so files hold disjoint, sorted key ranges.
 
-Old version folders are not deleted: the warehouse never removes a folder it
-did not create in the same run.
+Old version folders stay until ``delete_own_old_versions``, which only removes those
+that the same object created; ``old_versions`` lists them all.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def _version_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        return self.publications.new_folder(table)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
@@ -189,6 +189,33 @@ class Warehouse:
                 self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{folder}'")
         self.followed = self.publications.current().version
 
+    # old versions -------------------------------------------------------------
+
+    def old_versions(self) -> list[str]:
+        """The version folders that no table shows any longer, whoever wrote them."""
+        files = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        pattern = files.Path(f"{self.location}/*/v-*")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        shown = [f for folders in self.publications.current().folders.values() for f in folders]
+        if self.spark.catalog.databaseExists(self.database):
+            for table in self.spark.sql(f"SHOW TABLES IN `{self.database}`").where("NOT isTemporary").collect():
+                about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table.tableName)}")
+                shown += [r.data_type for r in about.where("col_name = 'Location'").collect()]
+        # A table may show a part of a version folder.
+        used = {part for f in shown for part in f.split("/") if part.startswith("v-")}
+        return sorted(s.getPath().toString() for s in found if s.getPath().getName() not in used)
+
+    def delete_own_old_versions(self) -> None:
+        """Delete the old versions that were written through this object.  Rows read from
+        them before can no longer be computed, and a run that stopped before its last
+        step can no longer be continued by its id."""
+        old = {folder.rsplit("/", 1)[-1] for folder in self.old_versions()}
+        files = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in self.publications.made:
+            if folder.rsplit("/", 1)[-1] in old:
+                path = files.Path(folder)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def write_plain(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Store an auxiliary table (quarantine, progress records) with no
         declared spec or layout."""
@@ -197,9 +224,9 @@ class Warehouse:
             df.write.mode("append").saveAsTable(self.qualified(table))
             return
         if mode == "append" or not self.exists(table):
-            df.write.format("parquet").option("path", f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}").saveAsTable(self.qualified(table))
+            df.write.format("parquet").option("path", self._version_folder(table)).saveAsTable(self.qualified(table))
             return
-        folder = f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        folder = self._version_folder(table)
         df.write.format("parquet").mode("overwrite").parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")

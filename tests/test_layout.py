@@ -50,6 +50,26 @@ def test_describe_layout_reports_keys(spark, wh):
     assert rows["k"].distkey and rows["v"].sortkey == 1 and rows["k"].sortkey == 0
 
 
+def test_compression_is_that_of_the_files(spark, wh):
+    rows = spark.range(100).select(F.col("id").alias("k"))
+    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    try:
+        for codec, name, flag in (("uncompressed", "plain", "n"), ("gzip", "small", "y")):
+            spark.conf.set("spark.sql.parquet.compression.codec", codec)
+            wh.write(rows, TableSpec(name, (Column("k", "bigint"),)))
+            spark.conf.set("spark.sql.parquet.compression.codec", before)
+            assert layout.describe_layout(wh, [name]).first().encoding == codec
+            assert layout.table_storage_report(wh, [name]).first().enc == flag
+            assert layout.table_skew_report(wh, [name]).first().has_col_encoding == (flag == "y")
+        spark.conf.set("spark.sql.parquet.compression.codec", "uncompressed")
+        wh.write(rows, TableSpec("small", (Column("k", "bigint"),)), mode="append")
+    finally:
+        spark.conf.set("spark.sql.parquet.compression.codec", before)
+    assert layout.describe_layout(wh, ["small"]).first().encoding == "gzip+uncompressed"
+    wh.write(rows.limit(0), TableSpec("nothing", (Column("k", "bigint"),)))
+    assert layout.describe_layout(wh, ["nothing"]).first().encoding is None
+
+
 def test_fact_and_time_join_without_shuffle(spark, sf0001):
     from encore.operators import star
     from encore.plans import etl
