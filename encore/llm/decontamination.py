@@ -63,6 +63,9 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     change = np.ones(len(data) + 1, bool)
     change[1:-1] = kind[1:] != kind[:-1]
     change[bounds] = True
+    # Scripts without spaces: every character from Hiragana to Han is a token.
+    lone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    change[lone] = change[np.minimum(lone + 3, len(data))] = True
     edges = np.flatnonzero(change)
     starts, ends = edges[:-1], edges[1:]
     token = kind[starts] > 0
@@ -105,15 +108,16 @@ def _emit(ids: pa.Array, found: tuple[np.ndarray, ...], keep: np.ndarray, length
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, length: int = 8, literals: int = 4, coverage: float = 0.5, consistency: float = 0.9
+    docs: DataFrame, benchmark: DataFrame, length: int = 8, literals: int = 4, coverage: float = 0.5, consistency: float = 0.9, passage: int = 40
 ) -> DataFrame:
     """Which benchmark items each text of ``docs(text)`` contains.
 
     Returns ``text_key, item_id, coverage, n_slots, consistency`` for each
     distinct text and each item of ``benchmark(item_id, text)`` of whose windows
     of ``length`` tokens at least the share ``coverage`` occurs in the text, with
-    that share of slot values mapped one to one.  Windows need ``literals`` plain
-    words.  Items shorter than a window are too common to identify and match
+    that share of slot values mapped one to one.  Of a long item, ``passage``
+    windows in the item's own order are enough, however small their share.  Windows
+    need ``literals`` plain words.  Items shorter than a window are too common to identify and match
     nothing; so do NULL and empty texts.  Items that share an ``item_id`` count
     as one item.
     """
@@ -165,13 +169,15 @@ def benchmark_matches(
     both = share(values).join(share(backward).select(*place, F.col("share").alias("back")), place)
     agree = both.select(*place, "n_slots", F.least("share", "back").alias("agree"))
     sound = pairs.join(agree, place, "left").where(F.coalesce("agree", F.lit(1.0)) >= consistency)
+    longest = sound.groupBy(*place).agg(F.count_distinct("at").alias("n")).groupBy("text_key", "item_id").agg(F.max("n").alias("longest"))
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
     return (
         sound.groupBy("text_key", "item_id")
         .agg(F.count_distinct("at").alias("hit"), F.coalesce(F.max("n_slots"), F.lit(0)).alias("n_slots"), F.coalesce(F.min("agree"), F.lit(1.0)).alias("consistency"))
+        .join(longest, ["text_key", "item_id"])
         .join(sizes, "item_id")
+        .where((F.col("hit") >= coverage * F.col("windows")) | (F.col("longest") >= passage))
         .select("text_key", "item_id", (F.col("hit") / F.col("windows")).alias("coverage"), "n_slots", "consistency")
-        .where(F.col("coverage") >= coverage)
     )
 
 

@@ -141,6 +141,22 @@ def test_decontamination_checks_slots(spark, nothing):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_decontamination_finds_a_part_of_a_long_item(spark):
+    item, other = _words(31, 300), _words(32, 300)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [other[:100] + item[120:180] + other[100:], other[:100] + item[120:150] + other[100:], item[100:130] + other + item[200:230]]
+    found = decontamination.benchmark_matches(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"), benchmark).collect()
+    assert len(found) == 1 and found[0].coverage == pytest.approx(53 / 293)
+
+
+def test_decontamination_of_text_without_spaces(spark):
+    rng = random.Random(5)
+    item, other = ("".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n)) for n in (40, 400))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, other[:90] + item + other[90:]), (2, other)], "doc_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_pseudonyms_stay_valid_and_linked(spark):
     key = b"test"
     for size in (1, 2, 7, 100, 999):
