@@ -8,8 +8,13 @@ full shingle sets confirm the rest.  Documents with equal sets are one node.
 No bucket of a band is ever expanded into all its pairs.  First every member is
 compared with the bucket's smallest node, which joins a group of copies in one
 step.  Only members that are then still in different components are compared with
-each other, in blocks of bounded size that send on one link for two components.  Alternating large-star and small-star
-steps turn links into components.
+each other, in blocks of bounded size that send on one link for two components.
+Alternating large-star and small-star steps turn links into components.
+
+A bucket of many members mostly holds versions of one text, and each version that has
+changed too much to be linked would meet all others.  So shingles that many members
+have are told from rare ones.  Two sets that are similar enough share a rare shingle,
+or both hold enough common ones; all other pairs are left out.
 
 With 28 bands of 4 minima a pair at exactly 0.75 similarity shares a bucket with
 probability 0.99998, a pair at 0.9 with one short of it by 1e-13.  The signatures
@@ -39,6 +44,9 @@ BANDS, ROWS = 28, 4
 LIKELY = 0.55
 #: Members of a block that is compared in one go, and their shingles.
 _BLOCK, _BLOCK_SHINGLES = 512, 1 << 19
+#: Members beyond which a bucket is searched by rare shingles, and texts beyond which a
+#: shingle is common.
+MANY = 64
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,6 +127,14 @@ def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["x", "y"]).take(pa.array(keep, pa.int64()))
 
 
+def _shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, shingle) from rows (text, node)."""
+    for part in parts:
+        for row, sets in _shingle_sets(part.column(0)):
+            at = pa.array(np.repeat(np.arange(row, row + len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([part.column(1).take(at), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
+
+
 def _outside(component: np.ndarray) -> np.ndarray:
     """All members but those of the largest component: any pair of members from
     two components has one of them."""
@@ -128,15 +144,17 @@ def _outside(component: np.ndarray) -> np.ndarray:
 
 def _undecided(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From blocks (bucket, a, b, members) the members that have a likely partner
-    in another component: (bucket, a, b, node, component)."""
+    in another component: (bucket, a, b, node, component).
+
+    ``common`` is the most that a member can share with any other one."""
     for part in parts:
         rows, nodes, components = [], [], []
         for row, members in enumerate(part.column(3)):
             members = members.values
-            component, node, size = (members.field(i).to_numpy() for i in range(3))
-            signature, chosen = _signatures(members.field(3)), np.zeros(len(node), bool)
+            component, node, size, common = (members.field(i).to_numpy() for i in range(4))
+            signature, chosen = _signatures(members.field(4)), np.zeros(len(node), bool)
             for i in _outside(component):
-                fits = (component != component[i]) & (100 * np.minimum(size, size[i]) >= SIMILAR * np.maximum(size, size[i]))
+                fits = (component != component[i]) & ((100 + SIMILAR) * np.minimum(common, common[i]) >= SIMILAR * (size + size[i]))
                 at = np.flatnonzero(fits)
                 at = at[(signature[at] == signature[i]).mean(axis=1) >= LIKELY]
                 chosen[at] = True
@@ -238,20 +256,54 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = rows.repartition("x", "part").sortWithinPartitions("x", "part", F.col("x") != F.col("y"))
         return stored(rows.select("x", "y", "text").mapInArrow(_confirmed, "x bigint, y bigint"))
 
-    stars = members.where("node != center").select(F.col("center").alias("x"), F.col("node").alias("y")).distinct()
-    links = confirm(with_both(stars, nodes, "size", "signature").mapInArrow(_likely, "x bigint, y bigint"))
-    groups = components(links)
+    def links_of(stars: DataFrame) -> DataFrame:
+        return confirm(with_both(stars.distinct(), nodes, "size", "signature").mapInArrow(_likely, "x bigint, y bigint"))
+
+    # The center has been compared with all other members of its bucket.
+    others_of = members.where("node != center").select("bucket", "node").join(nodes.select("node", "size"), "node")
+
+    def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # Buckets that still hold several components, the center aside: it has been
-    # compared with all other members.
-    joined = members.where("node != center").join(nodes.select("node", "size"), "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = joined.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).where("low < high")
+    def undecided(groups: DataFrame) -> DataFrame:
+        """``bucket, node, size, component, n``: the ``n`` members of each bucket that
+        still holds several components."""
+        rows = with_component(others_of, groups)
+        mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+        return rows.join(mixed.select("bucket", "n"), "bucket")
+
+    links = links_of(members.where("node != center").select(F.col("center").alias("x"), F.col("node").alias("y")))
+    groups = components(links)
+    joined = stored(undecided(groups))
+    crowded = joined.where(F.col("n") > MANY)
+    if crowded.isEmpty():
+        joined = joined.withColumn("common", F.col("size"))
+    else:
+        held = stored(texts.join(crowded.select("node").distinct(), "node").select("text", "node").mapInArrow(_shingles, "node bigint, shingle bigint"))
+        common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY)
+        common = stored(held.join(common.select("shingle"), "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("common")))
+        # The member closest to the common shingles is linked to most versions.
+        typical = crowded.join(common, "node").groupBy("bucket").agg(F.max(F.struct(2 * F.col("common") - F.col("size"), "node")).alias("best"))
+        stars = crowded.join(typical, "bucket").select(F.col("best.node").alias("x"), F.col("node").alias("y")).where("x != y")
+        links = links.union(links_of(stars))
+        groups = components(links)
+        joined = undecided(groups).join(common, "node", "left")
+        joined = joined.withColumn("common", F.when(F.col("n") > MANY, F.coalesce("common", F.lit(0))).otherwise(F.col("size"))).drop("n")
+        # Rare shingles of several components; those of the same nodes count once.
+        rare = with_component(held, groups)
+        who = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"who_{i}") for i in (0, 1)]
+        shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), *who)
+        shared = shared.where((F.col("n") <= MANY) & (F.col("low") < F.col("high"))).groupBy("who_0", "who_1", "n").agg(F.min("shingle").alias("shingle"))
+        rare = rare.join(shared.select("shingle"), "shingle").join(nodes.select("node", "size"), "node")
+        rare = rare.select(F.col("shingle").alias("bucket"), "node", "size", "component", F.col("size").alias("common"))
+        joined = stored(joined.select(*rare.columns).union(rare))
+    open_ = joined.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
-    rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").drop("size").join(nodes, "node")
+    rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").join(nodes.select("node", "signature"), "node")
     rest = rest.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = ["bucket", "a", "b"]
     rest = rest.groupBy("bucket", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
-    rest = rest.agg(F.collect_list(F.struct("component", "node", "size", "signature")).alias("members"))
+    rest = rest.agg(F.collect_list(F.struct("component", "node", "size", "common", "signature")).alias("members"))
     rest = rest.mapInArrow(_undecided, "bucket bigint, a int, b int, node bigint, component bigint").join(texts, "node")
     more = stored(rest.groupBy(*block).applyInArrow(_joined, "x bigint, y bigint"))
     if not more.isEmpty():

@@ -2,10 +2,12 @@
 NULLs, empty texts, repeated rows, empty tables and clashing extra columns.  All
 texts, names and numbers are made up for the tests."""
 
+import itertools
 import os
 import random
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,39 @@ def test_near_duplicates_with_unusually_few_equal_minima(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i, _ in rows}
 
 
+def _versions(count):
+    """Made-up versions of one text, from hardly to widely changed, some with a change in common."""
+    random.seed(5)
+    base = _words(8, 200)
+    for i in range(count):
+        text = list(base)
+        for at in random.sample(range(200), i % 16):
+            text[at] = f"new{i if at % 3 else i % 7}x{at}"
+        yield i, " ".join(text)
+
+
+def test_near_duplicates_among_many_versions_of_a_text(spark):
+    rows = list(_versions(220))
+    found = near_duplicates.with_smallest_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for _, t in rows]
+    smallest = list(range(len(rows)))
+    for i, j in itertools.combinations(smallest[:], 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            low, high = sorted((smallest[i], smallest[j]))
+            smallest = [low if s == high else s for s in smallest]
+    assert len(set(smallest)) > 10
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(smallest))
+
+
+def test_members_with_too_little_in_common_do_not_meet():
+    signature = bytes(near_duplicates.BANDS * near_duplicates.ROWS)
+    members = [{"component": i, "node": i, "size": 100, "common": common, "signature": signature} for i, common in enumerate([90, 86, 85, 40])]
+    kind = pa.struct([("component", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("common", pa.int64()), ("signature", pa.binary())])
+    block = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([0]), pa.array([0]), pa.array([members], pa.list_(kind))], ["bucket", "a", "b", "members"])
+    (found,) = near_duplicates._undecided(iter([block]))
+    assert sorted(found["node"].to_pylist()) == [0, 1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "x long, y long")
     found = {r.node: r.component for r in near_duplicates.components(links).collect()}
