@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import strip_outer_quotes
 from encore.functions.time import epoch_ms_to_timestamp, iso_year, utc_date, week_monday, weekday_number
 from encore.operators.sequence import count_before, with_neighbors
+from encore.operators.sets import distinct_rows, row_key
 from encore.operators.topk import top_k_per_group
 from encore.sources import tables
 
@@ -403,7 +404,7 @@ FROM (SELECT log_file, CAST(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    copies = events.groupBy(*events.columns).agg(F.count(_one()).alias("_n"))
+    copies = events.groupBy("log_file", *row_key(events)).agg(F.count(_one()).alias("_n"))
     agg = copies.groupBy("log_file").agg(F.sum("_n").alias("events"), F.count(_one()).alias("distinct_events"))
     return agg.withColumn("repeated", F.col("events") - F.col("distinct_events"))
 

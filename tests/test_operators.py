@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components, pagerank
 from encore.operators.sequence import count_before, with_neighbors
+from encore.operators.sets import distinct_rows
 from encore.plans import activity, approximate
 from encore.sources import tables
 
@@ -37,6 +38,20 @@ def test_a_busy_listener_is_spread_over_tasks(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_distinct_rows_compare_all_columns(spark):
+    nan = float("nan")
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", "b", nan), ("a", "b", nan), ("a", None, None)]
+    found = distinct_rows(spark.createDataFrame(rows, "x string, y string, z double"), "x")
+    assert sorted(r.x or "" for r in found.collect()) == ["", "a", "a", "a"]
+
+
+@pytest.mark.parametrize("report", ["duplicate_events"])
+def test_reports_do_not_shuffle_whole_events(spark, sf0001, report):
+    plan = getattr(activity, report)(tables.log_events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert keys and not any("firstName" in k for k in keys)
+
+
 def test_count_before_a_moment(spark):
     day = 86_400_000
     events = [(1, 5), (1, day - 1), (1, day), (1, day + 7), (1, day + 8), (2, 3), (3, 1), (4, -day)]
