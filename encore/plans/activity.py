@@ -426,6 +426,8 @@ _TIE_BREAK_SQL = ", ".join(f"{c} NULLS FIRST" for c in TIE_BREAK)
 
 
 def _session_window(df: DataFrame):
+    """The order of a session's rows.  ``df`` may leave out the last tie-breakers, if rows
+    that then tie are equal in all columns that a report looks at."""
     ties = [F.col(c).asc_nulls_first() for c in TIE_BREAK if c in df.columns]
     return Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", *ties)
 
@@ -433,7 +435,7 @@ def _session_window(df: DataFrame):
 def cut_short_plays(events: DataFrame) -> DataFrame:
     """Plays whose next event in the session comes before the song could end
     (one second of slack)."""
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), "userId", "sessionId", "ts", "itemInSession", "page", "length")
     w = _session_window(rows)
     seq = rows.select("userId", "ts", "page", "length", F.lead("ts").over(w).alias("_next"))
     play = _is_play() & F.col("length").isNotNull()
