@@ -40,7 +40,7 @@ def _count_if(cond) -> F.Column:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), "userId", "ts", "level", "page")
     return rows.groupBy(utc_date("ts").alias("day"), "level").agg(
         F.count_distinct("userId").alias("active_users"), _count_if(_is_play()).alias("plays")
     )
