@@ -325,7 +325,7 @@ FROM (SELECT *, CASE WHEN length(userAgent) >= 2 AND starts_with(userAgent, '"')
 
 
 def listeners_by_state(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("userId").isNotNull() & F.col("location").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("location").isNotNull()), "userId", "location", "page")
     with_comma = rows.where(F.instr("location", ",") > 0)
     part = F.trim(F.substring_index("location", ",", -1))
     codes = with_comma.select("userId", "page", F.explode(F.split(part, "-")).alias("state"))
