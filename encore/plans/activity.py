@@ -306,7 +306,7 @@ FROM log_events WHERE ts IS NOT NULL GROUP BY 1"""
 
 
 def user_agent_breakdown(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("userAgent").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userAgent").isNotNull()), "userId", "userAgent", "page")
     agent = strip_outer_quotes("userAgent")
     return rows.groupBy(agent.alias("agent")).agg(
         F.count_distinct("userId").alias("listeners"),
