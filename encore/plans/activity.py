@@ -4,8 +4,8 @@ Conventions shared by the reports:
 
 * Times are epoch milliseconds in UTC; days, hours and weeks are taken from
   ``TIMESTAMP_NTZ`` values, so the session time zone never matters.
-* "Repeated rows once" means a whole-row ``distinct()`` first; Spark runs it as
-  a partial aggregate before the shuffle, so copies collapse map-side.
+* "Repeated rows once" means ``distinct_rows`` first: whole rows are compared by a
+  key, and only the columns that a report needs are shuffled with it.
 * Per-session sequences use windows over (userId, sessionId): a session is a
   bounded run of one listener's activity.  Per-listener sequences use the
   bucketed ``with_neighbors`` operator, because one listener can produce a
@@ -54,7 +54,7 @@ FROM (SELECT DISTINCT * FROM log_events WHERE userId IS NOT NULL AND ts IS NOT N
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per (listener, session); NULL listeners group per session id."""
-    rows = events.where(F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("ts").isNotNull()), "userId", "sessionId", "ts", "itemInSession", "level", "page", "length")
     first = F.struct("ts", "itemInSession", "level")
     agg = rows.groupBy("userId", "sessionId").agg(
         F.min("ts").alias("_lo"),
@@ -89,7 +89,8 @@ def weekly_listening_time(events: DataFrame) -> DataFrame:
     """Seconds of music per listener, ISO week and level."""
     rows = events.where(
         _is_play() & F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("length").isNotNull()
-    ).distinct()
+    )
+    rows = distinct_rows(rows, "userId", "ts", "level", "length")
     t = epoch_ms_to_timestamp("ts")
     return rows.groupBy(
         F.col("userId").cast("bigint").alias("user_id"),
@@ -132,7 +133,7 @@ FROM (SELECT userId, sessionId, isoyear(make_timestamp(min(ts) * 1000)) * 100 +
 
 
 def plays_by_hour_weekday(events: DataFrame) -> DataFrame:
-    rows = events.where(_is_play() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(_is_play() & F.col("ts").isNotNull()), "userId", "ts")
     t = epoch_ms_to_timestamp("ts")
     return rows.groupBy(weekday_number(t).alias("weekday"), F.hour(t).alias("hour")).agg(
         F.count(_one()).alias("plays"), F.count_distinct("userId").alias("listeners")
@@ -148,7 +149,8 @@ FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND ts IS NOT NU
 def top_songs_per_day(events: DataFrame, k: int = 10) -> DataFrame:
     rows = events.where(
         _is_play() & F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
-    ).distinct()
+    )
+    rows = distinct_rows(rows, "ts", "song", "artist")
     counts = rows.groupBy(utc_date("ts").alias("day"), "song", "artist").agg(F.count(_one()).alias("plays"))
     ranked = top_k_per_group(counts, ["day"], [F.col("plays").desc(), F.col("song"), F.col("artist")], k)
     return ranked.select("day", "rank", "song", "artist", "plays")
@@ -163,7 +165,7 @@ SELECT day, CAST(rk AS INT) AS rank, song, artist, plays FROM (
 
 
 def top_artists_by_level(events: DataFrame, k: int = 10) -> DataFrame:
-    rows = events.where(_is_play() & F.col("artist").isNotNull()).distinct()
+    rows = distinct_rows(events.where(_is_play() & F.col("artist").isNotNull()), "userId", "level", "artist")
     counts = rows.groupBy("level", "artist").agg(
         F.count(_one()).alias("plays"), F.count_distinct("userId").alias("listeners")
     )
@@ -182,7 +184,7 @@ WHERE rk <= 10"""
 def paid_conversions(events: DataFrame) -> DataFrame:
     """First free-to-paid move per listener, with the listener's first event
     time and the number of plays before the move."""
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), "userId", "ts", "itemInSession", "level", "page")
     seq = with_neighbors(rows.select("userId", "ts", "itemInSession", "level"), ["userId"], ["ts", "itemInSession"], ["level"])
     conv = (
         seq.where((F.col("level") == "paid") & (F.col("prev_level") == "free"))
@@ -216,7 +218,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     cancels = rows.where((F.col("page") == "Cancellation Confirmation") & F.col("ts").isNotNull())
     first_cancel = cancels.groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("_c"))
     reg = rows.groupBy("userId").agg(F.min("registration").alias("_reg"))
-    plays = rows.where(_is_play() & F.col("ts").isNotNull()).distinct().select("userId", "ts")
+    plays = distinct_rows(rows.where(_is_play() & F.col("ts").isNotNull()), "userId", "ts")
     before = count_before(plays, first_cancel.select("userId", F.col("_c.ts").alias("at")), "plays")
     out = first_cancel.join(reg, "userId", "left").join(before, "userId", "left")
     reg_ms = F.col("_reg")
@@ -342,7 +344,8 @@ FROM (SELECT userId, page, unnest(string_split(trim(split_part(location, ',', -1
 def favorite_song_per_user(events: DataFrame) -> DataFrame:
     rows = events.where(
         _is_play() & F.col("userId").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
-    ).distinct()
+    )
+    rows = distinct_rows(rows, "userId", "ts", "song", "artist")
     per_song = rows.groupBy("userId", "song", "artist").agg(F.count(_one()).alias("plays"), F.max("ts").alias("_last"))
     totals = per_song.groupBy("userId").agg(F.sum("plays").alias("total_plays"))
     order = [F.col("plays").desc(), F.col("_last").desc_nulls_last(), F.col("song"), F.col("artist")]
@@ -363,7 +366,7 @@ WHERE rk = 1"""
 
 
 def session_length_stats(events: DataFrame) -> DataFrame:
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), "userId", "sessionId", "ts", "itemInSession", "level", "page")
     sessions = rows.groupBy("userId", "sessionId").agg(
         F.min(F.struct("ts", "itemInSession", "level")).alias("_first"),
         _count_if(_is_play()).alias("plays"),
@@ -457,9 +460,10 @@ FROM s WHERE page = 'NextSong' AND length IS NOT NULL GROUP BY 1"""
 
 
 def _session_plays(events: DataFrame) -> DataFrame:
-    return events.where(
+    plays = events.where(
         _is_play() & F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
-    ).distinct()
+    )
+    return distinct_rows(plays, "userId", "sessionId", "ts", "itemInSession", "page", "length", "level", "song", "artist")
 
 
 def repeat_plays(events: DataFrame) -> DataFrame:
@@ -584,7 +588,7 @@ def artist_skip_rates(events: DataFrame) -> DataFrame:
     """Per logged artist: plays and plays cut short (the next event of the
     session came before the song could end, with one second of slack), the
     skip signal behind weak recommendations."""
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).distinct()
+    rows = distinct_rows(events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), "userId", "sessionId", "ts", "itemInSession", "page", "length", "level", "song", "artist")
     w = _session_window(rows)
     seq = rows.select("artist", "ts", "page", "length", F.lead("ts").over(w).alias("_next"))
     play = _is_play() & F.col("length").isNotNull() & F.col("artist").isNotNull()

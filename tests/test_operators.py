@@ -45,7 +45,7 @@ def test_distinct_rows_compare_all_columns(spark):
     assert sorted(r.x or "" for r in found.collect()) == ["", "a", "a", "a"]
 
 
-@pytest.mark.parametrize("report", ["duplicate_events", "cut_short_plays", "daily_active_users", "listeners_by_state", "user_agent_breakdown"])
+@pytest.mark.parametrize("report", ["duplicate_events", "cut_short_plays", "daily_active_users", "listeners_by_state", "user_agent_breakdown", "session_length_stats"])
 def test_reports_do_not_shuffle_whole_events(spark, sf0001, report):
     plan = getattr(activity, report)(tables.log_events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\((.*)\)", plan)
