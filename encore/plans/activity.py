@@ -5,7 +5,8 @@ Conventions shared by the reports:
 * Times are epoch milliseconds in UTC; days, hours and weeks are taken from
   ``TIMESTAMP_NTZ`` values, so the session time zone never matters.
 * "Repeated rows once" means ``distinct_rows`` first: whole rows are compared by a
-  key, and only the columns that a report needs are shuffled with it.
+  key, and only the columns that a report needs are shuffled with it.  Reports that add
+  up seconds use ``distinct()``, which keeps the order of their sums.
 * Per-session sequences use windows over (userId, sessionId): a session is a
   bounded run of one listener's activity.  Per-listener sequences use the
   bucketed ``with_neighbors`` operator, because one listener can produce a
@@ -54,7 +55,7 @@ FROM (SELECT DISTINCT * FROM log_events WHERE userId IS NOT NULL AND ts IS NOT N
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per (listener, session); NULL listeners group per session id."""
-    rows = distinct_rows(events.where(F.col("ts").isNotNull()), "userId", "sessionId", "ts", "itemInSession", "level", "page", "length")
+    rows = events.where(F.col("ts").isNotNull()).distinct()
     first = F.struct("ts", "itemInSession", "level")
     agg = rows.groupBy("userId", "sessionId").agg(
         F.min("ts").alias("_lo"),
@@ -89,8 +90,7 @@ def weekly_listening_time(events: DataFrame) -> DataFrame:
     """Seconds of music per listener, ISO week and level."""
     rows = events.where(
         _is_play() & F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("length").isNotNull()
-    )
-    rows = distinct_rows(rows, "userId", "ts", "level", "length")
+    ).distinct()
     t = epoch_ms_to_timestamp("ts")
     return rows.groupBy(
         F.col("userId").cast("bigint").alias("user_id"),
