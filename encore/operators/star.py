@@ -61,20 +61,20 @@ def cut_song_strings(songs: DataFrame, width: int = SONG_TEXT_WIDTH) -> DataFram
     return songs.select(*cols)
 
 
-def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Every (event, song record) pair with equal title and artist name.
-
-    Song records are first reduced to distinct (title, artist_name, song_id,
-    artist_id): repeated loads would otherwise multiply event rows before the
-    final de-duplication.  The join is an equi-join on two string keys; Spark
-    picks broadcast or sort-merge from the measured size of the song side, and
-    adaptive execution splits skewed keys (hit songs).
+def song_keys(songs: DataFrame) -> DataFrame:
+    """Distinct (title, artist_name, song_id, artist_id) of the song records that can
+    match a play: repeated loads would otherwise multiply event rows."""
+    named = F.col("title").isNotNull() & F.col("artist_name").isNotNull()
+    return cut_song_strings(songs.select("title", "artist_name", "song_id", "artist_id").where(named)).distinct()
+
+
+def match_plays(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every pair of an event and one of the ``song_keys`` with equal title and artist name.
+
+    The join is an equi-join on two string keys; Spark picks broadcast or
+    sort-merge from the measured size of the song side, and adaptive execution
+    splits skewed keys (hit songs).
     """
-    song_keys = cut_song_strings(
-        songs.select("title", "artist_name", "song_id", "artist_id").where(
-            F.col("title").isNotNull() & F.col("artist_name").isNotNull()
-        )
-    ).distinct()
     plays = events.select(
         epoch_second_start("ts").alias("start_time"),
         F.col("userId").cast("bigint").alias("user_id"),
@@ -85,8 +85,7 @@ def match_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
         "song",
         "artist",
     )
-    cond = (plays["song"] == song_keys["title"]) & (plays["artist"] == song_keys["artist_name"])
-    return plays.join(song_keys, cond, "inner")
+    return plays.join(keys, (plays["song"] == keys["title"]) & (plays["artist"] == keys["artist_name"]), "inner")
 
 
 def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     ``distinct``, and the per-second numbering of ``number_fact_rows`` reuses
     it without another shuffle.
     """
-    return match_plays(events, songs).select(*FACT_COLUMNS).repartition("start_time").distinct()
+    return match_plays(events, song_keys(songs)).select(*FACT_COLUMNS).repartition("start_time").distinct()
 
 
 def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
@@ -109,9 +108,12 @@ def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
     the running count of earlier seconds of its day (a window per day over at
     most 86,400 per-second counts), and each day gets the running count of
     earlier days (one row per calendar day, broadcast).  Every window works on
-    a bounded partition, whatever the data size.  Both per-second windows use
-    the ``start_time`` partitioning of ``fact_rows``, and the per-second rows
-    reuse that exchange, so the fact is shuffled once.
+    a bounded partition, whatever the data size.
+
+    Rows and counts read the same exchange of ``fact_rows``, so the fact is
+    shuffled once.  For that, the counts carry their second as an aggregate:
+    a join on the grouping column itself would let the optimizer filter NULLs
+    below the exchange, which makes it another one.
     """
     order = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[1:]]
     second = Window.partitionBy("start_time")

@@ -95,10 +95,10 @@ def refresh_star(stored: Publications, log_lines: DataFrame, song_files: DataFra
         rows = songs.select(*columns)
         return rows if old_songs is None else rows.subtract(old_songs.select(*columns))
 
-    plays = star.match_plays(events, songs if old_songs is None else old_songs.unionByName(songs)).select(*star.FACT_COLUMNS)
+    plays = star.match_plays(events, star.song_keys(songs if old_songs is None else old_songs.unionByName(songs))).select(*star.FACT_COLUMNS)
     if old_events is not None:
         keys = unseen(["title", "artist_name", "song_id", "artist_id"])
-        plays = plays.unionByName(star.match_plays(old_events, keys).select(*star.FACT_COLUMNS))
+        plays = plays.unionByName(star.match_plays(old_events, star.song_keys(keys)).select(*star.FACT_COLUMNS))
     rows = {
         "fact_songplay": new_rows(plays.repartition("start_time").distinct(), "fact_songplay"),
         "dim_user": new_rows(star.dim_user(events, check=False), "dim_user"),

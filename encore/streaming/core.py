@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.sets import rows_without
+from encore.operators.sets import row_key
 from encore.schemas import STAGING_EVENTS
 
 LATE_DATA = "3 days"
@@ -60,17 +60,23 @@ def stored_batches(spark: SparkSession, path: str, schema: T.StructType | str, b
     return (rows if before is None else rows.where(F.col("_batch") < before)).drop("_batch")
 
 
-def new_rows_sink(path: str, part: str):
+def new_rows_sink(path: str, part: Column):
     """A ``foreachBatch`` writer that adds each distinct row once, however late a repeat
-    comes.  Equal rows share ``part``, so only earlier rows with the batch's values of it
-    are compared.  A batch replayed after a restart replaces what it had written."""
+    comes.  Equal rows share ``part``, a value with few different ones in a batch, so only
+    earlier rows with those are compared, by their keys.  A batch replayed after a restart
+    replaces what it had written."""
+    key = ["_row_0", "_row_1"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct()
+        columns = batch.columns
+        # One exchange by the key serves the de-duplication and the comparison.
+        rows = batch.select("*", *row_key(batch)).repartition(*key).distinct().persist()
         known = stored_batches(batch.sparkSession, path, batch.schema, before=batch_id)
-        parts = batch.select(F.col(part).alias("_part")).distinct()
-        known = known.join(parts, known[part].eqNullSafe(parts["_part"]), "left_semi")
-        rows_without(batch, known).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        known = known.select(part.alias("_part"), *row_key(known))
+        parts = rows.select(part.alias("_in_batch")).distinct()
+        known = known.join(F.broadcast(parts), F.col("_part").eqNullSafe(F.col("_in_batch")), "left_semi")
+        rows.join(known.select(*key), key, "left_anti").select(*columns).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        rows.unpersist()
 
     return write
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions.time import epoch_ms_to_timestamp
-from encore.operators.star import FACT_COLUMNS, match_plays
+from encore.operators.star import FACT_COLUMNS, match_plays, song_keys
 from encore.operators.topk import top_k_per_group
 from encore.schemas import STAGING_EVENTS
+from encore.session import ensure_checkpoint_dir
 from encore.sources import raw_json
 from encore.streaming.core import (
     LATE_DATA,
@@ -117,7 +118,7 @@ LOG_EVENT_COLUMNS = STAGING_EVENTS.column_names + ["log_file"]
 def run_dedup_events(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Each distinct record once; repeats of a record come with the same log file."""
     stream = read_event_stream(spark, landing, FILES_PER_TRIGGER).select(*LOG_EVENT_COLUMNS)
-    run_available(stream.writeStream.foreachBatch(new_rows_sink(f"{out}/result", "log_file")), f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(new_rows_sink(f"{out}/result", F.col("log_file"))), f"{out}/checkpoint")
     return stored_batches(spark, f"{out}/result", LOG_EVENTS_DDL).select(*LOG_EVENT_COLUMNS)
 
 
@@ -126,8 +127,9 @@ def run_dedup_events(spark: SparkSession, landing: str, out: str) -> DataFrame:
 
 def run_stream_facts(spark: SparkSession, landing: str, songs: DataFrame, out: str) -> DataFrame:
     """Facts of the plays as they arrive, each once; the song records are fixed."""
-    facts = match_plays(read_event_stream(spark, landing, FILES_PER_TRIGGER), songs).select(*FACT_COLUMNS)
-    run_available(facts.writeStream.foreachBatch(new_rows_sink(f"{out}/result", "start_time")), f"{out}/checkpoint")
+    ensure_checkpoint_dir(spark)
+    facts = match_plays(read_event_stream(spark, landing, FILES_PER_TRIGGER), song_keys(songs).checkpoint()).select(*FACT_COLUMNS)
+    run_available(facts.writeStream.foreachBatch(new_rows_sink(f"{out}/result", F.to_date("start_time"))), f"{out}/checkpoint")
     ddl = "start_time timestamp_ntz, user_id bigint, level string, song_id string, artist_id string, session_id string, location string, user_agent string"
     return stored_batches(spark, f"{out}/result", ddl)
 

@@ -8,6 +8,7 @@ from encore.operators import star
 from encore.session import fresh_location
 from encore.sources import tables
 from encore.streaming import jobs
+from encore.streaming.core import new_rows_sink
 
 
 def _land(spark, df):
@@ -84,3 +85,16 @@ def test_rows_four_days_late_count_in_every_result(spark):
     assert jobs.run_top_songs_hourly(spark, landing, out()).orderBy("hour_start").first().plays == 3
     assert jobs.run_dedup_events(spark, landing, out()).count() == 7
     assert sorted(r.user_id for r in jobs.run_stream_facts(spark, landing, songs, out()).collect()) == [1, 2]
+
+
+def test_late_repeats_are_found_among_rows_of_their_day(spark):
+    path = fresh_location(spark, "new-rows")
+    write = new_rows_sink(path, F.to_date("at"))
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "at string, name string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+
+    write(batch(("2018-11-01 10:00:00", None), ("2018-11-01 10:00:00", None), (None, "a")), 0)
+    write(batch(("2018-11-01 10:00:00", None), ("2018-11-01 10:00:00", "b"), (None, "a")), 1)
+    stored = spark.read.parquet(path).select(F.date_format("at", "HH").alias("hour"), "name", "_batch").collect()
+    assert sorted(map(str, map(tuple, stored))) == ["('10', 'b', 1)", "('10', None, 0)", "(None, 'a', 0)"]
