@@ -116,24 +116,19 @@ def number_fact_rows(fact: DataFrame, start: Column | int = 0) -> DataFrame:
     below the exchange, which makes it another one.
     """
     order = [F.col(c).asc_nulls_last() for c in FACT_COLUMNS[1:]]
-    second = Window.partitionBy("start_time")
-    numbered = fact.withColumn("_rn", F.row_number().over(second.orderBy(*order)) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(second)
-    )
-    firsts = numbered.where(F.col("_rn") == 0).select("start_time", "_n", F.to_date("start_time").alias("_day"))
-    in_day = Window.partitionBy("_day").orderBy(F.col("start_time").asc_nulls_last())
-    per_second = firsts.withColumn("_sec_off", F.sum("_n").over(in_day) - F.col("_n"))
-    per_day = firsts.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+    numbered = fact.withColumn("_rn", F.row_number().over(Window.partitionBy("start_time").orderBy(*order)) - 1)
+    counts = fact.groupBy("start_time").agg(F.max("start_time").alias("_second"), F.count(F.lit(1)).alias("_n"))
+    counts = counts.select("_second", "_n", F.to_date("_second").alias("_day"))
+    in_day = Window.partitionBy("_day").orderBy("_second")
+    per_second = counts.select("_second", (F.sum("_n").over(in_day) - F.col("_n")).alias("_sec_off"))
+    # Rows without a start_time sort after every timed row: their day is the last one.
     all_days = Window.orderBy(F.col("_day").asc_nulls_last())
-    per_day = per_day.withColumn("_day_off", F.sum("_day_n").over(all_days) - F.col("_day_n"))
-    timed = per_day.where(F.col("_day").isNotNull()).agg(F.coalesce(F.sum("_day_n"), F.lit(0)).alias("_timed"))
-    offsets = per_second.where(F.col("start_time").isNotNull()).join(F.broadcast(per_day.drop("_day_n")), "_day").select(
-        "start_time", (F.col("_day_off") + F.col("_sec_off")).alias("_off")
-    )
-    joined = numbered.join(offsets, "start_time", "left").crossJoin(F.broadcast(timed))
+    per_day = counts.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+    per_day = per_day.select("_day", (F.sum("_day_n").over(all_days) - F.col("_day_n")).alias("_day_off"))
+    joined = numbered.join(per_second, F.col("start_time") == F.col("_second"), "left")
+    joined = joined.join(F.broadcast(per_day), F.to_date("start_time").eqNullSafe(F.col("_day")))
     base = start if isinstance(start, Column) else F.lit(start)
-    # Rows without a start_time sort after every timed row.
-    songplay_id = (base + F.coalesce(F.col("_off"), F.col("_timed")) + F.col("_rn")).cast("bigint")
+    songplay_id = (base + F.col("_day_off") + F.coalesce(F.col("_sec_off"), F.lit(0)) + F.col("_rn")).cast("bigint")
     return joined.select(songplay_id.alias("songplay_id"), *FACT_COLUMNS)
 
 

@@ -128,3 +128,14 @@ def test_song_scan_reads_only_needed_columns(spark, sf0001):
     plan = star.fact_rows(events, songs)._jdf.queryExecution().executedPlan().toString()
     song_scan = [line for line in plan.split("\n") if "song_catalog" in line and "ReadSchema" in line]
     assert song_scan and all("duration" not in line and "year" not in line for line in song_scan)
+
+
+def _fact_exchanges(df):
+    """The exchanges of whole fact rows that running ``df`` made."""
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in ran.split("\n") if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+
+
+def test_numbering_shuffles_the_fact_once(golden):
+    assert len(_fact_exchanges(star.fact_songplay(*golden))) == 1
