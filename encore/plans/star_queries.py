@@ -82,9 +82,10 @@ def avg_weekly_plays(fact: DataFrame, times: DataFrame, k: int = 5, exact: bool
 def fact_enriched_plays(fact: DataFrame, songs: DataFrame, times: DataFrame) -> DataFrame:
     """A wide table of plays: fact columns, song title and calendar parts.  A
     song id with two dim_song rows gives two rows; NULL song ids drop out."""
-    joined = fact.join(songs.select("song_id", "title"), "song_id").join(
-        times.select("start_time", "hour", "weekday", "week", "year"), "start_time"
-    )
+    times = times.where(F.col("start_time").isNotNull()).select(F.struct("start_time").alias("second"), "hour", "weekday", "week", "year")
+    # A struct is never NULL, so this join filters nothing below the exchange that
+    # numbers the fact, and that exchange is made once.
+    joined = fact.join(songs.select("song_id", "title"), "song_id").join(times, F.struct("start_time") == F.col("second"))
     return joined.select(
         "songplay_id", "start_time", "user_id", "level", "song_id", "title", "artist_id", "session_id",
         "hour", "weekday", "week", "year",

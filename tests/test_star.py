@@ -139,3 +139,9 @@ def _fact_exchanges(df):
 
 def test_numbering_shuffles_the_fact_once(golden):
     assert len(_fact_exchanges(star.fact_songplay(*golden))) == 1
+
+
+def test_enriched_plays_shuffle_the_fact_once(golden):
+    events, songs = golden
+    plays = star_queries.fact_enriched_plays(star.fact_songplay(events, songs), star.dim_song(songs), star.dim_time(events))
+    assert len(_fact_exchanges(plays)) == 1
