@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.topk import top_k_per_group
@@ -13,49 +13,73 @@ from encore.sources import tables
 PAIR_LIMIT = 500
 
 
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``artist, size, id`` with numbers from 0 in the order of the artists' names."""
+    rows = sizes.orderBy("artist").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of a place are its partition, the lower 33 count within it.
+    part = F.shiftright("place", 33).alias("part")
+    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
+    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    rows = rows.select("artist", F.col("size").cast("int").alias("size"), part, (F.col("place") - F.shiftleft(F.shiftright("place", 33), 33)).alias("at"))
+    return rows.join(F.broadcast(before), "part").select("artist", "size", (F.col("before") + F.col("at")).cast("int").alias("id"))
+
+
 def similar_artists(events: DataFrame, k: int = 10, pair_limit: int = PAIR_LIMIT) -> DataFrame:
     """``artist, similar_artist, rank, shared_sessions, similarity``: for each artist the
     ``k`` with the largest share of common sessions among the sessions of both.
 
-    Sessions of up to ``pair_limit`` artists are expanded into pairs.  Larger ones are
-    not.  Artists that are in the same large sessions, and in equally many sessions
-    overall, form a class: without a common small session all of them are equally
-    similar to a given artist.  So classes are compared with classes, and each gives its
-    first ``k`` + 1 names (an artist may meet itself among them).  Those with a common
-    small session as well are more similar still, so no better artist is missed.
+    Sessions of up to ``pair_limit`` artists are expanded into pairs.  Each artist gets
+    the numbers and sizes of all artists of its sessions in one exchange; counting and
+    ranking them needs no other.
+
+    Larger sessions are not expanded.  Artists that are in the same large sessions, and
+    in equally many sessions overall, form a class: without a common small session all
+    of them are equally similar to a given artist.  So classes are compared with classes,
+    and each gives its first ``k`` + 1 artists (an artist may meet itself among them).
+    Those with a common small session as well are more similar still, so no better
+    artist is missed.
     """
     ensure_checkpoint_dir(events.sparkSession)
     plays = events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull() & F.col("artist").isNotNull())
     played = plays.select(F.struct("userId", "sessionId").alias("session"), "artist").distinct().checkpoint()
+    names = _numbered(played.groupBy("artist").agg(F.count(F.lit(1)).alias("size"))).checkpoint()
+    played = played.join(names, "artist").select("session", "id", "size")
     sessions = played.groupBy("session").agg(F.count(F.lit(1)).alias("artists"))
-    sizes = played.groupBy("artist").agg(F.count(F.lit(1)).alias("size"))
+    likeness = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    order = [F.col("similarity").desc(), F.col("other")]
 
-    small = played.join(sessions.where(F.col("artists") <= pair_limit), "session")
-    pairs = small.select("session", "artist").join(small.select("session", F.col("artist").alias("other")), "session")
-    pairs = pairs.where("artist != other").groupBy("artist", "other").agg(F.count(F.lit(1)).alias("small"))
+    members = F.collect_list(F.struct("id", "size"))
+    small = played.join(sessions.where(F.col("artists") <= pair_limit), "session").groupBy("session").agg(members.alias("members"))
+    small = small.select(F.explode("members").alias("one"), F.col("members.id").alias("others"), F.col("members.size").alias("sizes"))
+    small = small.select("one.id", "one.size", "others", "sizes").repartition("id")
+    pairs = small.select("id", "size", F.explode(F.arrays_zip("others", "sizes")).alias("other"))
+    pairs = pairs.select("id", "size", F.col("other.others").alias("other"), F.col("other.sizes").alias("other_size")).where("id != other")
+    pairs = pairs.groupBy("id", "size", "other", "other_size").agg(F.count(F.lit(1)).alias("shared"))
 
     large = played.join(sessions.where(F.col("artists") > pair_limit), "session")
-    members = large.groupBy("artist").agg(F.sort_array(F.collect_list("session")).alias("large")).join(sizes, "artist").checkpoint()
-    both = F.size(F.array_intersect("large", "other_large"))
-    for side, prefix in (("artist", ""), ("other", "other_")):
-        table = members.select(F.col("artist").alias(side), F.col("large").alias(f"{prefix}large"))
-        pairs = pairs.join(table, side, "left")
-    pairs = pairs.select("artist", "other", (F.col("small") + F.when(F.col("large").isNotNull() & F.col("other_large").isNotNull(), both).otherwise(0)).alias("shared"))
-
-    classes = members.select("large", "size").distinct()
-    meets = classes.withColumn("session", F.explode("large"))
-    meets = meets.join(meets.select("session", F.col("large").alias("other_large"), F.col("size").alias("other_size")), "session").drop("session").distinct()
-    first = top_k_per_group(members, ["large", "size"], [F.col("artist")], k + 1)
-    first = first.select(F.col("artist").alias("other"), F.col("large").alias("other_large"), F.col("size").alias("other_size"))
-    meets = meets.withColumn("shared", both.cast("bigint")).join(first, ["other_large", "other_size"])
-    likeness = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    best = top_k_per_group(meets, ["large", "size"], [likeness.desc(), F.col("other")], k + 1)
-    by_class = members.join(best.select("large", "size", "other", "shared"), ["large", "size"]).where("artist != other").select("artist", "other", "shared")
+    members = large.groupBy("id", "size").agg(F.sort_array(F.collect_list("session")).alias("large")).checkpoint()
+    if members.isEmpty():
+        found = pairs.withColumn("similarity", likeness)
+    else:
+        both = F.size(F.array_intersect("large", "other_large")).cast("bigint")
+        others = members.select(F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("large").alias("other_large"))
+        pairs = pairs.join(members.select("id", "large"), "id", "left").join(others.drop("other_size"), "other", "left")
+        more = F.when(F.col("large").isNotNull() & F.col("other_large").isNotNull(), both).otherwise(0)
+        pairs = pairs.select("id", "size", "other", "other_size", (F.col("shared") + more).alias("shared"))
+
+        classes = members.select("large", "size").distinct()
+        meets = classes.withColumn("session", F.explode("large"))
+        meets = meets.join(meets.select("session", F.col("large").alias("other_large"), F.col("size").alias("other_size")), "session").drop("session").distinct()
+        first = top_k_per_group(others, ["other_large", "other_size"], [F.col("other")], k + 1).drop("rank")
+        meets = meets.withColumn("shared", both).join(first, ["other_large", "other_size"])
+        best = top_k_per_group(meets.withColumn("similarity", likeness), ["large", "size"], order, k + 1)
+        by_class = members.join(best.select("large", "size", "other", "other_size", "shared"), ["large", "size"]).where("id != other")
+        found = pairs.unionByName(by_class.select(*pairs.columns)).groupBy("id", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
+        found = found.withColumn("similarity", likeness)
 
-    found = pairs.union(by_class).groupBy("artist", "other").agg(F.max("shared").alias("shared"))
-    found = found.join(sizes, "artist").join(sizes.select(F.col("artist").alias("other"), F.col("size").alias("other_size")), "other").withColumn("similarity", likeness)
-    ranked = top_k_per_group(found, ["artist"], [F.col("similarity").desc(), F.col("other")], k)
-    return ranked.select("artist", F.col("other").alias("similar_artist"), "rank", F.col("shared").alias("shared_sessions"), "similarity")
+    ranked = top_k_per_group(found, ["id"], order, k)
+    ranked = ranked.join(names.select("id", "artist"), "id").join(names.select(F.col("id").alias("other"), F.col("artist").alias("similar_artist")), "other")
+    return ranked.select("artist", "similar_artist", "rank", F.col("shared").alias("shared_sessions"), "similarity")
 
 
 def similar_artists_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 tables."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -66,3 +67,11 @@ def test_a_huge_session_does_not_make_all_its_pairs(spark):
     assert found["a0500"] == [(a, 1, 1.0) for a in others[:10]]
     assert found["a0003"] == [(a, 1, 1.0) for a in others if a != "a0003"][:10]
     assert found["a0007"] == [("a2900", 2, 1.0)] + [(a, 1, 0.5) for a in others[:9]]
+
+
+def test_similar_artists_exchange_no_pairs(spark):
+    rows = [(user, "1", artist, "NextSong") for user, artists in ((1, "abc"), (2, "bcd"), (3, "ab")) for artist in artists]
+    found = similarity.similar_artists(spark.createDataFrame(rows, "userId int, sessionId string, artist string, page string"), k=1)
+    assert sorted((r.artist, r.similar_artist, r.shared_sessions) for r in found.collect()) == [("a", "b", 2), ("b", "a", 2), ("c", "b", 2), ("d", "c", 1)]
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange hashpartitioning\((\w+#\d+, )+other#", ran)
