@@ -40,6 +40,10 @@ def pagerank(
     vector once per round, so ``rounds_per_job`` rounds chain into one plan
     before a reliable checkpoint cuts the lineage.  It stops when the L1
     change of a round, relative to the vector's mass, falls below ``tol``.
+
+    The slowest part of the error is a common factor of all ranks.  It is taken out
+    between jobs, by the factor that balances the sum of both sides of the system.
+    Should a change ever shrink less than plain rounds guarantee, only those follow.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
@@ -69,20 +73,25 @@ def pagerank(
         )
 
     x = norm.select(F.col("dst").alias("id")).distinct().select("id", F.lit(1.0 / n).alias("x")).checkpoint()
-    done_rounds = 0
+    sources = norm.select("id").distinct().join(x.select("id"), "id", "left_anti").count()
+    constant = teleport * (x.count() + damping * sources)
+    done_rounds, expected, balanced = 0, None, True
     while done_rounds < max_iter:
         k = min(rounds_per_job, max_iter - done_rounds)
         prev = x
         for _ in range(k - 1):
             prev = step(prev)
         last = step(prev)
-        both = last.join(prev.withColumnRenamed("x", "_prev"), "id", "left")
-        x = both.select("id", "x", F.abs(F.col("x") - F.coalesce(F.col("_prev"), F.lit(teleport))).alias("_d")).checkpoint()
+        both = last.join(prev.withColumnRenamed("x", "_prev"), "id", "left").checkpoint()
         done_rounds += k
-        change, mass = x.agg(F.sum("_d"), F.sum("x")).first()
-        x = x.select("id", "x")
+        change, mass, before = both.agg(F.sum(F.abs(F.col("x") - F.col("_prev"))), F.sum("x"), F.sum("_prev")).first()
+        x = both.select("id", "x")
         if change is None or change < tol * (mass or 1.0):
             break
+        balanced = balanced and (expected is None or change <= expected)
+        expected = change * damping**rounds_per_job
+        if balanced:
+            x = both.select("id", (F.col("_prev") * (constant / (before - mass + constant))).alias("x"))
     else:
         raise RuntimeError(f"ranks still changed after {max_iter} rounds; raise max_iter or tol")
     full = ids.join(x, "id", "left").select("id", F.coalesce(F.col("x"), F.lit(teleport)).alias("x"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components, pagerank
+from encore.operators.sets import row_key
+from encore.session import ensure_checkpoint_dir
 from encore.sources import tables
 
 
@@ -22,12 +24,16 @@ def _plays(events: DataFrame) -> DataFrame:
 
 
 def artist_transition_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
-    plays = _plays(events).where(F.col("ts").isNotNull()).distinct()
-    w = Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", "artist", "song")
-    moves = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst")).where(
+    ensure_checkpoint_dir(events.sparkSession)
+    plays = _plays(events).where(F.col("ts").isNotNull())
+    # Repeats of a row are in its session, so one exchange serves both steps.
+    session = ["userId", "sessionId"]
+    once = plays.select(*session, "ts", "itemInSession", "artist", "song", *row_key(plays)).repartition(*session).distinct()
+    w = Window.partitionBy(*session).orderBy("ts", "itemInSession", "artist", "song")
+    moves = once.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst")).where(
         F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
     )
-    edges = moves.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    edges = moves.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
     vertices = plays.select(F.col("artist").alias("id")).distinct()
     ranks = pagerank(vertices, edges, damping)
     in_weight = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").alias("in_weight"))

@@ -154,3 +154,11 @@ def test_dense_ids_are_dense_and_unique(spark):
     df = spark.createDataFrame([(f"s{i % 500}",) for i in range(2000)] + [(None,)], "v string")
     ids = dense_ids(df, "v", buckets=16).collect()
     assert len(ids) == 500 and sorted(r.id for r in ids) == list(range(500))
+
+
+def test_pagerank_needs_few_rounds_when_most_vertices_lead_on(spark):
+    ids = [f"a{i}" for i in range(40)]
+    edges = [(f"a{i}", f"a{i * k % 38}", 1) for i in range(38) for k in (3, 5, 7, 11, 13) if i != i * k % 38]
+    e = spark.createDataFrame(edges, "src string, dst string, weight long").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    got = {r.id: r.rank for r in pagerank(spark.createDataFrame([(i,) for i in ids], "id string"), e, max_iter=100).collect()}
+    assert got == pytest.approx(_dense_pagerank(ids, edges), rel=1e-8)
