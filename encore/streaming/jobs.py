@@ -3,8 +3,8 @@ that processes a landing folder to completion and returns the final result.
 
 Counts per window are kept as partial results: every micro-batch stores its own counts,
 and reading adds them up.  So a row counts however late it comes, and no state grows
-with the listeners of a window.  Only sessions and level changes, which depend on the
-order of one listener's events, keep state and a watermark.
+with the listeners of a window.  Sessions are kept as parts in the same way.  Only level
+changes, which depend on the order of one listener's events, keep state and a watermark.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -189,78 +189,41 @@ def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
 # activity sessions ------------------------------------------------------------
 
 SESSION_GAP_MS = 30 * 60_000
-_SESSION_STATE = "starts array<bigint>, lasts array<bigint>, events array<bigint>, plays array<bigint>"
-_SESSION_OUT = "user_id bigint, start_ms bigint, last_ms bigint, events bigint, plays bigint, deleted boolean"
-
-
-def _merge_sessions(intervals: list[tuple[int, int, int, int]], gap_ms: int) -> list[list[int]]:
-    """Merge (start, last, events, plays) runs whose gap is at most ``gap_ms``."""
-    merged: list[list[int]] = []
-    for start, last, events, plays in sorted(intervals):
-        if merged and start - merged[-1][1] <= gap_ms:
-            cur = merged[-1]
-            cur[1] = max(cur[1], last)
-            cur[2] += events
-            cur[3] += plays
-        else:
-            merged.append([start, last, events, plays])
-    return merged
-
-
-def _session_state_fn(gap_ms: int):
-    """Per listener: open activity sessions.  New events are merged into them
-    (a late event may join or bridge sessions); changed sessions are emitted,
-    sessions that vanished in a merge are retracted, and sessions that no
-    event at or after the watermark can reach any more are dropped from the
-    state."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        old = []
-        if state.exists:
-            starts, lasts, events, plays = state.get
-            old = [list(x) for x in zip(starts, lasts, events, plays)]
-        new_rows = [(int(t), int(t), 1, int(p)) for b in batches for t, p in zip(b["ts"], b["is_play"])]
-        current = _merge_sessions([tuple(s) for s in old] + new_rows, gap_ms) if new_rows else old
-        watermark = state.getCurrentWatermarkMs()
-        kept = [s for s in current if s[1] >= watermark - gap_ms]
-        if state.hasTimedOut and not new_rows:
-            out = pd.DataFrame(columns=["user_id", "start_ms", "last_ms", "events", "plays", "deleted"])
-        else:
-            old_keys = {s[0]: s for s in old}
-            out_rows = [(user, s[0], s[1], s[2], s[3], False) for s in current if old_keys.get(s[0]) != s]
-            new_starts = {s[0] for s in current}
-            out_rows += [(user, s[0], s[1], s[2], s[3], True) for s in old if s[0] not in new_starts]
-            out = pd.DataFrame(out_rows, columns=["user_id", "start_ms", "last_ms", "events", "plays", "deleted"])
-        if kept:
-            state.update(tuple(list(c) for c in zip(*kept)))
-            state.setTimeoutTimestamp(min(s[1] for s in kept) + gap_ms + 1)
-        else:
-            state.remove()
-        yield out
+DAY_MS = 86_400_000
+_SESSION_DDL = "user_id bigint, start_ms bigint, last_ms bigint, events bigint, plays bigint"
+
+
+def joined_sessions(parts: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Join the parts of sessions (``start_ms, last_ms, events, plays``) of equal ``keys``
+    that follow each other within ``gap_ms``; a gap of exactly ``gap_ms`` still joins."""
+    order = Window.partitionBy(*keys).orderBy("start_ms")
+    last = F.max("last_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_opens", F.coalesce(F.col("start_ms") - last > gap_ms, F.lit(True)))
+    session = F.count_if("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return parts.withColumn("_session", session).groupBy(*keys, "_session").agg(
+        F.min("start_ms").alias("start_ms"), F.max("last_ms").alias("last_ms"), F.sum("events").alias("events"), F.sum("plays").alias("plays")
+    )
 
-    return fn
 
+def run_activity_sessions(spark: SparkSession, landing: str, out: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per listener, runs of events each within ``gap_ms`` of the previous; sessionId is
+    ignored.
 
-def activity_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per listener, runs of events each within ``gap_ms`` of the previous
-    (a gap of exactly ``gap_ms`` still joins); sessionId is ignored."""
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-        F.col("userId").cast("bigint").alias("user_id"),
-        "ts",
-        (F.col("page") == "NextSong").cast("int").alias("is_play"),
-        event_time("ts").alias("event_time"),
-    )
-    return rows.withWatermark("event_time", LATE_DATA).groupBy("user_id").applyInPandasWithState(
-        _session_state_fn(gap_ms), _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    The state is each micro-batch's sessions, cut at midnight so that a busy listener is
+    spread over tasks.  Reading joins them, so a late event may extend or bridge sessions.
+    """
+    rows = read_event_stream(spark, landing, FILES_PER_TRIGGER).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    rows = rows.select(
+        F.col("userId").cast("bigint").alias("user_id"), F.floor(F.col("ts") / DAY_MS).alias("day"), F.col("ts").alias("start_ms"), F.col("ts").alias("last_ms"),
+        F.lit(1).alias("events"), F.when(F.col("page") == "NextSong", 1).otherwise(0).alias("plays"),
     )
+    write = keyed_sink(f"{out}/result")
 
+    def join(batch: DataFrame, batch_id: int) -> None:
+        write(joined_sessions(batch, ["user_id", "day"], gap_ms).drop("day", "_session"), batch_id)
 
-def run_activity_sessions(spark: SparkSession, landing: str, out: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    stream = activity_sessions(read_event_stream(spark, landing, FILES_PER_TRIGGER), gap_ms)
-    run_available(stream.writeStream.outputMode("update").foreachBatch(keyed_sink(f"{out}/result")), f"{out}/checkpoint")
-    res = keyed_result(spark, f"{out}/result", _SESSION_OUT, ["user_id", "start_ms"], deletes=True)
-    return res.select(
+    run_available(rows.writeStream.foreachBatch(join), f"{out}/checkpoint")
+    return joined_sessions(stored_batches(spark, f"{out}/result", _SESSION_DDL), ["user_id"], gap_ms).select(
         "user_id",
         epoch_ms_to_timestamp("start_ms").alias("session_start"),
         epoch_ms_to_timestamp(F.col("last_ms") + gap_ms).alias("session_end"),

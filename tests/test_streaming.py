@@ -87,6 +87,21 @@ def test_rows_four_days_late_count_in_every_result(spark):
     assert sorted(r.user_id for r in jobs.run_stream_facts(spark, landing, songs, out()).collect()) == [1, 2]
 
 
+def test_a_late_event_joins_sessions_over_midnight(spark):
+    """Two sessions an hour apart, on both sides of midnight, and six days later the event
+    half-way between them.  The rows are made up for the test."""
+    half, midnight = jobs.SESSION_GAP_MS, jobs.DAY_MS
+    landing = fresh_location(spark, "t_bridge")
+    batches = [[(1, midnight - half, "NextSong"), (1, midnight + half, "Home"), (2, midnight + half + 1, "Home"), (2, midnight, "Home")]]
+    batches += [[(3, day * jobs.DAY_MS, "Home")] for day in range(2, 7)] + [[(1, midnight, "NextSong"), (None, midnight, "Home"), (1, None, "Home")]]
+    for i, rows in enumerate(batches):
+        events = spark.createDataFrame(rows, "userId int, ts bigint, page string")
+        events.coalesce(1).write.parquet(f"{landing}/{i}")
+    got = jobs.run_activity_sessions(spark, landing, fresh_location(spark, "t_bridge_out")).where("user_id < 3")
+    got = got.select("user_id", F.date_format("session_start", "dd HH:mm"), F.date_format("session_end", "dd HH:mm"), "events", "plays")
+    assert sorted(map(tuple, got.collect())) == [(1, "01 23:30", "02 01:00", 3, 2), (2, "02 00:00", "02 00:30", 1, 0), (2, "02 00:30", "02 01:00", 1, 0)]
+
+
 def test_late_repeats_are_found_among_rows_of_their_day(spark):
     path = fresh_location(spark, "new-rows")
     write = new_rows_sink(path, F.to_date("at"))
