@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -234,68 +235,84 @@ def run_activity_sessions(spark: SparkSession, landing: str, out: str, gap_ms: i
 
 # subscription level changes ---------------------------------------------------
 
-_LEVEL_STATE = (
-    "ts array<bigint>, item array<int>, level array<string>, "
-    "emitted_ts array<bigint>, emitted_from array<string>, emitted_to array<string>"
-)
+_LEVEL_STATE = "events binary, changes binary"
 _LEVEL_OUT = "user_id bigint, changed_ms bigint, from_level string, to_level string, deleted boolean"
+# Listeners share a state, as each call for one costs more than its listeners' events.
+LISTENER_GROUPS = 128
+_EVENTS = pa.schema([("user_id", pa.int64()), ("ts", pa.int64()), ("item", pa.int64()), ("level", pa.string())])
+_CHANGES = pa.schema([("user_id", pa.int64()), ("ts", pa.int64()), ("from_level", pa.string()), ("to_level", pa.string())])
+
+
+def _packed(rows: pd.DataFrame, schema: pa.Schema) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema) as writer:
+        writer.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
 
 
-def _level_state_fn():
-    """Per listener: the events not yet behind the watermark (plus the last
-    one before it, which carries the listener's last level, kept for as long
-    as the listener exists) in event-time order, and the changes already
-    emitted for them.  New or late events are merged in,
-    changes are recomputed, new or different ones emitted and vanished ones
-    retracted."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        events, emitted = {}, {}
-        if state.exists:
-            ts, item, level, e_ts, e_from, e_to = state.get
-            events = {(int(t), int(i)): lv for t, i, lv in zip(ts, item, level)}
-            emitted = {int(t): (f, to) for t, f, to in zip(e_ts, e_from, e_to)}
-        for b in batches:
-            for t, i, lv in zip(b["ts"], b["item"], b["level"]):
-                events[(int(t), int(i))] = lv
-        order = sorted(events)
-        changes = {}
-        for prev, cur in zip(order, order[1:]):
-            if events[prev] != events[cur]:
-                changes[cur[0]] = (events[prev], events[cur])
-        horizon = order[0][0] if order else None
-        rows = [(user, t, f, to, False) for t, (f, to) in changes.items() if emitted.get(t) != (f, to)]
-        rows += [(user, t, f, to, True) for t, (f, to) in emitted.items() if t not in changes and (horizon is None or t > horizon)]
-        watermark = state.getCurrentWatermarkMs()
-        behind = [k for k in order if k[0] < watermark]
-        keep_from = behind[-1] if behind else (order[0] if order else None)
-        kept = [k for k in order if keep_from is None or k >= keep_from]
-        kept_changes = {t: c for t, c in changes.items() if keep_from is None or t > keep_from[0]}
-        if kept:
-            state.update((
-                [k[0] for k in kept], [k[1] for k in kept], [events[k] for k in kept],
-                list(kept_changes), [c[0] for c in kept_changes.values()], [c[1] for c in kept_changes.values()],
-            ))
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=["user_id", "changed_ms", "from_level", "to_level", "deleted"])
-
-    return fn
+def _differ(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two levels differ; NULL equals NULL."""
+    return (a != b) & ~(a.isna() & b.isna())
+
+
+def _merge_levels(events: pd.DataFrame, emitted: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame, pd.DataFrame]:
+    """The changes to emit or retract, and the events and changes to keep, of listeners
+    with ``events`` (the last of equal ones counts) and changes ``emitted`` before."""
+    events = events.drop_duplicates(["user_id", "ts", "item"], keep="last").sort_values(["user_id", "ts", "item"], ignore_index=True)
+    user = events["user_id"]
+    before = events["level"].shift()
+    changed = (user == user.shift()) & _differ(events["level"], before)
+    changes = events.assign(from_level=before, to_level=events["level"])[changed]
+    changes = changes[_CHANGES.names].drop_duplicates(["user_id", "ts"], keep="last")
+
+    both = changes.merge(emitted, "outer", ["user_id", "ts"], suffixes=("", "_old"), indicator="found")
+    new = (both["found"] == "left_only") | (both["found"] == "both") & (
+        _differ(both["from_level"], both["from_level_old"]) | _differ(both["to_level"], both["to_level_old"])
+    )
+    gone = (both["found"] == "right_only") & (both["ts"] > both["user_id"].map(events.groupby("user_id")["ts"].first()))
+    for level in ("from_level", "to_level"):
+        both[level] = both[level].where(~gone, both[f"{level}_old"])
+    out = both.assign(changed_ms=both["ts"], deleted=gone)[new | gone]
+
+    # Each listener's last event behind the watermark, or else the first one, and all later ones.
+    behind = (events["ts"] < watermark).groupby(user).transform("sum")
+    place = events.groupby("user_id").cumcount()
+    kept = events[place >= behind - 1]
+    since = changes["user_id"].map(kept.groupby("user_id")["ts"].first())
+    return out[["user_id", "changed_ms", "from_level", "to_level", "deleted"]], kept, changes[changes["ts"] > since]
+
+
+def _level_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per listener: the events not yet behind the watermark (plus the last one before it,
+    which carries the listener's last level, kept for as long as the listener exists), and
+    the changes already emitted for them.  New or late events are merged in, changes are
+    recomputed, new or different ones emitted and vanished ones retracted."""
+    events = pd.concat([b[_EVENTS.names] for b in batches])
+    old, emitted = map(_unpacked, state.get) if state.exists else (s.empty_table().to_pandas() for s in (_EVENTS, _CHANGES))
+    active, with_changes = (rows["user_id"].isin(events["user_id"]) for rows in (old, emitted))
+    out, kept, changes = _merge_levels(pd.concat([old[active], events]), emitted[with_changes], state.getCurrentWatermarkMs())
+    state.update((_packed(pd.concat([old[~active], kept]), _EVENTS), _packed(pd.concat([emitted[~with_changes], changes]), _CHANGES)))
+    yield out
 
 
 def level_changes(events: DataFrame) -> DataFrame:
     """A row whenever a listener's level differs from their previous event in
     event-time order (ts, then itemInSession), correcting for late rows."""
+    user = F.col("userId").cast("bigint")
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-        F.col("userId").cast("bigint").alias("user_id"),
+        F.pmod(F.xxhash64(user), F.lit(LISTENER_GROUPS)).alias("listeners"),
+        user.alias("user_id"),
         "ts",
-        F.coalesce(F.col("itemInSession").cast("int"), F.lit(-1)).alias("item"),
+        F.coalesce(F.col("itemInSession").cast("bigint"), F.lit(-1)).alias("item"),
         "level",
         event_time("ts").alias("event_time"),
     )
-    return rows.withWatermark("event_time", LATE_DATA).groupBy("user_id").applyInPandasWithState(
-        _level_state_fn(), _LEVEL_OUT, _LEVEL_STATE, "update", GroupStateTimeout.NoTimeout
+    return rows.withWatermark("event_time", LATE_DATA).groupBy("listeners").applyInPandasWithState(
+        _level_state_fn, _LEVEL_OUT, _LEVEL_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 

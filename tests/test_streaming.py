@@ -113,3 +113,19 @@ def test_late_repeats_are_found_among_rows_of_their_day(spark):
     write(batch(("2018-11-01 10:00:00", None), ("2018-11-01 10:00:00", "b"), (None, "a")), 1)
     stored = spark.read.parquet(path).select(F.date_format("at", "HH").alias("hour"), "name", "_batch").collect()
     assert sorted(map(str, map(tuple, stored))) == ["('10', 'b', 1)", "('10', None, 0)", "(None, 'a', 0)"]
+
+
+def test_late_events_correct_the_level_changes_of_listeners_that_share_a_state(spark, monkeypatch):
+    """A late event takes one change back and makes two; others have none or one, too.
+    The rows are made up for the test."""
+    monkeypatch.setattr(jobs, "LISTENER_GROUPS", 1)
+    landing, hour = fresh_location(spark, "t_levels"), 3_600_000
+    batches = [[(1, 0, 1, "free"), (1, 9 * hour, 1, "paid"), (2, 0, 1, "free"), (3, 0, 1, "free")]]
+    batches += [[(2, 30 * hour, 1, "free"), (3, 30 * hour, 1, "free"), (3, 30 * hour, 2, "paid")]] * 4
+    batches += [[(1, 5 * hour, 1, "paid"), (1, 7 * hour, 1, "free"), (1, 8 * hour, 1, "paid"), (2, 1 * hour, 1, "free")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "userId int, ts bigint, itemInSession int, level string").coalesce(1).write.parquet(f"{landing}/{i}")
+    got = jobs.run_level_changes(spark, landing, fresh_location(spark, "t_levels_out"))
+    got = got.select("user_id", F.date_format("changed_at", "dd HH").alias("at"), "from_level", "to_level")
+    want = [(1, "01 05", "free", "paid"), (1, "01 07", "paid", "free"), (1, "01 08", "free", "paid"), (3, "02 06", "free", "paid")]
+    assert sorted(map(tuple, got.collect())) == want
