@@ -47,6 +47,8 @@ _BLOCK, _BLOCK_SHINGLES = 512, 1 << 19
 #: Members beyond which a bucket is searched by rare shingles, and texts beyond which a
 #: shingle is common.
 MANY = 64
+#: Links that one task handles while components are looked for.
+_LINKS = 1 << 17
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -193,7 +195,8 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node.  A large-star step links the larger
     neighbours of each node to the smallest one, a small-star step the smaller
     neighbours; in turn they shrink every component to a star around its smallest
-    node.  The loop ends when a turn changes nothing.
+    node.  The loop ends when a turn changes nothing.  No step adds links, so their
+    number at the start tells how many tasks are worth starting for each step.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -206,17 +209,19 @@ def components(links: DataFrame) -> DataFrame:
         moved = moved.where("v > u").select(F.col("v").alias("x"), F.col("m").alias("y")) if larger else (
             moved.select(F.col("v").alias("x"), F.col("m").alias("y")).union(least.select("u", "m"))
         )
-        return moved.where("x != y").distinct()
+        return moved.where("x != y").coalesce(tasks).distinct().coalesce(tasks)
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first())
 
     edges = stored(links.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).where("x != y").distinct())
     before, after = None, state(edges)
+    tasks = 1 + after[0] // _LINKS
+    edges = edges.coalesce(tasks)
     while before != after:
         edges = stored(star(star(edges, larger=True), larger=False))
         before, after = after, state(edges)
-    return edges.select(F.col("x").alias("node"), F.col("y").alias("component")).union(edges.select("y", "y").distinct())
+    return edges.select(F.col("x").alias("node"), F.col("y").alias("component")).union(edges.select("y", "y").distinct().coalesce(tasks))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -265,40 +270,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
         return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    def undecided(groups: DataFrame) -> DataFrame:
-        """``bucket, node, size, component, n``: the ``n`` members of each bucket that
-        still holds several components."""
-        rows = with_component(others_of, groups)
+    def undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """``bucket, node, size, component, n``: the ``n`` members of each bucket of
+        ``rows`` that still holds several components."""
+        rows = stored(with_component(rows.select("bucket", "node", "size"), groups))
         mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-        return rows.join(mixed.select("bucket", "n"), "bucket")
+        return stored(rows.join(mixed.select("bucket", "n"), "bucket"))
 
     links = links_of(members.where("node != center").select(F.col("center").alias("x"), F.col("node").alias("y")))
     groups = components(links)
-    joined = stored(undecided(groups))
+    joined = undecided(others_of, groups)
     crowded = joined.where(F.col("n") > MANY)
     if crowded.isEmpty():
         joined = joined.withColumn("common", F.col("size"))
     else:
         held = stored(texts.join(crowded.select("node").distinct(), "node").select("text", "node").mapInArrow(_shingles, "node bigint, shingle bigint"))
-        common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY)
-        common = stored(held.join(common.select("shingle"), "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("common")))
+        # Shingles of the same nodes have the same ``who``.
+        who = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"who_{i}") for i in (0, 1)]
+        shared = stored(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), *who).where("n > 1"))
+        common = held.join(shared.where(F.col("n") > MANY).select("shingle"), "shingle")
+        common = stored(common.groupBy("node").agg(F.count(F.lit(1)).alias("common")))
         # The member closest to the common shingles is linked to most versions.
         typical = crowded.join(common, "node").groupBy("bucket").agg(F.max(F.struct(2 * F.col("common") - F.col("size"), "node")).alias("best"))
         stars = crowded.join(typical, "bucket").select(F.col("best.node").alias("x"), F.col("node").alias("y")).where("x != y")
         links = links.union(links_of(stars))
         groups = components(links)
-        joined = undecided(groups).join(common, "node", "left")
-        joined = joined.withColumn("common", F.when(F.col("n") > MANY, F.coalesce("common", F.lit(0))).otherwise(F.col("size"))).drop("n")
-        # Rare shingles of several components; those of the same nodes count once.
-        rare = with_component(held, groups)
-        who = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"who_{i}") for i in (0, 1)]
-        shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), *who)
-        shared = shared.where((F.col("n") <= MANY) & (F.col("low") < F.col("high"))).groupBy("who_0", "who_1", "n").agg(F.min("shingle").alias("shingle"))
-        rare = rare.join(shared.select("shingle"), "shingle").join(nodes.select("node", "size"), "node")
-        rare = rare.select(F.col("shingle").alias("bucket"), "node", "size", "component", F.col("size").alias("common"))
-        joined = stored(joined.select(*rare.columns).union(rare))
-    open_ = joined.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
+        # Each set of nodes that share rare shingles is one more bucket.  Components only
+        # grow, so no other buckets than before can be undecided.
+        rare = shared.where(F.col("n") <= MANY).groupBy("who_0", "who_1", "n").agg(F.min("shingle").alias("shingle"))
+        rare = held.join(rare.select("shingle"), "shingle").join(nodes.select("node", "size"), "node")
+        rare = rare.select(F.col("shingle").alias("bucket"), "node", "size")
+        joined = undecided(joined.select(*rare.columns).union(rare), groups).join(common, "node", "left")
+        joined = stored(joined.withColumn("common", F.when(F.col("n") > MANY, F.coalesce("common", F.lit(0))).otherwise(F.col("size"))))
+    open_ = joined.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("members") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
     rest = joined.join(open_.select("bucket", blocks.alias("blocks")), "bucket").join(nodes.select("node", "signature"), "node")
     rest = rest.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = ["bucket", "a", "b"]

@@ -98,6 +98,17 @@ def test_members_with_too_little_in_common_do_not_meet():
     assert sorted(found["node"].to_pylist()) == [0, 1]
 
 
+def test_components_of_few_links_need_few_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        found = near_duplicates.components(spark.range(20, numPartitions=4).selectExpr("id AS x", "id + 1 AS y"))
+        assert found.rdd.getNumPartitions() <= 2
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(21)}
+    finally:
+        spark.conf.unset(name)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "x long, y long")
     found = {r.node: r.component for r in near_duplicates.components(links).collect()}
