stream_dedup_events: read only stored files that can hold repeats

Symptom: each micro-batch read all rows that earlier ones had stored, so the rows read grew with the square of the number of batches.
Evidence: for 2.1 million events in 18 batches, 25,433,508 rows were read; 19 million of them were stored rows, read only to find that none belonged to the log files of the batch.
Fix: the log files of a batch are now a plain filter on the stored rows instead of a broadcast join, and Parquet skips files without them by their statistics.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1953 -> 1392 s, shuffle 7.67 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 28.54 -> 11.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 7299 -> 5576 s, shuffle 46.27 -> 46.27 GB, spill 19.48 -> 19.19 GB, read 170.88 -> 67.37 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1648 -> 1432 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 28.34 -> 11.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -60,6 +60,14 @@ def stored_batches(spark: SparkSession, path: str, schema: T.StructType | str, b
     return (rows if before is None else rows.where(F.col("_batch") < before)).drop("_batch")
 
 
+def stored_keys(spark: SparkSession, path: str, schema: T.StructType, part: Column, parts: list, before: int) -> DataFrame:
+    """Keys of the rows that micro-batches ``before`` one have written with one of ``parts``
+    or with none.  Parquet skips files without such rows if ``part`` is a column."""
+    known = stored_batches(spark, path, schema, before)
+    known = known.where(part.isin(parts) | part.isNull())
+    return known.select(*row_key(known))
+
+
 def new_rows_sink(path: str, part: Column):
     """A ``foreachBatch`` writer that adds each distinct row once, however late a repeat
     comes.  Equal rows share ``part``, a value with few different ones in a batch, so only
@@ -71,11 +79,9 @@ def new_rows_sink(path: str, part: Column):
         columns = batch.columns
         # One exchange by the key serves the de-duplication and the comparison.
         rows = batch.select("*", *row_key(batch)).repartition(*key).distinct().persist()
-        known = stored_batches(batch.sparkSession, path, batch.schema, before=batch_id)
-        known = known.select(part.alias("_part"), *row_key(known))
-        parts = rows.select(part.alias("_in_batch")).distinct()
-        known = known.join(F.broadcast(parts), F.col("_part").eqNullSafe(F.col("_in_batch")), "left_semi")
-        rows.join(known.select(*key), key, "left_anti").select(*columns).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        known = stored_keys(batch.sparkSession, path, batch.schema, part, parts, before=batch_id)
+        rows.join(known, key, "left_anti").select(*columns).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
         rows.unpersist()
 
     return write

@@ -8,7 +8,7 @@ from encore.operators import star
 from encore.session import fresh_location
 from encore.sources import tables
 from encore.streaming import jobs
-from encore.streaming.core import new_rows_sink
+from encore.streaming.core import new_rows_sink, stored_keys
 
 
 def _land(spark, df):
@@ -115,6 +115,28 @@ def test_late_repeats_are_found_among_rows_of_their_day(spark):
     assert sorted(map(str, map(tuple, stored))) == ["('10', 'b', 1)", "('10', None, 0)", "(None, 'a', 0)"]
 
 
+def _rows_scanned(df):
+    """How many rows the file scan of ``df`` puts out."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_repeats_are_sought_only_in_files_with_their_part(spark):
+    path, part = fresh_location(spark, "parts"), F.col("log_file")
+    write = new_rows_sink(path, part)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "log_file string, n int").coalesce(1)
+
+    days = [batch(*[(f"day {i}", n) for n in range(10)]) for i in range(4)]
+    for i, rows in enumerate([*days, batch(), days[1].union(batch(("day 1", 10), (None, 1))), batch((None, 1), (None, None))]):
+        write(rows, i)
+    stored = spark.read.parquet(path).groupBy("_batch").count().collect()
+    assert sorted(map(tuple, stored)) == [(0, 10), (1, 10), (2, 10), (3, 10), (5, 2), (6, 1)]
+    assert _rows_scanned(stored_keys(spark, path, days[0].schema, part, ["day 2"], before=4)) == 10
+    assert _rows_scanned(stored_keys(spark, path, days[0].schema, part, ["day 4"], before=4)) == 0
+
+
 def test_late_events_correct_the_level_changes_of_listeners_that_share_a_state(spark, monkeypatch):
     """A late event takes one change back and makes two; others have none or one, too.
     The rows are made up for the test."""
