stream_fact_songplay: store the day with facts, so old days are skipped

Symptom: each micro-batch read all facts that earlier ones had stored to find repeats of its own, so the rows read grew with the square of the number of batches.
Evidence: for 212,060 events in 18 batches, 1,486,331 rows were read. Stored facts were filtered by the day of start_time, which Parquet cannot use to skip files.
Fix: the day is stored as a column start_date and filtered directly, so only files with days of the batch are read. Facts stored without it are still compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 1201 s, shuffle 7.46 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 15.48 -> 7.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6033 -> 5025 s, shuffle 52.61 -> 52.62 GB, spill 19.49 -> 19.48 GB, read 154.37 -> 69.56 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1256 -> 1243 s, shuffle 7.80 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 16.68 -> 7.76 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -60,28 +60,31 @@ def stored_batches(spark: SparkSession, path: str, schema: T.StructType | str, b
     return (rows if before is None else rows.where(F.col("_batch") < before)).drop("_batch")
 
 
-def stored_keys(spark: SparkSession, path: str, schema: T.StructType, part: Column, parts: list, before: int) -> DataFrame:
-    """Keys of the rows that micro-batches ``before`` one have written with one of ``parts``
-    or with none.  Parquet skips files without such rows if ``part`` is a column."""
-    known = stored_batches(spark, path, schema, before)
-    known = known.where(part.isin(parts) | part.isNull())
-    return known.select(*row_key(known))
+def stored_keys(spark: SparkSession, path: str, schema: T.StructType, part: T.StructField, parts: list, before: int) -> DataFrame:
+    """Keys of the rows of ``schema`` that micro-batches ``before`` one have written with one
+    of ``parts`` in the column ``part``, or with none.  Parquet skips files without such rows."""
+    known = stored_batches(spark, path, schema if part.name in schema.names else T.StructType([*schema, part]), before)
+    known = known.where(known[part.name].isin(parts) | known[part.name].isNull())
+    return known.select(*row_key(known.select(*schema.names)))
 
 
 def new_rows_sink(path: str, part: Column):
     """A ``foreachBatch`` writer that adds each distinct row once, however late a repeat
     comes.  Equal rows share ``part``, a value with few different ones in a batch, so only
-    earlier rows with those are compared, by their keys.  A batch replayed after a restart
-    replaces what it had written."""
+    earlier rows with those are compared, by their keys.  If ``part`` is not a column of the
+    batch, it is stored as one more.  A batch replayed after a restart replaces what it had
+    written."""
     key = ["_row_0", "_row_1"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         columns = batch.columns
         # One exchange by the key serves the de-duplication and the comparison.
         rows = batch.select("*", *row_key(batch)).repartition(*key).distinct().persist()
-        parts = [r[0] for r in rows.select(part).distinct().collect()]
-        known = stored_keys(batch.sparkSession, path, batch.schema, part, parts, before=batch_id)
-        rows.join(known, key, "left_anti").select(*columns).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        in_batch = rows.select(part).distinct()
+        field, parts = in_batch.schema[0], [r[0] for r in in_batch.collect()]
+        known = stored_keys(batch.sparkSession, path, batch.schema, field, parts, before=batch_id)
+        added = [] if field.name in columns else [part]
+        rows.join(known, key, "left_anti").select(*columns, *added).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
         rows.unpersist()
 
     return write

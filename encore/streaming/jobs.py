@@ -130,7 +130,8 @@ def run_stream_facts(spark: SparkSession, landing: str, songs: DataFrame, out: s
     """Facts of the plays as they arrive, each once; the song records are fixed."""
     ensure_checkpoint_dir(spark)
     facts = match_plays(read_event_stream(spark, landing, FILES_PER_TRIGGER), song_keys(songs).checkpoint()).select(*FACT_COLUMNS)
-    run_available(facts.writeStream.foreachBatch(new_rows_sink(f"{out}/result", F.to_date("start_time"))), f"{out}/checkpoint")
+    write = new_rows_sink(f"{out}/result", F.to_date("start_time").alias("start_date"))
+    run_available(facts.writeStream.foreachBatch(write), f"{out}/checkpoint")
     ddl = "start_time timestamp_ntz, user_id bigint, level string, song_id string, artist_id string, session_id string, location string, user_agent string"
     return stored_batches(spark, f"{out}/result", ddl)
 

@@ -1,6 +1,8 @@
 """Streaming jobs run to the end over arrival files equal the batch answer;
 a stopped ingestion resumes exactly once."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,8 +135,29 @@ def test_repeats_are_sought_only_in_files_with_their_part(spark):
         write(rows, i)
     stored = spark.read.parquet(path).groupBy("_batch").count().collect()
     assert sorted(map(tuple, stored)) == [(0, 10), (1, 10), (2, 10), (3, 10), (5, 2), (6, 1)]
-    assert _rows_scanned(stored_keys(spark, path, days[0].schema, part, ["day 2"], before=4)) == 10
-    assert _rows_scanned(stored_keys(spark, path, days[0].schema, part, ["day 4"], before=4)) == 0
+    schema = days[0].schema
+    assert _rows_scanned(stored_keys(spark, path, schema, schema["log_file"], ["day 2"], before=4)) == 10
+    assert _rows_scanned(stored_keys(spark, path, schema, schema["log_file"], ["day 4"], before=4)) == 0
+
+
+def test_repeated_facts_are_sought_only_in_files_with_their_day(spark):
+    path, part = fresh_location(spark, "days"), F.to_date("at").alias("day")
+    write = new_rows_sink(path, part)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "at string, n int").withColumn("at", F.col("at").cast("timestamp_ntz")).coalesce(1)
+
+    days = [batch(*[(f"2018-11-0{i} 10:00:00", n) for n in range(10)]) for i in range(1, 5)]
+    # Rows stored without their day are compared, too.
+    days[0].write.parquet(f"{path}/_batch=0")
+    for i, rows in enumerate([days[1], days[2], days[3], days[0].union(days[1]).union(batch((None, 1))), batch((None, 1), (None, 2))], 1):
+        write(rows, i)
+    stored = spark.read.parquet(path).groupBy("_batch").count().collect()
+    assert sorted(map(tuple, stored)) == [(0, 10), (1, 10), (2, 10), (3, 10), (4, 1), (5, 1)]
+    rows = spark.read.schema("at timestamp_ntz, n int, day date, _batch bigint").parquet(path)
+    assert rows.where("_batch > 0 and day is distinct from to_date(at)").count() == 0
+    schema, day = days[0].schema, rows.schema["day"]
+    assert _rows_scanned(stored_keys(spark, path, schema, day, [datetime.date(2018, 11, 3)], before=4)) == 20
 
 
 def test_late_events_correct_the_level_changes_of_listeners_that_share_a_state(spark, monkeypatch):
